@@ -14,8 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.functions.dates import DEFAULT_AS_OF
-from matchday.plans import catalog, tournaments
-from matchday.sources.league import read_league
+from matchday.plans import catalog, schedule, tournaments
+from matchday.session import fresh_dir
+from matchday.sources.league import read_league, read_table
+from matchday.sources.snapshot import publish
+
+
+def _publish_one(spark: SparkSession, job: str, name: str, df: DataFrame, target: str | None):
+    """Publish ``df`` as table ``name`` of a new folder and return it read back from there."""
+    target = target or fresh_dir(spark, job)
+    publish(spark, {name: df}, target)
+    return spark.read.parquet(f"{target}/{name}.parquet")
 
 
 # Catalogue
@@ -62,3 +71,42 @@ def top_scorers(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
 
 def top_assists(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
     return tournaments.top_assists(read_league(spark, source), k)
+
+
+# Day view, calendar and reminders
+
+
+def match_schedule(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
+    return schedule.match_schedule(read_league(spark, source), on)
+
+
+def match_cards(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
+    return schedule.match_cards(read_league(spark, source), on)
+
+
+def match_calendar(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 20
+) -> DataFrame:
+    return schedule.match_calendar(read_league(spark, source), as_of, days)
+
+
+def matches_due(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return schedule.matches_due(read_league(spark, source), as_of)
+
+
+def reminder_recipients(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    return schedule.reminder_recipients(read_league(spark, source), as_of)
+
+
+def daily_reminder_outbox(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Build the day's outbox and write it as table ``reminder_outbox`` of ``target``."""
+    outbox = schedule.daily_reminder_outbox(read_league(spark, source), as_of)
+    return _publish_one(spark, "reminder-outbox", "reminder_outbox", outbox, target)
+
+
+def reminder_outbox_all_days(spark: SparkSession, source: str) -> DataFrame:
+    return schedule.reminder_outbox_all_days(read_league(spark, source))
