@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.functions.dates import DEFAULT_AS_OF
-from matchday.plans import catalog, schedule, tournaments
+from matchday.plans import catalog, schedule, teams, tournaments
 from matchday.session import fresh_dir
 from matchday.sources.league import read_league, read_table
 from matchday.sources.snapshot import publish
@@ -110,3 +110,46 @@ def daily_reminder_outbox(
 
 def reminder_outbox_all_days(spark: SparkSession, source: str) -> DataFrame:
     return schedule.reminder_outbox_all_days(read_league(spark, source))
+
+
+# Team pages
+
+
+def team_staff(spark: SparkSession, source: str, ids=None) -> DataFrame:
+    return teams.team_staff(read_league(spark, source), ids)
+
+
+def current_captain(spark: SparkSession, source: str) -> DataFrame:
+    return teams.current_captain(read_league(spark, source))
+
+
+def squad(spark: SparkSession, source: str) -> DataFrame:
+    return teams.squad(read_league(spark, source))
+
+
+def player_goals(spark: SparkSession, source: str) -> DataFrame:
+    return teams.player_goals(read_league(spark, source))
+
+
+def player_assists(spark: SparkSession, source: str) -> DataFrame:
+    return teams.player_assists(read_league(spark, source))
+
+
+def yellow_cards(spark: SparkSession, source: str) -> DataFrame:
+    return teams.yellow_cards(read_league(spark, source))
+
+
+def red_cards(spark: SparkSession, source: str) -> DataFrame:
+    return teams.red_cards(read_league(spark, source))
+
+
+def red_cards_once(spark: SparkSession, source: str) -> DataFrame:
+    return teams.red_cards_once(read_league(spark, source))
+
+
+def player_stat_lines(spark: SparkSession, source: str) -> DataFrame:
+    return teams.player_stat_lines(read_league(spark, source))
+
+
+def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return teams.team_matches(read_league(spark, source), as_of)
