@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.functions.dates import DEFAULT_AS_OF
-from matchday.plans import catalog, schedule, teams, tournaments
+from matchday.plans import catalog, matches, schedule, teams, tournaments
 from matchday.session import fresh_dir
 from matchday.sources.league import read_league, read_table
 from matchday.sources.snapshot import publish
@@ -153,3 +153,30 @@ def player_stat_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return teams.team_matches(read_league(spark, source), as_of)
+
+
+# Match pages
+
+
+def match_summary(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return matches.match_summary(read_league(spark, source), as_of)
+
+
+def match_captains(spark: SparkSession, source: str) -> DataFrame:
+    return matches.match_captains(read_league(spark, source))
+
+
+def match_goalkeepers(spark: SparkSession, source: str) -> DataFrame:
+    return matches.match_goalkeepers(read_league(spark, source))
+
+
+def goal_timeline(spark: SparkSession, source: str) -> DataFrame:
+    return matches.goal_timeline(read_league(spark, source))
+
+
+def booking_timeline(spark: SparkSession, source: str) -> DataFrame:
+    return matches.booking_timeline(read_league(spark, source))
+
+
+def substitutions(spark: SparkSession, source: str) -> DataFrame:
+    return matches.substitutions(read_league(spark, source))
