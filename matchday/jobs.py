@@ -12,12 +12,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchday.functions.dates import DEFAULT_AS_OF
-from matchday.plans import catalog, matches, schedule, teams, tournaments
+from matchday.plans import (
+    accounts,
+    catalog,
+    matches,
+    registration,
+    requests,
+    results,
+    schedule,
+    teams,
+    tournaments,
+)
 from matchday.session import fresh_dir
+from matchday.sources.accounts import read_accounts, write_accounts
 from matchday.sources.league import read_league, read_table
-from matchday.sources.snapshot import publish
+from matchday.sources.schemas import TABLES
+from matchday.sources.snapshot import export_json, publish, read_snapshot
 
 
 def _publish_one(spark: SparkSession, job: str, name: str, df: DataFrame, target: str | None):
@@ -180,3 +193,212 @@ def booking_timeline(spark: SparkSession, source: str) -> DataFrame:
 
 def substitutions(spark: SparkSession, source: str) -> DataFrame:
     return matches.substitutions(read_league(spark, source))
+
+
+# Results
+
+
+def result_deltas(spark: SparkSession, source: str) -> DataFrame:
+    return results.result_deltas(read_league(spark, source))
+
+
+def record_match_results(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Validate and record result posts; publish a snapshot with the changed tables.
+
+    The snapshot holds match_played, match_side and tournament_team after the
+    batch, plus ``result_outcomes`` (seq, match_no, error) for every post,
+    rejected ones included. Its other tables come from ``source``.
+    """
+    db = read_league(spark, source)
+    recorded = results.RecordedResults(db)
+    target = target or fresh_dir(spark, "record-match-results")
+    publish(
+        spark,
+        {
+            "match_played": recorded.match_played,
+            "match_side": recorded.match_side,
+            "tournament_team": recorded.tournament_team,
+            "result_outcomes": recorded.outcomes,
+        },
+        target,
+        base=source,
+    )
+    return spark.read.parquet(f"{target}/result_outcomes.parquet")
+
+
+def recorded_matches(spark: SparkSession, source: str) -> DataFrame:
+    return results.recorded_matches(read_league(spark, source))
+
+
+def apply_results(spark: SparkSession, source: str) -> DataFrame:
+    return results.apply_results(read_league(spark, source))
+
+
+def standings_after_results(spark: SparkSession, source: str) -> DataFrame:
+    return results.standings_after_results(read_league(spark, source))
+
+
+# Join requests
+
+
+def submit_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Judge request posts; publish player_request with the accepted ones as pending.
+
+    ``request_outcomes`` (seq, request_id, error) in the snapshot keeps every
+    post, rejected ones with their message.
+    """
+    db = read_league(spark, source)
+    submitted = requests.SubmittedRequests(db)
+    target = target or fresh_dir(spark, "submit-join-requests")
+    publish(
+        spark,
+        {"player_request": submitted.player_request, "request_outcomes": submitted.outcomes},
+        target,
+        base=source,
+    )
+    return spark.read.parquet(f"{target}/request_outcomes.parquet")
+
+
+def decide_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply approvals and rejections; publish player_request, person and team_player."""
+    db = read_league(spark, source)
+    decided = requests.Decisions(db)
+    target = target or fresh_dir(spark, "decide-join-requests")
+    publish(
+        spark,
+        {
+            "player_request": decided.player_request,
+            "person": decided.person,
+            "team_player": decided.team_player,
+            "approvals": decided.approvals,
+        },
+        target,
+        base=source,
+    )
+    return spark.read.parquet(f"{target}/approvals.parquet")
+
+
+def player_request_history(spark: SparkSession, source: str) -> DataFrame:
+    return requests.player_request_history(read_league(spark, source))
+
+
+def pending_requests(spark: SparkSession, source: str) -> DataFrame:
+    return requests.pending_requests(read_league(spark, source))
+
+
+# Registration
+
+
+def register_teams(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Register posted teams; publish the five changed tables and the new people."""
+    db = read_league(spark, source)
+    registered = registration.RegisteredTeams(db, as_of)
+    changed = registered.league(db)
+    target = target or fresh_dir(spark, "register-teams")
+    tables = {
+        name: changed[name]
+        for name in ["team", "tournament_team", "person", "team_support", "team_player"]
+    }
+    tables["registered_people"] = registered.people.select(*registration.PERSON_COLUMNS)
+    publish(spark, tables, target, base=source)
+    return spark.read.parquet(f"{target}/registered_people.parquet")
+
+
+def add_tournaments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Create posted tournaments; publish the tournament table and the new rows."""
+    db = read_league(spark, source)
+    added = registration.added_tournaments(db)
+    target = target or fresh_dir(spark, "add-tournaments")
+    publish(
+        spark,
+        {
+            "tournament": db.tournament.unionByName(added.drop("seq")),
+            "added_tournaments": added,
+        },
+        target,
+        base=source,
+    )
+    return spark.read.parquet(f"{target}/added_tournaments.parquet")
+
+
+def delete_tournaments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Delete posted tournaments from the four tables that hold them; publish those tables."""
+    db = read_league(spark, source)
+    after = registration.delete_tournaments(db)
+    target = target or fresh_dir(spark, "delete-tournaments")
+    publish(
+        spark, {name: after[name] for name in registration.DELETION_TABLES}, target, base=source
+    )
+    return registration.deletion_counts(db, read_snapshot(spark, target))
+
+
+# Accounts
+
+
+def register_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply sign-ups to an empty store; write the store and the judged sign-ups."""
+    store = accounts.AccountStore(read_league(spark, source))
+    target = target or fresh_dir(spark, "register-accounts")
+    write_accounts(store.registered, f"{target}/accounts")
+    publish(spark, {"signups": store.signups}, f"{target}/outcomes")
+    return spark.read.parquet(f"{target}/outcomes/signups.parquet")
+
+
+def promote_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply promotions after all sign-ups; write the updated store."""
+    store = accounts.AccountStore(read_league(spark, source))
+    target = target or fresh_dir(spark, "promote-accounts")
+    write_accounts(store.accounts, f"{target}/accounts")
+    publish(spark, {"promotions": store.promotions}, f"{target}/outcomes")
+    return spark.read.parquet(f"{target}/outcomes/promotions.parquet")
+
+
+def account_directory(spark: SparkSession, source: str) -> DataFrame:
+    return accounts.account_directory(read_league(spark, source))
+
+
+def load_account_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the store from the posts, write it as JSON arrays and read it back.
+
+    The read uses the declared account schema, as any copy of the
+    application's JSON store would be read.
+    """
+    store = accounts.AccountStore(read_league(spark, source))
+    target = target or fresh_dir(spark, "account-store")
+    write_accounts(store.accounts, f"{target}/accounts")
+    return read_accounts(spark, f"{target}/accounts")
+
+
+# Snapshots and exports
+
+
+def load_league_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Read the twelve tables strictly by their declared schemas and publish them together.
+
+    A file whose columns or types differ from the declaration fails the job.
+    Returns ``table, row_count`` counted from the published files.
+    """
+    tables = {name: read_table(spark, source, name, strict=True) for name in TABLES}
+    target = target or fresh_dir(spark, "league-snapshot")
+    publish(spark, tables, target)
+    rows = None
+    for name in TABLES:
+        row = spark.read.parquet(f"{target}/{name}.parquet").select(
+            F.lit(name).alias("table"), F.count(F.lit(1)).alias("row_count")
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+def publish_tournament_reports(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Build every tournament page, store it, and export it as JSON with nulls kept."""
+    reports = tournaments.tournament_reports(read_league(spark, source), as_of)
+    target = target or fresh_dir(spark, "tournament-reports")
+    publish(spark, {"tournament_reports": reports}, target)
+    stored = spark.read.parquet(f"{target}/tournament_reports.parquet")
+    export_json(stored, f"{target}/json")
+    return stored
