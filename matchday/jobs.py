@@ -31,6 +31,8 @@ from matchday.sources.accounts import read_accounts, write_accounts
 from matchday.sources.league import read_league, read_table
 from matchday.sources.schemas import TABLES
 from matchday.sources.snapshot import export_json, publish, read_snapshot
+from matchday.streaming import requests as request_stream
+from matchday.streaming import standings as standings_stream
 
 
 def _publish_one(spark: SparkSession, job: str, name: str, df: DataFrame, target: str | None):
@@ -402,3 +404,16 @@ def publish_tournament_reports(
     stored = spark.read.parquet(f"{target}/tournament_reports.parquet")
     export_json(stored, f"{target}/json")
     return stored
+
+
+# Streams
+
+
+def stream_standings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run the standings stream over the posts available now; rerun with ``target`` to resume."""
+    return standings_stream.stream_standings(spark, source, target)
+
+
+def stream_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run the join-request stream over the posts available now; rerun with ``target`` to resume."""
+    return request_stream.stream_join_requests(spark, source, target)

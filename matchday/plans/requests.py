@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.codes import POSITION_CODES, digits_value, position_label_or_code
@@ -35,7 +35,7 @@ def request_posts(db: League) -> DataFrame:
     return posts(db.form_post, "request", "request")
 
 
-def jersey_number(text) -> object:
+def jersey_number(text: Column) -> Column:
     """Jersey typed as text: digits once blanks are trimmed (``'007'`` is 7), else null."""
     return digits_value(F.trim(text))
 
@@ -102,12 +102,13 @@ class SubmittedRequests:
 
     ``outcomes``: seq, request_id (null if rejected), error (null if accepted).
     ``player_request``: the stored table with the accepted posts appended as
-    pending requests.
+    pending requests. ``checked`` may hold posts already passed through
+    :func:`check_fields`, such as the log a stream has collected.
     """
 
-    def __init__(self, db: League, requests: DataFrame | None = None):
-        requests = request_posts(db) if requests is None else requests
-        judged = judge_duplicates(check_fields(db, requests), db.player_request)
+    def __init__(self, db: League, checked: DataFrame | None = None):
+        checked = check_fields(db, request_posts(db)) if checked is None else checked
+        judged = judge_duplicates(checked, db.player_request)
         accepted = next_ids(
             judged.filter(F.col("error").isNull()), "seq", db.player_request, "request_id"
         )

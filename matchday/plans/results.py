@@ -143,6 +143,13 @@ def result_deltas(db: League) -> DataFrame:
     return deltas_of(result_posts(db))
 
 
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    """Deltas summed per (team, tournament), with the number of games they add."""
+    return deltas.groupBy("team_id", "tr_id").agg(
+        F.count(F.lit(1)).alias("_games"), *[F.sum(c).alias(f"_d_{c}") for c in COUNTERS]
+    )
+
+
 def apply_deltas(tournament_team: DataFrame, deltas: DataFrame) -> DataFrame:
     """Add summed deltas to the stored counters; one more game per delta row.
 
@@ -150,9 +157,11 @@ def apply_deltas(tournament_team: DataFrame, deltas: DataFrame) -> DataFrame:
     every value, a stale ``goal_diff`` included. ``deltas`` is aggregated to one
     row per (team, tournament) before it meets the table.
     """
-    sums = deltas.groupBy("team_id", "tr_id").agg(
-        F.count(F.lit(1)).alias("_games"), *[F.sum(c).alias(f"_d_{c}") for c in COUNTERS]
-    )
+    return apply_sums(tournament_team, sum_deltas(deltas))
+
+
+def apply_sums(tournament_team: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add the output of :func:`sum_deltas` to the stored counters."""
     joined = tournament_team.join(sums, ["team_id", "tr_id"], "left")
     has = F.col("_games").isNotNull()
 
