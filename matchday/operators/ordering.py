@@ -27,12 +27,11 @@ def running_offset(
 
     ``order_col`` must be unique and non-null. ``size`` defaults to 1, which
     makes ``out`` the number of earlier rows. The bucket width comes from the
-    column's minimum and maximum, computed as scalar subqueries.
+    column's minimum and maximum, computed in one scalar subquery.
     """
     size = F.lit(1).cast("bigint") if size is None else size.cast("bigint")
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / F.lit(buckets)))
     keyed = df.withColumn("_size", size).withColumn(
         "_bucket", F.floor((F.col(order_col) - lo) / width)

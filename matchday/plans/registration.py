@@ -11,6 +11,7 @@ from matchday.functions.codes import COACH, digits_value
 from matchday.functions.dates import DEFAULT_AS_OF
 from matchday.operators.ordering import next_ids, running_offset
 from matchday.operators.posts import posts
+from matchday.session import materialize
 from matchday.sources.league import League
 
 # Squad lists of a team post, in the order their players are numbered.
@@ -83,6 +84,8 @@ class RegisteredTeams:
                 )
             ),
         )
+        numbered = materialize(numbered)
+        people = materialize(people)
         self.people = people
         self.new_team = numbered.select("team_id", "team_name")
         self.new_entries = numbered.select(

@@ -12,6 +12,7 @@ from matchday.functions.text import is_blank
 from matchday.operators.ordering import next_ids
 from matchday.operators.posts import posts
 from matchday.operators.rules import first_failure
+from matchday.session import materialize
 from matchday.sources.league import League
 
 MISSING = "All fields are required"
@@ -108,9 +109,9 @@ class SubmittedRequests:
 
     def __init__(self, db: League, checked: DataFrame | None = None):
         checked = check_fields(db, request_posts(db)) if checked is None else checked
-        judged = judge_duplicates(checked, db.player_request)
-        accepted = next_ids(
-            judged.filter(F.col("error").isNull()), "seq", db.player_request, "request_id"
+        judged = materialize(judge_duplicates(checked, db.player_request))
+        accepted = materialize(
+            next_ids(judged.filter(F.col("error").isNull()), "seq", db.player_request, "request_id")
         )
         self.outcomes = judged.filter(F.col("error").isNotNull()).select(
             "seq", F.lit(None).cast("bigint").alias("request_id"), "error"
@@ -148,13 +149,15 @@ class Decisions:
             ),
             "request_id",
         )
-        approvals = next_ids(
-            found.filter(F.col("form") == "approve"),
-            "seq",
-            db.person,
-            "person_id",
-            step=2,
-            empty_base=1029,
+        approvals = materialize(
+            next_ids(
+                found.filter(F.col("form") == "approve"),
+                "seq",
+                db.person,
+                "person_id",
+                step=2,
+                empty_base=1029,
+            )
         )
         self.approvals = approvals.select("seq", "request_id", "person_id", "team_id", "tr_id")
         last = found.groupBy("request_id").agg(F.max(F.struct("seq", "form"))["form"].alias("_last"))

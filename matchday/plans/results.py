@@ -18,6 +18,7 @@ from matchday.operators.people import players
 from matchday.operators.posts import posts
 from matchday.operators.rules import first_failure
 from matchday.plans.tournaments import rank_table
+from matchday.session import materialize
 from matchday.sources.league import League
 from matchday.sources.schemas import RESULT_POST
 
@@ -194,14 +195,15 @@ class RecordedResults:
 
     ``outcomes`` has one row per post (seq, match_no, error); ``new_matches``
     and ``new_sides`` are the rows appended to match_played and match_side;
-    ``tournament_team`` is the updated standings table.
+    ``tournament_team`` is the updated standings table. The judged posts are
+    computed once and stored, since every output is derived from them.
     """
 
     def __init__(self, db: League, results: DataFrame | None = None):
         results = result_posts(db) if results is None else results
-        checked = validate_results(db, results)
-        accepted = next_ids(
-            checked.filter(F.col("error").isNull()), "seq", db.match_played, "match_no"
+        checked = materialize(validate_results(db, results))
+        accepted = materialize(
+            next_ids(checked.filter(F.col("error").isNull()), "seq", db.match_played, "match_no")
         )
         self.accepted = accepted
         self.outcomes = checked.filter(F.col("error").isNotNull()).select(

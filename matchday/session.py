@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution (runtime coalescing of
 # small partitions, splitting of skewed join partitions) and UTC dates.
@@ -52,3 +52,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.setCheckpointDir`` at :func:`shared_dir` if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several outputs: each output
+    then reads the stored rows instead of recomputing the plan, and the
+    stored copy survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
