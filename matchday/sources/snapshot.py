@@ -56,8 +56,15 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect()).strip()
+def _read_line(spark: SparkSession, path: str) -> str:
+    """First line of a small marker file (Spark's readers skip names starting with ``_``)."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return (reader.readLine() or "").strip()
+    finally:
+        reader.close()
 
 
 def publish(
@@ -90,7 +97,7 @@ def read_snapshot(spark: SparkSession, snapshot: str) -> League:
     tables = {}
     chain = [snapshot]
     while path_exists(spark, f"{chain[-1]}/{BASE_FILE}"):
-        chain.append(_read_text(spark, f"{chain[-1]}/{BASE_FILE}"))
+        chain.append(_read_line(spark, f"{chain[-1]}/{BASE_FILE}"))
     for name in TABLES:
         for folder in chain:
             if path_exists(spark, table_path(folder, name)):
