@@ -170,6 +170,10 @@ def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_O
     return teams.team_matches(read_league(spark, source), as_of)
 
 
+def team_reports(spark: SparkSession, source: str) -> DataFrame:
+    return teams.team_reports(read_league(spark, source))
+
+
 # Match pages
 
 
@@ -197,6 +201,10 @@ def substitutions(spark: SparkSession, source: str) -> DataFrame:
     return matches.substitutions(read_league(spark, source))
 
 
+def match_reports(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return matches.match_reports(read_league(spark, source), as_of)
+
+
 # Results
 
 

@@ -164,3 +164,69 @@ def substitutions(db: League) -> DataFrame:
         F.col("name").alias("player_in"),
         or_default(F.col("last_off")["out_name"], "Unknown").alias("player_out"),
     )
+
+
+def _per_side(df: DataFrame, fields: list[str], name: str) -> DataFrame:
+    """One row per match side: ``name`` holds the rows' ``fields`` in ``seq`` order."""
+    packed = F.struct(F.col("seq"), F.struct(*fields).alias("_row"))
+    return df.groupBy("match_no", "team_id").agg(
+        F.transform(F.array_sort(F.collect_list(packed)), lambda e: e["_row"]).alias(name)
+    )
+
+
+def match_reports(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One nested match page per match of :func:`match_summary`.
+
+    Captains, goalkeepers and the three timelines are reduced to one row per
+    match side, then attached to side 1 and side 2; events of a team that is
+    not a side of the match are dropped. Missing names are ``N/A``, missing
+    lists ``[]``.
+    """
+    summary = match_summary(db, as_of)
+    sides = [
+        match_captains(db),
+        match_goalkeepers(db),
+        _per_side(goal_timeline(db), ["seq", "goal_time", "scorer", "label"], "goals"),
+        _per_side(booking_timeline(db), ["seq", "booking_time", "player", "sent_off", "label"], "bookings"),
+        _per_side(substitutions(db), ["seq", "minute", "player_in", "player_out"], "subs"),
+    ]
+    per_side = sides[0].join(sides[1], ["match_no", "team_id"], "full")
+    for part in sides[2:]:
+        per_side = per_side.join(part, ["match_no", "team_id"], "full")
+    types = {f.name: f.dataType for f in per_side.schema.fields}
+    lists = ["goals", "bookings", "subs"]
+
+    def side(n: int) -> DataFrame:
+        renamed = per_side.select(
+            "match_no",
+            F.col("team_id").alias(f"team_id{n}"),
+            *[F.col(c).alias(f"{c}{n}") for c in ["captain", "goalkeeper", *lists]],
+        )
+        return renamed
+
+    out = summary.join(side(1), ["match_no", "team_id1"], "left").join(
+        side(2), ["match_no", "team_id2"], "left"
+    )
+
+    def team(n: int) -> Column:
+        return F.struct(
+            F.col(f"team{n}").alias("name"),
+            or_default(F.col(f"captain{n}"), "N/A").alias("captain"),
+            or_default(F.col(f"goalkeeper{n}"), "N/A").alias("goalkeeper"),
+        )
+
+    def split(name: str) -> Column:
+        empty = F.array().cast(types[name])
+        return F.struct(
+            F.coalesce(F.col(f"{name}1"), empty).alias("team1"),
+            F.coalesce(F.col(f"{name}2"), empty).alias("team2"),
+        )
+
+    return out.select(
+        "match_no",
+        team(1).alias("team1"),
+        team(2).alias("team2"),
+        "tournament", "play_stage", "play_date", "kickoff", "venue", "score", "status", "method",
+        "motm", "audience", "stoppage",
+        *[split(n).alias(n) for n in lists],
+    )

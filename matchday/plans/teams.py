@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.codes import COACH, MANAGER, position_label
@@ -290,3 +290,73 @@ def team_matches(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
             F.when(played, F.lit("FT")).otherwise(F.lit("Upcoming")).alias("status"),
         )
     )
+
+
+def _per_team(df: DataFrame, sort: list[Column], fields: list[str], name: str) -> DataFrame:
+    """One row per team: ``name`` holds the rows' ``fields`` in ``sort`` order.
+
+    ``sort`` holds plain values compared ascending (nulls first), so a
+    descending key is given negated and a nulls-last key is preceded by its
+    ``isNull()``.
+    """
+    packed = F.struct(*sort, F.struct(*fields).alias("_row"))
+    return df.groupBy("team_id").agg(
+        F.transform(F.array_sort(F.collect_list(packed)), lambda e: e["_row"]).alias(name)
+    )
+
+
+def team_reports(db: League) -> DataFrame:
+    """One nested team page per team row: staff, captain, squad, tournaments and statistics.
+
+    Each part is reduced to one row per team before the parts are joined, so
+    they cannot multiply one another; empty parts are ``[]``. The match list
+    is left to :func:`team_matches`, whose one row per match and tournament
+    grows with every season a club plays and does not belong in one row.
+    """
+    squad_rows = squad(db)
+    positions = {"GK": "goalkeepers", "DF": "defenders", "MF": "midfielders", "FD": "forwards"}
+    player_fields = ["player_id", F.col("player").alias("name"), F.col("jersey_no").alias("jersey"), "role"]
+    squads = [
+        _per_team(squad_rows.filter(F.col("position") == code).select("team_id", *player_fields),
+                  [F.col("player_id")], ["player_id", "name", "jersey", "role"], list_name)
+        for code, list_name in positions.items()
+    ]
+    tours = _per_team(
+        db.tournament_team.select("team_id", "tr_id").join(
+            db.tournament.select("tr_id", "tr_name", "start_date"), "tr_id"
+        ),
+        [F.col("start_date").isNotNull(), -F.unix_date(F.col("start_date")), F.col("tr_id")],
+        ["tr_id", "tr_name"],
+        "tournaments",
+    )
+
+    def stat(df: DataFrame, value: str, name: str, extra: list[str] | None = None) -> DataFrame:
+        rows = df.select("team_id", "player_id", F.col("player").alias("name"), "position",
+                         "jersey_no", F.col(value).alias("value"), *(extra or []))
+        return _per_team(rows, [-F.col("value"), F.col("name").isNull(), F.col("name"), F.col("player_id")],
+                         ["player_id", "name", "position", "jersey_no", "value", *(extra or [])], name)
+
+    stats = [
+        stat(_event_stat(db, goal_rows(db), "goals"), "goals", "goals"),
+        stat(_event_stat(db, assist_rows(db), "assists"), "assists", "assists"),
+        stat(_event_stat(db, yellow_rows(db), "yellow"), "yellow", "yellow"),
+        stat(red_cards(db), "total_red_cards", "red", ["details"]),
+    ]
+    out = team_staff(db).join(current_captain(db), "team_id", "left")
+    for part in [*squads, tours, *stats]:
+        out = out.join(part, "team_id", "left")
+    types = {f.name: f.dataType for f in out.schema.fields}
+
+    def listed(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array().cast(types[name]))
+
+    return out.select(
+        "team_id",
+        F.col("team_name").alias("name"),
+        "manager",
+        "coach",
+        "captain",
+        F.struct(*[listed(n).alias(n) for n in positions.values()]).alias("players"),
+        listed("tournaments").alias("tournaments"),
+        F.struct(*[listed(n).alias(n) for n in ["goals", "assists", "yellow", "red"]]).alias("stats"),
+    )
