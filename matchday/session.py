@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages and stage their outputs there, never in a
     machine-local temporary folder, so that a lost executor cannot take
-    written data with it.
+    written data with it. Only a local-mode session, whose executors all run
+    on this machine, gets a fresh temporary folder when none is configured.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="matchday-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return configured.rstrip("/")
