@@ -14,15 +14,16 @@ USER, ADMIN = "user", "admin"
 
 
 class AccountStore:
-    """Sign-up posts applied in seq order to an empty store, then every promotion post.
+    """Sign-up posts applied in seq order to a store, then every promotion post.
 
-    A sign-up is accepted when its username (compared exactly: case and blanks
-    matter) has no earlier accepted sign-up. Only the lowest seq per username
+    The store is empty unless ``existing`` accounts are given. A sign-up is
+    accepted when its username (compared exactly: case and blanks matter) is
+    not in the store and has no earlier accepted sign-up. Only the lowest seq per username
     can be accepted, and that minimum is an aggregate joined back, so a
     username posted very many times never gathers in one task.
     """
 
-    def __init__(self, db: League):
+    def __init__(self, db: League, existing: DataFrame | None = None):
         signups = posts(db.form_post, "signup", "signup")
         first = (
             signups.filter(F.col("username").isNotNull())
@@ -30,7 +31,16 @@ class AccountStore:
             .agg(F.min("seq").alias("_first"))
         )
         judged = signups.join(first, "username", "left")
-        accepted = F.col("username").isNotNull() & (F.col("seq") == F.col("_first"))
+        if existing is not None:
+            taken = existing.select("username").distinct().withColumn("_taken", F.lit(True))
+            judged = judged.join(taken, "username", "left")
+        else:
+            judged = judged.withColumn("_taken", F.lit(None).cast("boolean"))
+        accepted = (
+            F.col("username").isNotNull()
+            & (F.col("seq") == F.col("_first"))
+            & F.col("_taken").isNull()
+        )
         self.signups = judged.select(
             "seq",
             "username",
@@ -39,9 +49,14 @@ class AccountStore:
             .when(~accepted, F.lit(TAKEN))
             .alias("reason"),
         )
-        self.registered = registered = judged.filter(accepted).select(
+        registered = judged.filter(accepted).select(
             "username", "fullname", "email", F.lit(USER).alias("role")
         )
+        if existing is not None:
+            registered = existing.select("username", "fullname", "email", "role").unionByName(
+                registered
+            )
+        self.registered = registered
         promotions = posts(db.form_post, "promotion", "promotion").select("seq", "username")
         names = registered.select("username").withColumn("_known", F.lit(True))
         self.promotions = promotions.join(names, "username", "left").select(

@@ -261,18 +261,21 @@ def player_stat_lines(db: League) -> DataFrame:
     return _with_player(totals, db).select(*STAT_COLUMNS, "goals", "assists", "yellow", "red")
 
 
-def team_matches(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def team_matches(
+    db: League, as_of: dt.date = DEFAULT_AS_OF, ordered: bool = False, descending: bool = False
+) -> DataFrame:
     """Every match of each team, repeated for every tournament the team entered.
 
     A match before ``as_of`` is ``FT`` with its score; otherwise ``Upcoming``
-    with the kick-off time shown as the score.
+    with the kick-off time shown as the score. With ``ordered`` a team's rows
+    read by date (newest first with ``descending``).
     """
     matches = named_matches(db.match_played, db.team)
     memberships = db.tournament_team.select("team_id", "tr_id").join(
         db.tournament.select("tr_id", F.col("tr_name").alias("tournament")), "tr_id"
     )
     played = F.col("play_date") < as_date(as_of)
-    return (
+    out = (
         match_sides(matches, "play_date", "team1", "team2", "play_stage", "goal_score")
         .join(memberships, "team_id")
         .select(
@@ -290,6 +293,10 @@ def team_matches(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
             F.when(played, F.lit("FT")).otherwise(F.lit("Upcoming")).alias("status"),
         )
     )
+    if not ordered:
+        return out
+    date = F.col("play_date").desc() if descending else F.col("play_date").asc()
+    return out.orderBy("team_id", date, "match_no", "tr_id")
 
 
 def _per_team(df: DataFrame, sort: list[Column], fields: list[str], name: str) -> DataFrame:

@@ -38,12 +38,15 @@ def standings(db: League) -> DataFrame:
     return rank_table(db.tournament_team, db.team)
 
 
-def fixtures(db: League, as_of: dt.date = DEFAULT_AS_OF, ordered: bool = True) -> DataFrame:
+def fixtures(
+    db: League, as_of: dt.date = DEFAULT_AS_OF, ordered: bool = True, descending: bool = False
+) -> DataFrame:
     """Each tournament's fixtures: every match in which either team is an entrant.
 
     A match later than ``as_of`` is ``Upcoming`` with no score; otherwise ``FT``
-    with the stored score. Rows read by date within a tournament unless
-    ``ordered`` is false (for callers that regroup the rows anyway).
+    with the stored score. Rows read by date within a tournament (newest
+    first with ``descending``) unless ``ordered`` is false, for callers that
+    regroup the rows anyway.
     """
     matches = named_matches(db.match_played, db.team)
     entrants = db.tournament_team.select("team_id", "tr_id")
@@ -58,7 +61,11 @@ def fixtures(db: League, as_of: dt.date = DEFAULT_AS_OF, ordered: bool = True) -
         F.when(upcoming, F.lit(None).cast("string")).otherwise(F.col("goal_score")).alias("score"),
         F.when(upcoming, F.lit("Upcoming")).otherwise(F.lit("FT")).alias("status"),
     )
-    return out.orderBy("tr_id", "play_date", "match_no") if ordered else out
+    if not ordered:
+        return out
+    if descending:
+        return out.orderBy("tr_id", F.col("play_date").desc(), F.col("match_no").desc())
+    return out.orderBy("tr_id", "play_date", "match_no")
 
 
 def _event_counts(db: League, kind: str, out: str) -> DataFrame:

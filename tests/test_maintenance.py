@@ -251,3 +251,15 @@ def test_ordering_matches_a_plain_sort_for_any_bucket_count(spark):
     empty = spark.createDataFrame([], "id bigint")
     ids = next_ids(df.select("seq"), "seq", empty, "id", step=1, empty_base=0)
     assert sorted(r["id"] for r in ids.collect()) == list(range(1, 501))
+
+
+def test_signups_against_an_existing_store(spark):
+    db = league(spark, form_post=[post(1, "signup", signup=("old", "Again", None)),
+                                  post(2, "signup", signup=("new", "New", None)),
+                                  post(3, "promotion", promotion=("old",))])
+    existing = spark.createDataFrame([("old", "Old", None, "user")],
+                                     "username string, fullname string, email string, role string")
+    store = accounts.AccountStore(db, existing)
+    assert by_seq(store.signups, "accepted", "reason") == {1: (False, accounts.TAKEN), 2: (True, None)}
+    roles = {r["username"]: (r["fullname"], r["role"]) for r in store.accounts.collect()}
+    assert roles == {"old": ("Old", "admin"), "new": ("New", "user")}
