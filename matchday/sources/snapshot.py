@@ -21,6 +21,19 @@ from matchday.sources.schemas import TABLES
 
 BASE_FILE = "_base"
 
+# Keys each table is sorted by within its files, so that Parquet row-group
+# statistics let date and match filters skip data (no shuffle is added).
+WRITE_ORDER = {
+    "match_played": ["play_date", "match_no"],
+    "match_side": ["match_no", "team_id"],
+    "match_event": ["match_no", "team_id"],
+    "form_post": ["seq"],
+    "player_request": ["request_id"],
+    "team_player": ["team_id", "tr_id"],
+    "tournament_team": ["tr_id", "team_id"],
+    "person": ["person_id"],
+}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -81,6 +94,9 @@ def publish(
     parent, leaf = posixpath.split(target)
     staging = f"{parent}/.{leaf}.staging-{uuid.uuid4().hex}"
     for name, df in tables.items():
+        order = WRITE_ORDER.get(name)
+        if order:
+            df = df.sortWithinPartitions(*order)
         df.write.mode("errorifexists").parquet(table_path(staging, name))
     if base is not None:
         _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
@@ -91,6 +107,12 @@ def publish(
     return target
 
 
+def write_league(db: League, target: str, names: list[str] | None = None, base: str | None = None) -> str:
+    """Publish the tables ``names`` of a league bundle (all of them by default) as a snapshot."""
+    chosen = list(TABLES) if names is None else names
+    return publish(db.spark, {name: db[name] for name in chosen}, target, base=base)
+
+
 def read_snapshot(spark: SparkSession, snapshot: str) -> League:
     """Open a published snapshot, following ``_base`` for tables it does not hold."""
     snapshot = snapshot.rstrip("/")
