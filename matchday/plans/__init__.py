@@ -10,13 +10,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """Text of the DuckDB statement ``<name>.sql`` kept beside the plans."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all shipped reference statements."""
+def duckdb_statement_names() -> list[str]:
+    """Names of all shipped DuckDB statements."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

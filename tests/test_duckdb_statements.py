@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 from matchday import jobs
-from matchday.plans import reference_sql, reference_sql_names
+from matchday.plans import duckdb_statement, duckdb_statement_names
 
 
 @pytest.fixture(scope="module")
@@ -16,8 +16,8 @@ def folders():
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, folders, name, scale):
+@pytest.mark.parametrize("name", duckdb_statement_names())
+def test_matches_duckdb_statement(spark, folders, name, scale):
     folder, con = folders[scale]
     job = getattr(jobs, name)
-    assert_same(job(spark, folder), con, reference_sql(name))
+    assert_same(job(spark, folder), con, duckdb_statement(name))
