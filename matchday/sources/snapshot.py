@@ -13,6 +13,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,11 +94,18 @@ def publish(
         raise FileExistsError(f"snapshot {target} exists already")
     parent, leaf = posixpath.split(target)
     staging = f"{parent}/.{leaf}.staging-{uuid.uuid4().hex}"
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> None:
         order = WRITE_ORDER.get(name)
         if order:
             df = df.sortWithinPartitions(*order)
         df.write.mode("errorifexists").parquet(table_path(staging, name))
+
+    # Each table is an independent Spark job; submitting them together lets
+    # small tables share the cluster instead of waiting for one another.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+        for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+            done.result()
     if base is not None:
         _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
     fs, src = _fs(spark, staging)
