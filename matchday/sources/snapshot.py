@@ -70,6 +70,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def marker_text(spark: SparkSession, path: str) -> str:
+    """Text of a one-line marker file written by :func:`publish`."""
+    return _read_line(spark, path)
+
+
 def _read_line(spark: SparkSession, path: str) -> str:
     """First line of a small marker file (Spark's readers skip names starting with ``_``)."""
     fs, hpath = _fs(spark, path)
@@ -82,12 +87,17 @@ def _read_line(spark: SparkSession, path: str) -> str:
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], target: str, base: str | None = None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    target: str,
+    base: str | None = None,
+    markers: Mapping[str, str] | None = None,
 ) -> str:
     """Write ``tables`` as ``{target}/{name}.parquet`` and make the folder appear at once.
 
     ``target`` must not exist yet; inputs are never overwritten. ``base``
-    names the snapshot that supplies every table not in ``tables``.
+    names the snapshot that supplies every table not in ``tables``;
+    ``markers`` are small one-line files written beside the tables.
     """
     target = target.rstrip("/")
     if path_exists(spark, target):
@@ -108,6 +118,8 @@ def publish(
             done.result()
     if base is not None:
         _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
+    for name, text in (markers or {}).items():
+        _write_text(spark, f"{staging}/{name}", text + "\n")
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)
     if not fs.rename(src, dst):

@@ -2,27 +2,44 @@
 
 Rules that look at one post alone run on the stream (stream-static joins),
 and replayed seq values are dropped by the stream's state. Each micro-batch
-appends its checked posts to a log under ``log/{batch_id}``. The duplicate
-rule and the request ids depend on every earlier post in seq order, and a
-late post can change both for posts already judged, so each batch then
-re-judges the whole log with the batch rules and publishes a complete
-version under ``versions/{batch_id}``. Published folders are never
-rewritten: a retried batch finds them in place and does nothing.
+first appends its checked posts to a log under ``log/{batch_id}``.
+
+The duplicate rule and the request ids depend on every earlier post in seq
+order. When a batch only holds posts later than everything judged so far,
+its posts are judged against the current request table (stored requests
+plus those accepted earlier), and the batch is published as a *delta*
+version: its own outcomes and accepted requests. A batch that holds a late
+post can change verdicts and ids of posts already judged, so then the whole
+log is judged again and published as a *full* version; the same happens
+every ``compact_every`` deltas, which also keeps the number of small files
+bounded. The current state is the latest full version plus the deltas after
+it. Published folders are never rewritten: a retried batch finds them in
+place and does nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchday.operators.posts import posts
 from matchday.plans.requests import SubmittedRequests, check_fields
 from matchday.session import fresh_dir
 from matchday.sources.league import League, read_league
-from matchday.sources.snapshot import numbered_children, path_exists, publish
+from matchday.sources.snapshot import (
+    marker_text,
+    numbered_children,
+    path_exists,
+    publish,
+)
 from matchday.streaming.source import post_stream
 
 LOG = "checked_requests"
+OUTCOMES = "request_outcomes"
+ACCEPTED = "new_requests"
+KIND_FILE = "_kind"
+MAX_SEQ_FILE = "_max_seq"
 
 
 def checked_request_stream(db: League, stream: DataFrame) -> DataFrame:
@@ -30,6 +47,52 @@ def checked_request_stream(db: League, stream: DataFrame) -> DataFrame:
     return check_fields(db, posts(stream, "request", "request"))
 
 
+class RequestVersions:
+    """The published versions under ``{target}/versions`` and the state they add up to."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark = spark
+        self.root = f"{target}/versions"
+
+    def ids(self) -> list[int]:
+        return [v for v in numbered_children(self.spark, self.root)
+                if path_exists(self.spark, f"{self.root}/{v}/{KIND_FILE}")]
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/{version}"
+
+    def kind(self, version: int) -> str:
+        return marker_text(self.spark, f"{self._folder(version)}/{KIND_FILE}")
+
+    def max_seq(self, version: int) -> int | None:
+        text = marker_text(self.spark, f"{self._folder(version)}/{MAX_SEQ_FILE}")
+        return int(text) if text else None
+
+    def current(self) -> list[int]:
+        """The latest full version and every delta after it, oldest first."""
+        chosen: list[int] = []
+        for version in reversed(self.ids()):
+            chosen.append(version)
+            if self.kind(version) == "full":
+                break
+        return list(reversed(chosen))
+
+    def read(self, table: str, versions: list[int]) -> DataFrame | None:
+        if not versions:
+            return None
+        paths = [f"{self._folder(v)}/{table}.parquet" for v in versions]
+        return self.spark.read.parquet(*paths)
+
+
+def _publish_version(
+    spark: SparkSession, folder: str, kind: str, max_seq: int | None, judged: SubmittedRequests
+) -> None:
+    markers = {KIND_FILE: kind, MAX_SEQ_FILE: "" if max_seq is None else str(max_seq)}
+    publish(
+        spark, {OUTCOMES: judged.outcomes, ACCEPTED: judged.new_requests}, folder, markers=markers
+    )
+
+
 def start_request_stream(
     db: League,
     stream: DataFrame,
@@ -37,24 +100,35 @@ def start_request_stream(
     checkpoint: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Start the query; each trigger logs its posts and publishes a new version."""
+    """Start the query; each trigger logs its posts and publishes a delta or a full version."""
     spark = db.spark
+    versions = RequestVersions(spark, target)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         log = f"{target}/log/{batch_id}"
         if not path_exists(spark, log):
             publish(spark, {LOG: batch}, log)
-        version = f"{target}/versions/{batch_id}"
-        if path_exists(spark, version):
+        folder = f"{target}/versions/{batch_id}"
+        if path_exists(spark, folder):
+            return
+        logged = spark.read.parquet(f"{log}/{LOG}.parquet")
+        lo, hi = logged.agg(F.min("seq"), F.max("seq")).first()
+        current = [v for v in versions.current() if v < batch_id]
+        previous_max = versions.max_seq(current[-1]) if current else None
+        in_order = current and (lo is None or previous_max is None or lo > previous_max)
+        if in_order and len(current) <= compact_every:
+            accepted = versions.read(ACCEPTED, current)
+            table = db.player_request.unionByName(accepted)
+            judged = SubmittedRequests(db.replace(player_request=table), checked=logged)
+            seen = [x for x in (previous_max, hi) if x is not None]
+            _publish_version(spark, folder, "delta", max(seen) if seen else None, judged)
             return
-        logged = spark.read.parquet(f"{target}/log/*/{LOG}.parquet")
-        judged = SubmittedRequests(db, checked=logged)
-        publish(
-            spark,
-            {"player_request": judged.player_request, "request_outcomes": judged.outcomes},
-            version,
-        )
+        everything = spark.read.parquet(f"{target}/log/*/{LOG}.parquet")
+        judged = SubmittedRequests(db, checked=everything)
+        top = everything.agg(F.max("seq")).first()[0]
+        _publish_version(spark, folder, "full", top, judged)
 
     writer = (
         checked_request_stream(db, stream)
@@ -69,11 +143,17 @@ def start_request_stream(
     return writer.start()
 
 
-def latest_outcomes(spark: SparkSession, target: str) -> DataFrame | None:
-    versions = numbered_children(spark, f"{target}/versions")
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/versions/{versions[-1]}/request_outcomes.parquet")
+def current_outcomes(spark: SparkSession, target: str) -> DataFrame | None:
+    """Outcome of every post judged so far: the latest full version plus later deltas."""
+    versions = RequestVersions(spark, target)
+    return versions.read(OUTCOMES, versions.current())
+
+
+def current_requests(db: League, target: str) -> DataFrame:
+    """player_request as the stream has left it: stored rows plus every accepted request."""
+    versions = RequestVersions(db.spark, target)
+    accepted = versions.read(ACCEPTED, versions.current())
+    return db.player_request if accepted is None else db.player_request.unionByName(accepted)
 
 
 def stream_join_requests(
@@ -89,7 +169,7 @@ def stream_join_requests(
         db, post_stream(spark, source, max_files_per_trigger), target, available_now=True
     )
     query.awaitTermination()
-    latest = latest_outcomes(spark, target)
+    latest = current_outcomes(spark, target)
     if latest is None:
         return spark.createDataFrame([], "seq bigint, request_id bigint, error string")
     return latest

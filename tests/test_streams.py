@@ -78,3 +78,28 @@ def test_rerun_without_new_posts_changes_nothing(spark, small):
     once = spark_rows(jobs.stream_standings(spark, small, target))
     again = spark_rows(jobs.stream_standings(spark, small, target))
     assert sorted(once, key=repr) == sorted(again, key=repr)
+
+
+def test_in_order_batches_publish_deltas_then_a_late_post_restates(spark, medium):
+    from matchday.streaming import requests as request_stream
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in LEAGUE_TABLES:
+        if name != "form_post":
+            read_table(spark, medium, name).write.parquet(table_path(folder, name))
+    posts = read_table(spark, medium, "form_post")
+    cuts = [0, 100, 200, 300, 400, 10**9]
+    pieces = [posts.filter((F.col("seq") >= lo) & (F.col("seq") < hi)) for lo, hi in zip(cuts, cuts[1:])]
+    late = pieces.pop(2)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/requests"
+    for piece in pieces:
+        piece.coalesce(1).write.mode("append").parquet(table_path(folder, "form_post"))
+    got = request_stream.stream_join_requests(spark, folder, target, max_files_per_trigger=1)
+    _same(got, jobs.submit_join_requests(spark, folder))
+    versions = request_stream.RequestVersions(spark, target)
+    kinds = [versions.kind(v) for v in versions.ids()]
+    assert kinds[0] == "full" and set(kinds[1:]) == {"delta"}
+    late.coalesce(1).write.mode("append").parquet(table_path(folder, "form_post"))
+    got = request_stream.stream_join_requests(spark, folder, target, max_files_per_trigger=1)
+    _same(got, jobs.submit_join_requests(spark, medium))
+    assert versions.kind(versions.ids()[-1]) == "full"
