@@ -23,7 +23,6 @@ SQUAD_LISTS = [
 ]
 
 PERSON_COLUMNS = ["seq", "team_id", "person_id", "name", "role", "position", "jersey_no"]
-SQUAD_TYPE = "array<struct<name:string,position:string,jersey_no:bigint>>"
 
 
 def _squad(position: str, names: str, jerseys: str) -> Column:

@@ -17,8 +17,6 @@ from matchday.sources.league import League
 
 STAT_COLUMNS = ["team_id", "player_id", "player", "position", "jersey_no"]
 
-DETAIL_TYPE = "array<struct<date:date,opponent:string,competition:string>>"
-
 
 def team_staff(db: League, ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Manager and coach of each team (of ``ids``, or of every team row).
