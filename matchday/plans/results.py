@@ -32,39 +32,43 @@ def result_posts(db: League) -> DataFrame:
     return posts(db.form_post, "result", "result")
 
 
-def _marker(df: DataFrame, name: str) -> DataFrame:
-    return df.distinct().withColumn(name, F.lit(True))
+def team_facts(db: League) -> DataFrame:
+    """One row per team: the set of its roster players (any tournament) and of its tournaments.
+
+    Both sets are aggregated per team before any post meets them, so a
+    validation needs one lookup per side instead of one join per rule.
+    """
+    roster = (
+        db.team_player.select("team_id", "player_id")
+        .join(players(db.person).select(F.col("person_id").alias("player_id")), "player_id")
+        .groupBy("team_id")
+        .agg(F.collect_set("player_id").alias("roster"))
+    )
+    entries = db.tournament_team.groupBy("team_id").agg(F.collect_set("tr_id").alias("entered"))
+    return roster.join(entries, "team_id", "full")
 
 
 def validate_results(db: League, results: DataFrame) -> DataFrame:
     """Add ``error``: the first rule a result post breaks, or null.
 
     Rules, in order: missing_field, bad_audience, bad_code, same_team,
-    not_entrant, bad_venue, bad_captain, bad_best_player, bad_score. Every
-    lookup is a left join to a distinct key set, so this also runs on a stream.
+    not_entrant, bad_venue, bad_captain, bad_best_player, bad_score. The
+    lookups are left joins to per-team facts and to open venues, so this also
+    runs on a stream.
     """
-    entries = db.tournament_team.select("team_id", "tr_id")
-    roster = db.team_player.select("team_id", "player_id").join(
-        players(db.person).select(F.col("person_id").alias("player_id")), "player_id"
+    facts = team_facts(db)
+    side1 = facts.select(F.col("team_id").alias("team1_id"), F.col("roster").alias("_roster1"),
+                         F.col("entered").alias("_entered1"))
+    side2 = facts.select(F.col("team_id").alias("team2_id"), F.col("roster").alias("_roster2"),
+                         F.col("entered").alias("_entered2"))
+    open_venues = (
+        db.venue.filter(F.col("venue_status") == "Y").select("venue_id").distinct()
+        .withColumn("_venue_ok", F.lit(True))
     )
-    open_venues = db.venue.filter(F.col("venue_status") == "Y").select("venue_id")
-
-    def entry_flag(team: str, flag: str) -> DataFrame:
-        return _marker(entries.select(F.col("team_id").alias(team), "tr_id"), flag)
-
-    def roster_flag(team: str, person: str, flag: str) -> DataFrame:
-        return _marker(
-            roster.select(F.col("team_id").alias(team), F.col("player_id").alias(person)), flag
-        )
-
     checked = (
-        results.join(entry_flag("team1_id", "_in1"), ["team1_id", "tr_id"], "left")
-        .join(entry_flag("team2_id", "_in2"), ["team2_id", "tr_id"], "left")
-        .join(_marker(open_venues, "_venue_ok"), "venue_id", "left")
-        .join(roster_flag("team1_id", "captain1_id", "_cap1"), ["team1_id", "captain1_id"], "left")
-        .join(roster_flag("team2_id", "captain2_id", "_cap2"), ["team2_id", "captain2_id"], "left")
-        .join(roster_flag("team1_id", "player_of_match", "_best1"), ["team1_id", "player_of_match"], "left")
-        .join(roster_flag("team2_id", "player_of_match", "_best2"), ["team2_id", "player_of_match"], "left")
+        results.join(side1, "team1_id", "left")
+        .join(side2, "team2_id", "left")
+        .join(open_venues, "venue_id", "left")
     )
     goals1, goals2 = score_parts(F.col("goal_score"))
     missing = F.lit(False)
@@ -73,8 +77,8 @@ def validate_results(db: League, results: DataFrame) -> DataFrame:
     for field in ["goal_score", "results", "decided_by"]:
         missing = missing | is_blank(field)
 
-    def flag(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(False))
+    def holds(values: str, item: str) -> Column:
+        return F.coalesce(F.array_contains(F.col(values), F.col(item)), F.lit(False))
 
     error = first_failure(
         [
@@ -82,15 +86,16 @@ def validate_results(db: League, results: DataFrame) -> DataFrame:
             ("bad_audience", F.col("audience") < 0),
             ("bad_code", ~F.col("results").isin(RESULT_CODES) | ~F.col("decided_by").isin(METHOD_CODES)),
             ("same_team", F.col("team1_id") == F.col("team2_id")),
-            ("not_entrant", ~flag("_in1") | ~flag("_in2")),
-            ("bad_venue", ~flag("_venue_ok")),
-            ("bad_captain", ~flag("_cap1") | ~flag("_cap2")),
-            ("bad_best_player", ~flag("_best1") & ~flag("_best2")),
+            ("not_entrant", ~holds("_entered1", "tr_id") | ~holds("_entered2", "tr_id")),
+            ("bad_venue", ~F.coalesce(F.col("_venue_ok"), F.lit(False))),
+            ("bad_captain", ~holds("_roster1", "captain1_id") | ~holds("_roster2", "captain2_id")),
+            ("bad_best_player",
+             ~holds("_roster1", "player_of_match") & ~holds("_roster2", "player_of_match")),
             ("bad_score", goals1.isNull() | goals2.isNull()),
         ]
     )
     return checked.withColumn("error", error).drop(
-        "_in1", "_in2", "_venue_ok", "_cap1", "_cap2", "_best1", "_best2"
+        "_roster1", "_entered1", "_roster2", "_entered2", "_venue_ok"
     )
 
 

@@ -223,37 +223,46 @@ def first_tournament(db: League, matches: DataFrame) -> DataFrame:
     )
 
 
-def red_cards_once(db: League) -> DataFrame:
-    """Red cards counted once per booking, each with its match's first tournament."""
+def _red_cards_once_lines(db: League) -> DataFrame:
     cards = _cards_in_matches(db)
     firsts = first_tournament(db, cards.select("match_no", "team_id1", "team_id2").distinct())
     entries = cards.join(firsts.select("match_no", "tr_name"), "match_no")
-    return _card_lines(db, entries).orderBy(
+    return _card_lines(db, entries)
+
+
+def red_cards_once(db: League) -> DataFrame:
+    """Red cards counted once per booking, each with its match's first tournament."""
+    return _red_cards_once_lines(db).orderBy(
         F.col("total_red_cards").desc(), "team_id", "player_id"
     )
 
 
 def player_stat_lines(db: League) -> DataFrame:
-    """Goals, assists, yellow and red cards (once per booking) per team and player."""
-    zero = F.lit(0).cast("bigint")
+    """Goals, assists, yellow and red cards (once per booking) per team and player.
 
-    def counts(df: DataFrame, col: str) -> DataFrame:
-        return df.select(
-            "team_id", "player_id",
-            *[(F.col(col) if c == col else zero).alias(c) for c in ("goals", "assists", "yellow", "red")],
-        )
-
-    red = red_cards_once(db).select("team_id", "player_id", F.col("total_red_cards").alias("red"))
-    parts = [
-        counts(_event_stat(db, goal_rows(db), "goals"), "goals"),
-        counts(_event_stat(db, assist_rows(db), "assists"), "assists"),
-        counts(_event_stat(db, yellow_rows(db), "yellow"), "yellow"),
-        counts(red, "red"),
-    ]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    totals = union.groupBy("team_id", "player_id").agg(
+    Goals, assists and yellow cards come from one pass over the events with
+    conditional counts; red cards need the match and tournament joins of
+    :func:`red_cards_once`. Players are attached once, at the end.
+    """
+    event = db.match_event
+    counted = {
+        "goals": (F.col("kind") == "goal") & F.col("event_id").isNotNull(),
+        "assists": (F.col("kind") == "assist") & F.col("event_id").isNotNull(),
+        "yellow": (F.col("kind") == "booking") & (F.col("sent_off") == "N"),
+    }
+    any_kind = counted["goals"] | counted["assists"] | counted["yellow"]
+    zero = F.lit(0).cast("bigint")
+    others = (
+        event.filter(any_kind)
+        .groupBy("team_id", "player_id")
+        .agg(*[F.count_if(cond).cast("bigint").alias(name) for name, cond in counted.items()])
+        .withColumn("red", zero)
+    )
+    red = _red_cards_once_lines(db).select(
+        "team_id", "player_id", zero.alias("goals"), zero.alias("assists"), zero.alias("yellow"),
+        F.col("total_red_cards").alias("red"),
+    )
+    totals = others.unionByName(red).groupBy("team_id", "player_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("goals", "assists", "yellow", "red")]
     )
     return _with_player(totals, db).select(*STAT_COLUMNS, "goals", "assists", "yellow", "red")
