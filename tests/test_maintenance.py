@@ -1,4 +1,7 @@
-"""Hand-computed cases for the jobs that change tables: results, requests, decisions, teams."""
+"""Hand-computed cases for the jobs that change tables: results, requests, decisions, teams.
+
+Every name, address and id below is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -263,3 +266,41 @@ def test_signups_against_an_existing_store(spark):
     assert by_seq(store.signups, "accepted", "reason") == {1: (False, accounts.TAKEN), 2: (True, None)}
     roles = {r["username"]: (r["fullname"], r["role"]) for r in store.accounts.collect()}
     assert roles == {"old": ("Old", "admin"), "new": ("New", "user")}
+
+
+def _ranges(df, bounds):
+    return [df.filter((F.col("seq") >= lo) & (F.col("seq") < hi)) for lo, hi in zip(bounds, bounds[1:])]
+
+
+def test_requests_decisions_and_teams_in_ranges_equal_one_batch(spark, odd):
+    from matchday.sources.league import read_league
+
+    db = read_league(spark, odd)
+    bounds = [0, 400, 900, 10**9]
+
+    whole = requests.SubmittedRequests(db)
+    step, outcomes = db, []
+    for part in _ranges(db.form_post, bounds):
+        submitted = requests.SubmittedRequests(step.replace(form_post=part))
+        outcomes += submitted.outcomes.collect()
+        step = step.replace(player_request=submitted.player_request)
+    assert sorted(outcomes) == sorted(whole.outcomes.collect())
+
+    whole_decisions = requests.Decisions(db)
+    step, approvals = db, []
+    for part in _ranges(db.form_post, bounds):
+        decided = requests.Decisions(step.replace(form_post=part))
+        approvals += decided.approvals.collect()
+        step = step.replace(player_request=decided.player_request, person=decided.person,
+                            team_player=decided.team_player)
+    assert sorted(approvals) == sorted(whole_decisions.approvals.collect())
+    assert sorted(step.player_request.collect()) == sorted(whole_decisions.player_request.collect())
+
+    whole_teams = registration.RegisteredTeams(db)
+    step, people = db, []
+    for part in _ranges(db.form_post, bounds):
+        current = step.replace(form_post=part)
+        registered = registration.RegisteredTeams(current)
+        people += registered.people.collect()
+        step = registered.league(current)
+    assert sorted(people, key=repr) == sorted(whole_teams.people.collect(), key=repr)

@@ -1,4 +1,7 @@
-"""Hand-computed cases for the read-only pages, including odd rows."""
+"""Hand-computed cases for the read-only pages, including odd rows.
+
+Every name and id below is made up for the tests.
+"""
 
 from __future__ import annotations
 
