@@ -123,8 +123,19 @@ def daily_reminder_outbox(
     return _publish_one(spark, "reminder-outbox", "reminder_outbox", outbox, target)
 
 
-def reminder_outbox_all_days(spark: SparkSession, source: str) -> DataFrame:
-    return schedule.reminder_outbox_all_days(read_league(spark, source))
+def reminder_outbox_all_days(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Every day's reminder rows; with ``target`` also written there, one folder per play date.
+
+    A backfill can then hand each day's folder to the mailer exactly as the
+    daily job would have written it.
+    """
+    outbox = schedule.reminder_outbox_all_days(read_league(spark, source))
+    if target is None:
+        return outbox
+    outbox.write.mode("errorifexists").partitionBy("play_date").parquet(target)
+    return spark.read.parquet(target).select(*outbox.columns)
 
 
 # Team pages

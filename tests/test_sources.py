@@ -109,3 +109,10 @@ def test_delete_tournaments_touches_only_four_tables(spark, small):
     snap = read_snapshot(spark, target)
     assert snap.match_played.count() == read_table(spark, small, "match_played").count()
     assert snap.tournament.count() == counts["tournament"][1]
+
+
+def test_backfill_outbox_is_written_per_play_date(spark, small):
+    target = scratch() + "/outbox"
+    written = jobs.reminder_outbox_all_days(spark, small, target)
+    assert Counter(spark_rows(written)) == Counter(spark_rows(jobs.reminder_outbox_all_days(spark, small)))
+    assert any(name.startswith("play_date=") for name in os.listdir(target))
