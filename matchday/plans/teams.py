@@ -179,12 +179,15 @@ def _card_lines(db: League, entries: DataFrame) -> DataFrame:
     return _with_player(lines, db).select(*STAT_COLUMNS, "total_red_cards", "details")
 
 
-def red_cards(db: League) -> DataFrame:
+def red_cards(db: League, dedupe: bool = False) -> DataFrame:
     """Red cards counted once per membership of either team of the match.
 
     A card in a match between two entrants of one tournament counts twice, as
-    on the application's team page. Read by count descending.
+    on the application's team page. Read by count descending. With ``dedupe``
+    each booking counts once instead (see :func:`red_cards_once`).
     """
+    if dedupe:
+        return red_cards_once(db)
     memberships = db.tournament_team.select("team_id", "tr_id").join(
         db.tournament.select("tr_id", "tr_name"), "tr_id"
     )
