@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and a league folder and returns a DataFrame.
 
 A league folder holds one Parquet table per name (``{folder}/match_played.parquet``
-and so on). These functions open the folder with declared schemas and call the
+and so on), or is a snapshot another job published, which builds on the
+folder it names. These functions open it with declared schemas and call the
 plan functions; parameters keep the defaults the pages use. Jobs that publish
 tables take a ``target`` folder and default to a fresh folder under the
 session's ``spark.checkpoint.dir``.
@@ -28,9 +29,9 @@ from matchday.plans import (
 )
 from matchday.session import fresh_dir
 from matchday.sources.accounts import read_accounts, write_accounts
-from matchday.sources.league import read_league, read_table
+from matchday.sources.league import read_table
 from matchday.sources.schemas import TABLES
-from matchday.sources.snapshot import export_json, publish, read_snapshot
+from matchday.sources.snapshot import export_json, open_league, publish, read_snapshot
 from matchday.streaming import requests as request_stream
 from matchday.streaming import standings as standings_stream
 
@@ -46,80 +47,80 @@ def _publish_one(spark: SparkSession, job: str, name: str, df: DataFrame, target
 
 
 def list_tournaments(spark: SparkSession, source: str, order_by: str | None = None) -> DataFrame:
-    return catalog.list_tournaments(read_league(spark, source), order_by)
+    return catalog.list_tournaments(open_league(spark, source), order_by)
 
 
 def tournament_info(spark: SparkSession, source: str, ids=None) -> DataFrame:
-    return catalog.tournament_info(read_league(spark, source), ids)
+    return catalog.tournament_info(open_league(spark, source), ids)
 
 
 def tournament_teams(spark: SparkSession, source: str) -> DataFrame:
-    return catalog.tournament_teams(read_league(spark, source))
+    return catalog.tournament_teams(open_league(spark, source))
 
 
 def available_venues(spark: SparkSession, source: str) -> DataFrame:
-    return catalog.available_venues(read_league(spark, source))
+    return catalog.available_venues(open_league(spark, source))
 
 
 def team_players(spark: SparkSession, source: str) -> DataFrame:
-    return catalog.team_players(read_league(spark, source))
+    return catalog.team_players(open_league(spark, source))
 
 
 def team_tournaments(spark: SparkSession, source: str) -> DataFrame:
-    return catalog.team_tournaments(read_league(spark, source))
+    return catalog.team_tournaments(open_league(spark, source))
 
 
 # Tournament pages
 
 
 def standings(spark: SparkSession, source: str) -> DataFrame:
-    return tournaments.standings(read_league(spark, source))
+    return tournaments.standings(open_league(spark, source))
 
 
 def fixtures(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return tournaments.fixtures(read_league(spark, source), as_of)
+    return tournaments.fixtures(open_league(spark, source), as_of)
 
 
 def top_scorers(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
-    return tournaments.top_scorers(read_league(spark, source), k)
+    return tournaments.top_scorers(open_league(spark, source), k)
 
 
 def top_assists(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
-    return tournaments.top_assists(read_league(spark, source), k)
+    return tournaments.top_assists(open_league(spark, source), k)
 
 
 # Day view, calendar and reminders
 
 
 def match_schedule(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
-    return schedule.match_schedule(read_league(spark, source), on)
+    return schedule.match_schedule(open_league(spark, source), on)
 
 
 def match_cards(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
-    return schedule.match_cards(read_league(spark, source), on)
+    return schedule.match_cards(open_league(spark, source), on)
 
 
 def match_calendar(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 20
 ) -> DataFrame:
-    return schedule.match_calendar(read_league(spark, source), as_of, days)
+    return schedule.match_calendar(open_league(spark, source), as_of, days)
 
 
 def matches_due(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return schedule.matches_due(read_league(spark, source), as_of)
+    return schedule.matches_due(open_league(spark, source), as_of)
 
 
 def reminder_recipients(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
-    return schedule.reminder_recipients(read_league(spark, source), as_of)
+    return schedule.reminder_recipients(open_league(spark, source), as_of)
 
 
 def daily_reminder_outbox(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """Build the day's outbox and write it as table ``reminder_outbox`` of ``target``."""
-    outbox = schedule.daily_reminder_outbox(read_league(spark, source), as_of)
+    outbox = schedule.daily_reminder_outbox(open_league(spark, source), as_of)
     return _publish_one(spark, "reminder-outbox", "reminder_outbox", outbox, target)
 
 
@@ -131,7 +132,7 @@ def reminder_outbox_all_days(
     A backfill can then hand each day's folder to the mailer exactly as the
     daily job would have written it.
     """
-    outbox = schedule.reminder_outbox_all_days(read_league(spark, source))
+    outbox = schedule.reminder_outbox_all_days(open_league(spark, source))
     if target is None:
         return outbox
     outbox.write.mode("errorifexists").partitionBy("play_date").parquet(target)
@@ -142,169 +143,163 @@ def reminder_outbox_all_days(
 
 
 def team_staff(spark: SparkSession, source: str, ids=None) -> DataFrame:
-    return teams.team_staff(read_league(spark, source), ids)
+    return teams.team_staff(open_league(spark, source), ids)
 
 
 def current_captain(spark: SparkSession, source: str) -> DataFrame:
-    return teams.current_captain(read_league(spark, source))
+    return teams.current_captain(open_league(spark, source))
 
 
 def squad(spark: SparkSession, source: str) -> DataFrame:
-    return teams.squad(read_league(spark, source))
+    return teams.squad(open_league(spark, source))
 
 
 def player_goals(spark: SparkSession, source: str) -> DataFrame:
-    return teams.player_goals(read_league(spark, source))
+    return teams.player_goals(open_league(spark, source))
 
 
 def player_assists(spark: SparkSession, source: str) -> DataFrame:
-    return teams.player_assists(read_league(spark, source))
+    return teams.player_assists(open_league(spark, source))
 
 
 def yellow_cards(spark: SparkSession, source: str) -> DataFrame:
-    return teams.yellow_cards(read_league(spark, source))
+    return teams.yellow_cards(open_league(spark, source))
 
 
 def red_cards(spark: SparkSession, source: str) -> DataFrame:
-    return teams.red_cards(read_league(spark, source))
+    return teams.red_cards(open_league(spark, source))
 
 
 def red_cards_once(spark: SparkSession, source: str) -> DataFrame:
-    return teams.red_cards_once(read_league(spark, source))
+    return teams.red_cards_once(open_league(spark, source))
 
 
 def player_stat_lines(spark: SparkSession, source: str) -> DataFrame:
-    return teams.player_stat_lines(read_league(spark, source))
+    return teams.player_stat_lines(open_league(spark, source))
 
 
 def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return teams.team_matches(read_league(spark, source), as_of)
+    return teams.team_matches(open_league(spark, source), as_of)
 
 
 def team_reports(spark: SparkSession, source: str) -> DataFrame:
-    return teams.team_reports(read_league(spark, source))
+    return teams.team_reports(open_league(spark, source))
 
 
 # Match pages
 
 
 def match_summary(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return matches.match_summary(read_league(spark, source), as_of)
+    return matches.match_summary(open_league(spark, source), as_of)
 
 
 def match_captains(spark: SparkSession, source: str) -> DataFrame:
-    return matches.match_captains(read_league(spark, source))
+    return matches.match_captains(open_league(spark, source))
 
 
 def match_goalkeepers(spark: SparkSession, source: str) -> DataFrame:
-    return matches.match_goalkeepers(read_league(spark, source))
+    return matches.match_goalkeepers(open_league(spark, source))
 
 
 def goal_timeline(spark: SparkSession, source: str) -> DataFrame:
-    return matches.goal_timeline(read_league(spark, source))
+    return matches.goal_timeline(open_league(spark, source))
 
 
 def booking_timeline(spark: SparkSession, source: str) -> DataFrame:
-    return matches.booking_timeline(read_league(spark, source))
+    return matches.booking_timeline(open_league(spark, source))
 
 
 def substitutions(spark: SparkSession, source: str) -> DataFrame:
-    return matches.substitutions(read_league(spark, source))
+    return matches.substitutions(open_league(spark, source))
 
 
 def match_reports(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return matches.match_reports(read_league(spark, source), as_of)
+    return matches.match_reports(open_league(spark, source), as_of)
 
 
 # Results
 
 
 def result_deltas(spark: SparkSession, source: str) -> DataFrame:
-    return results.result_deltas(read_league(spark, source))
+    return results.result_deltas(open_league(spark, source))
 
 
 def record_match_results(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Validate and record result posts; publish a snapshot with the changed tables.
 
-    The snapshot holds match_played, match_side and tournament_team after the
-    batch, plus ``result_outcomes`` (seq, match_no, error) for every post,
-    rejected ones included. Its other tables come from ``source``.
+    The snapshot holds tournament_team after the batch, the rows appended to
+    match_played and match_side, and ``result_outcomes`` (seq, match_no,
+    error) for every post, rejected ones included. Its other tables come
+    from ``source``.
     """
-    db = read_league(spark, source)
+    db = open_league(spark, source)
     recorded = results.RecordedResults(db)
     target = target or fresh_dir(spark, "record-match-results")
     publish(
         spark,
-        {
-            "match_played": recorded.match_played,
-            "match_side": recorded.match_side,
-            "tournament_team": recorded.tournament_team,
-            "result_outcomes": recorded.outcomes,
-        },
+        {"tournament_team": recorded.tournament_team, "result_outcomes": recorded.outcomes},
         target,
         base=source,
+        added={"match_played": recorded.new_matches, "match_side": recorded.new_sides},
     )
     return spark.read.parquet(f"{target}/result_outcomes.parquet")
 
 
 def recorded_matches(spark: SparkSession, source: str) -> DataFrame:
-    return results.recorded_matches(read_league(spark, source))
+    return results.recorded_matches(open_league(spark, source))
 
 
 def apply_results(spark: SparkSession, source: str) -> DataFrame:
-    return results.apply_results(read_league(spark, source))
+    return results.apply_results(open_league(spark, source))
 
 
 def standings_after_results(spark: SparkSession, source: str) -> DataFrame:
-    return results.standings_after_results(read_league(spark, source))
+    return results.standings_after_results(open_league(spark, source))
 
 
 # Join requests
 
 
 def submit_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Judge request posts; publish player_request with the accepted ones as pending.
+    """Judge request posts; publish the accepted ones as pending rows added to player_request.
 
     ``request_outcomes`` (seq, request_id, error) in the snapshot keeps every
     post, rejected ones with their message.
     """
-    db = read_league(spark, source)
+    db = open_league(spark, source)
     submitted = requests.SubmittedRequests(db)
     target = target or fresh_dir(spark, "submit-join-requests")
     publish(
         spark,
-        {"player_request": submitted.player_request, "request_outcomes": submitted.outcomes},
+        {"request_outcomes": submitted.outcomes},
         target,
         base=source,
+        added={"player_request": submitted.new_requests},
     )
     return spark.read.parquet(f"{target}/request_outcomes.parquet")
 
 
 def decide_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply approvals and rejections; publish player_request, person and team_player."""
-    db = read_league(spark, source)
+    """Apply approvals and rejections; publish player_request and the added people and roster rows."""
+    db = open_league(spark, source)
     decided = requests.Decisions(db)
     target = target or fresh_dir(spark, "decide-join-requests")
     publish(
         spark,
-        {
-            "player_request": decided.player_request,
-            "person": decided.person,
-            "team_player": decided.team_player,
-            "approvals": decided.approvals,
-        },
+        {"player_request": decided.player_request, "approvals": decided.approvals},
         target,
         base=source,
+        added={"person": decided.new_people, "team_player": decided.new_roster},
     )
     return spark.read.parquet(f"{target}/approvals.parquet")
 
 
 def player_request_history(spark: SparkSession, source: str) -> DataFrame:
-    return requests.player_request_history(read_league(spark, source))
+    return requests.player_request_history(open_league(spark, source))
 
 
 def pending_requests(spark: SparkSession, source: str) -> DataFrame:
-    return requests.pending_requests(read_league(spark, source))
+    return requests.pending_requests(open_league(spark, source))
 
 
 # Registration
@@ -313,40 +308,44 @@ def pending_requests(spark: SparkSession, source: str) -> DataFrame:
 def register_teams(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
-    """Register posted teams; publish the five changed tables and the new people."""
-    db = read_league(spark, source)
+    """Register posted teams; publish the rows added to five tables and the new people."""
+    db = open_league(spark, source)
     registered = registration.RegisteredTeams(db, as_of)
-    changed = registered.league(db)
     target = target or fresh_dir(spark, "register-teams")
-    tables = {
-        name: changed[name]
-        for name in ["team", "tournament_team", "person", "team_support", "team_player"]
-    }
-    tables["registered_people"] = registered.people.select(*registration.PERSON_COLUMNS)
-    publish(spark, tables, target, base=source)
+    publish(
+        spark,
+        {"registered_people": registered.people.select(*registration.PERSON_COLUMNS)},
+        target,
+        base=source,
+        added={
+            "team": registered.new_team,
+            "tournament_team": registered.new_entries,
+            "person": registered.new_person,
+            "team_support": registered.new_support,
+            "team_player": registered.new_roster,
+        },
+    )
     return spark.read.parquet(f"{target}/registered_people.parquet")
 
 
 def add_tournaments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Create posted tournaments; publish the tournament table and the new rows."""
-    db = read_league(spark, source)
+    """Create posted tournaments; publish them as rows added to the tournament table."""
+    db = open_league(spark, source)
     added = registration.added_tournaments(db)
     target = target or fresh_dir(spark, "add-tournaments")
     publish(
         spark,
-        {
-            "tournament": db.tournament.unionByName(added.drop("seq")),
-            "added_tournaments": added,
-        },
+        {"added_tournaments": added},
         target,
         base=source,
+        added={"tournament": added.drop("seq")},
     )
     return spark.read.parquet(f"{target}/added_tournaments.parquet")
 
 
 def delete_tournaments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete posted tournaments from the four tables that hold them; publish those tables."""
-    db = read_league(spark, source)
+    db = open_league(spark, source)
     after = registration.delete_tournaments(db)
     target = target or fresh_dir(spark, "delete-tournaments")
     publish(
@@ -360,7 +359,7 @@ def delete_tournaments(spark: SparkSession, source: str, target: str | None = No
 
 def register_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply sign-ups to an empty store; write the store and the judged sign-ups."""
-    store = accounts.AccountStore(read_league(spark, source))
+    store = accounts.AccountStore(open_league(spark, source))
     target = target or fresh_dir(spark, "register-accounts")
     write_accounts(store.registered, f"{target}/accounts")
     publish(spark, {"signups": store.signups}, f"{target}/outcomes")
@@ -369,7 +368,7 @@ def register_accounts(spark: SparkSession, source: str, target: str | None = Non
 
 def promote_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply promotions after all sign-ups; write the updated store."""
-    store = accounts.AccountStore(read_league(spark, source))
+    store = accounts.AccountStore(open_league(spark, source))
     target = target or fresh_dir(spark, "promote-accounts")
     write_accounts(store.accounts, f"{target}/accounts")
     publish(spark, {"promotions": store.promotions}, f"{target}/outcomes")
@@ -377,7 +376,7 @@ def promote_accounts(spark: SparkSession, source: str, target: str | None = None
 
 
 def account_directory(spark: SparkSession, source: str) -> DataFrame:
-    return accounts.account_directory(read_league(spark, source))
+    return accounts.account_directory(open_league(spark, source))
 
 
 def load_account_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -386,7 +385,7 @@ def load_account_store(spark: SparkSession, source: str, target: str | None = No
     The read uses the declared account schema, as any copy of the
     application's JSON store would be read.
     """
-    store = accounts.AccountStore(read_league(spark, source))
+    store = accounts.AccountStore(open_league(spark, source))
     target = target or fresh_dir(spark, "account-store")
     write_accounts(store.accounts, f"{target}/accounts")
     return read_accounts(spark, f"{target}/accounts")
@@ -417,7 +416,7 @@ def publish_tournament_reports(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """Build every tournament page, store it, and export it as JSON with nulls kept."""
-    reports = tournaments.tournament_reports(read_league(spark, source), as_of)
+    reports = tournaments.tournament_reports(open_league(spark, source), as_of)
     target = target or fresh_dir(spark, "tournament-reports")
     publish(spark, {"tournament_reports": reports}, target)
     stored = spark.read.parquet(f"{target}/tournament_reports.parquet")

@@ -176,10 +176,9 @@ class Decisions:
             F.lit(None).cast("string").alias("email"),
             F.struct("jersey_no", "position_to_play").alias("player"),
         )
+        self.new_roster = approvals.select(F.col("person_id").alias("player_id"), "team_id", "tr_id")
         self.person = db.person.unionByName(self.new_people)
-        self.team_player = db.team_player.unionByName(
-            approvals.select(F.col("person_id").alias("player_id"), "team_id", "tr_id")
-        )
+        self.team_player = db.team_player.unionByName(self.new_roster)
 
 
 def decide_join_requests(db: League) -> DataFrame:

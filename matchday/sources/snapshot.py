@@ -5,7 +5,10 @@ writes a new snapshot folder. Tables are first written into a hidden staging
 folder beside the target; the staging folder is renamed to the target only
 after every table is written. Readers therefore see either no snapshot or a
 whole one. A snapshot may hold only the tables a job changed: its ``_base``
-file then names the snapshot the other tables are read from.
+file then names the snapshot the other tables are read from. A table that a
+job only appends to is stored as its new rows alone (``{name}.added.parquet``)
+and read as the base snapshot's rows plus these, so a batch of results does
+not copy every match ever played.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from matchday.sources.league import League, read_table, table_path
 from matchday.sources.schemas import TABLES
 
 BASE_FILE = "_base"
+ADDED = ".added"
 
 # Keys each table is sorted by within its files, so that Parquet row-group
 # statistics let date and match filters skip data (no shuffle is added).
@@ -92,13 +96,17 @@ def publish(
     target: str,
     base: str | None = None,
     markers: Mapping[str, str] | None = None,
+    added: Mapping[str, DataFrame] | None = None,
 ) -> str:
     """Write ``tables`` as ``{target}/{name}.parquet`` and make the folder appear at once.
 
     ``target`` must not exist yet; inputs are never overwritten. ``base``
     names the snapshot that supplies every table not in ``tables``;
-    ``markers`` are small one-line files written beside the tables.
+    ``added`` holds rows appended to a base table; ``markers`` are small
+    one-line files written beside the tables.
     """
+    if added and base is None:
+        raise ValueError("appended rows need the base snapshot they are appended to")
     target = target.rstrip("/")
     if path_exists(spark, target):
         raise FileExistsError(f"snapshot {target} exists already")
@@ -106,15 +114,17 @@ def publish(
     staging = f"{parent}/.{leaf}.staging-{uuid.uuid4().hex}"
 
     def write(name: str, df: DataFrame) -> None:
-        order = WRITE_ORDER.get(name)
+        order = WRITE_ORDER.get(name.removesuffix(ADDED))
         if order:
             df = df.sortWithinPartitions(*order)
         df.write.mode("errorifexists").parquet(table_path(staging, name))
 
     # Each table is an independent Spark job; submitting them together lets
     # small tables share the cluster instead of waiting for one another.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
-        for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+    outputs = dict(tables)
+    outputs.update({f"{name}{ADDED}": df for name, df in (added or {}).items()})
+    with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 8))) as pool:
+        for done in [pool.submit(write, name, df) for name, df in outputs.items()]:
             done.result()
     if base is not None:
         _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
@@ -134,20 +144,39 @@ def write_league(db: League, target: str, names: list[str] | None = None, base:
 
 
 def read_snapshot(spark: SparkSession, snapshot: str) -> League:
-    """Open a published snapshot, following ``_base`` for tables it does not hold."""
+    """Open a published snapshot, following ``_base`` for tables it does not hold whole.
+
+    Appended rows found on the way are added to the table the chain ends in.
+    """
     snapshot = snapshot.rstrip("/")
     tables = {}
     chain = [snapshot]
     while path_exists(spark, f"{chain[-1]}/{BASE_FILE}"):
         chain.append(_read_line(spark, f"{chain[-1]}/{BASE_FILE}"))
     for name in TABLES:
+        parts = []
         for folder in chain:
             if path_exists(spark, table_path(folder, name)):
-                tables[name] = read_table(spark, folder, name)
+                parts.append(read_table(spark, folder, name))
                 break
+            appended = table_path(folder, f"{name}{ADDED}")
+            if path_exists(spark, appended):
+                parts.append(spark.read.schema(TABLES[name]).parquet(appended))
+        if parts:
+            whole = parts[-1]
+            for part in reversed(parts[:-1]):
+                whole = whole.unionByName(part)
+            tables[name] = whole
     return League(spark, None, tables)
 
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines, writing null fields as ``null`` instead of leaving them out."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def open_league(spark: SparkSession, source: str) -> League:
+    """Open a league folder, or a published snapshot that builds on another one."""
+    if path_exists(spark, f"{source.rstrip('/')}/{BASE_FILE}"):
+        return read_snapshot(spark, source)
+    return League(spark, source)

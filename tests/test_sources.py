@@ -116,3 +116,17 @@ def test_backfill_outbox_is_written_per_play_date(spark, small):
     written = jobs.reminder_outbox_all_days(spark, small, target)
     assert Counter(spark_rows(written)) == Counter(spark_rows(jobs.reminder_outbox_all_days(spark, small)))
     assert any(name.startswith("play_date=") for name in os.listdir(target))
+
+
+def test_snapshots_chain_added_rows_onto_their_base(spark, small):
+    first = scratch() + "/results"
+    jobs.record_match_results(spark, small, first)
+    assert not os.path.exists(f"{first}/match_played.parquet")
+    assert os.path.exists(f"{first}/match_played.added.parquet")
+    second = scratch() + "/teams"
+    jobs.register_teams(spark, first, target=second)
+    snap = read_snapshot(spark, second)
+    recorded = jobs.recorded_matches(spark, small).count()
+    assert snap.match_played.count() == read_table(spark, small, "match_played").count() + recorded
+    registered_teams = spark.read.parquet(f"{second}/registered_people.parquet").select("team_id").distinct().count()
+    assert snap.team.count() == read_table(spark, small, "team").count() + registered_teams
