@@ -130,3 +130,16 @@ def test_snapshots_chain_added_rows_onto_their_base(spark, small):
     assert snap.match_played.count() == read_table(spark, small, "match_played").count() + recorded
     registered_teams = spark.read.parquet(f"{second}/registered_people.parquet").select("team_id").distinct().count()
     assert snap.team.count() == read_table(spark, small, "team").count() + registered_teams
+
+
+def test_a_chain_compacts_into_one_snapshot(spark, small):
+    from matchday.sources.snapshot import open_league, write_league
+
+    first = scratch() + "/added"
+    jobs.add_tournaments(spark, small, first)
+    compact = scratch() + "/compact"
+    write_league(open_league(spark, first), compact)
+    assert not os.path.exists(f"{compact}/_base")
+    assert Counter(spark_rows(read_table(spark, compact, "tournament"))) == Counter(
+        spark_rows(open_league(spark, first).tournament)
+    )
