@@ -227,9 +227,10 @@ def first_tournament(db: League, matches: DataFrame) -> DataFrame:
 
 
 def _red_cards_once_lines(db: League) -> DataFrame:
-    cards = _cards_in_matches(db)
-    firsts = first_tournament(db, cards.select("match_no", "team_id1", "team_id2").distinct())
-    entries = cards.join(firsts.select("match_no", "tr_name"), "match_no")
+    # Each match's first tournament comes from the match table, so the large
+    # event table is read once.
+    firsts = first_tournament(db, db.match_played)
+    entries = _cards_in_matches(db).join(firsts.select("match_no", "tr_name"), "match_no")
     return _card_lines(db, entries)
 
 
@@ -240,27 +241,33 @@ def red_cards_once(db: League) -> DataFrame:
     )
 
 
-def player_stat_lines(db: League) -> DataFrame:
-    """Goals, assists, yellow and red cards (once per booking) per team and player.
-
-    Goals, assists and yellow cards come from one pass over the events with
-    conditional counts; red cards need the match and tournament joins of
-    :func:`red_cards_once`. Players are attached once, at the end.
-    """
-    event = db.match_event
+def _event_counts_by_player(db: League, with_player: bool = True) -> DataFrame:
+    """Goals, assists and yellow cards per (team, player) from one pass over the events."""
     counted = {
         "goals": (F.col("kind") == "goal") & F.col("event_id").isNotNull(),
         "assists": (F.col("kind") == "assist") & F.col("event_id").isNotNull(),
         "yellow": (F.col("kind") == "booking") & (F.col("sent_off") == "N"),
     }
     any_kind = counted["goals"] | counted["assists"] | counted["yellow"]
-    zero = F.lit(0).cast("bigint")
-    others = (
-        event.filter(any_kind)
+    counts = (
+        db.match_event.filter(any_kind)
         .groupBy("team_id", "player_id")
         .agg(*[F.count_if(cond).cast("bigint").alias(name) for name, cond in counted.items()])
-        .withColumn("red", zero)
     )
+    if not with_player:
+        return counts
+    return _with_player(counts, db).select(*STAT_COLUMNS, *counted)
+
+
+def player_stat_lines(db: League) -> DataFrame:
+    """Goals, assists, yellow and red cards (once per booking) per team and player.
+
+    Goals, assists and yellow cards come from one pass over the events with
+    conditional counts; red cards need the match and tournament joins of
+    :func:`red_cards_once`. Players are attached once, at the end.
+    """
+    zero = F.lit(0).cast("bigint")
+    others = _event_counts_by_player(db, with_player=False).withColumn("red", zero)
     red = _red_cards_once_lines(db).select(
         "team_id", "player_id", zero.alias("goals"), zero.alias("assists"), zero.alias("yellow"),
         F.col("total_red_cards").alias("red"),
@@ -348,15 +355,18 @@ def team_reports(db: League) -> DataFrame:
     )
 
     def stat(df: DataFrame, value: str, name: str, extra: list[str] | None = None) -> DataFrame:
-        rows = df.select("team_id", "player_id", F.col("player").alias("name"), "position",
-                         "jersey_no", F.col(value).alias("value"), *(extra or []))
+        rows = df.filter(F.col(value) > 0).select(
+            "team_id", "player_id", F.col("player").alias("name"), "position", "jersey_no",
+            F.col(value).alias("value"), *(extra or []),
+        )
         return _per_team(rows, [-F.col("value"), F.col("name").isNull(), F.col("name"), F.col("player_id")],
                          ["player_id", "name", "position", "jersey_no", "value", *(extra or [])], name)
 
+    counts = _event_counts_by_player(db)
     stats = [
-        stat(_event_stat(db, goal_rows(db), "goals"), "goals", "goals"),
-        stat(_event_stat(db, assist_rows(db), "assists"), "assists", "assists"),
-        stat(_event_stat(db, yellow_rows(db), "yellow"), "yellow", "yellow"),
+        stat(counts, "goals", "goals"),
+        stat(counts, "assists", "assists"),
+        stat(counts, "yellow", "yellow"),
         stat(red_cards(db), "total_red_cards", "red", ["details"]),
     ]
     out = team_staff(db).join(current_captain(db), "team_id", "left")
