@@ -316,16 +316,22 @@ def team_matches(
     return out.orderBy("team_id", date, "match_no", "tr_id")
 
 
-def _per_team(df: DataFrame, sort: list[Column], fields: list[str], name: str) -> DataFrame:
-    """One row per team: ``name`` holds the rows' ``fields`` in ``sort`` order.
+def _per_team(df: DataFrame, sort: list[Column], fields: list[str], lists: dict[str, Column]) -> DataFrame:
+    """One row per team with one sorted list per entry of ``lists``.
 
-    ``sort`` holds plain values compared ascending (nulls first), so a
-    descending key is given negated and a nulls-last key is preceded by its
-    ``isNull()``.
+    ``lists`` maps a list name to the condition its rows meet, so several
+    lists come from one aggregation. ``sort`` holds plain values compared
+    ascending (nulls first): a descending key is given negated and a
+    nulls-last key is preceded by its ``isNull()``.
     """
     packed = F.struct(*sort, F.struct(*fields).alias("_row"))
     return df.groupBy("team_id").agg(
-        F.transform(F.array_sort(F.collect_list(packed)), lambda e: e["_row"]).alias(name)
+        *[
+            F.transform(
+                F.array_sort(F.collect_list(F.when(cond, packed))), lambda e: e["_row"]
+            ).alias(name)
+            for name, cond in lists.items()
+        ]
     )
 
 
@@ -333,44 +339,49 @@ def team_reports(db: League) -> DataFrame:
     """One nested team page per team row: staff, captain, squad, tournaments and statistics.
 
     Each part is reduced to one row per team before the parts are joined, so
-    they cannot multiply one another; empty parts are ``[]``. The match list
-    is left to :func:`team_matches`, whose one row per match and tournament
-    grows with every season a club plays and does not belong in one row.
+    they cannot multiply one another; empty parts are ``[]``. The four
+    position lists come from one aggregation of the squad, and the goal,
+    assist and yellow-card lists from one pass over the events. The match
+    list is left to :func:`team_matches`, whose one row per match and
+    tournament grows with every season a club plays and does not belong in
+    one row.
     """
-    squad_rows = squad(db)
-    positions = {"GK": "goalkeepers", "DF": "defenders", "MF": "midfielders", "FD": "forwards"}
-    player_fields = ["player_id", F.col("player").alias("name"), F.col("jersey_no").alias("jersey"), "role"]
-    squads = [
-        _per_team(squad_rows.filter(F.col("position") == code).select("team_id", *player_fields),
-                  [F.col("player_id")], ["player_id", "name", "jersey", "role"], list_name)
-        for code, list_name in positions.items()
-    ]
+    positions = {"goalkeepers": "GK", "defenders": "DF", "midfielders": "MF", "forwards": "FD"}
+    squads = _per_team(
+        squad(db).select("team_id", "position", "player_id", F.col("player").alias("name"),
+                         F.col("jersey_no").alias("jersey"), "role"),
+        [F.col("player_id")],
+        ["player_id", "name", "jersey", "role"],
+        {name: F.col("position") == code for name, code in positions.items()},
+    )
     tours = _per_team(
         db.tournament_team.select("team_id", "tr_id").join(
             db.tournament.select("tr_id", "tr_name", "start_date"), "tr_id"
         ),
         [F.col("start_date").isNotNull(), -F.unix_date(F.col("start_date")), F.col("tr_id")],
         ["tr_id", "tr_name"],
-        "tournaments",
+        {"tournaments": F.lit(True)},
+    )
+    stat_sort = [-F.col("value"), F.col("name").isNull(), F.col("name"), F.col("player_id")]
+    stat_fields = ["player_id", "name", "position", "jersey_no", "value"]
+    counts = _event_counts_by_player(db).select(
+        "team_id", "player_id", F.col("player").alias("name"), "position", "jersey_no",
+        F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value"))
+            for kind in ("goals", "assists", "yellow")
+        ])).alias("_stat"),
+    ).select("*", "_stat.kind", "_stat.value").drop("_stat")
+    counted = _per_team(
+        counts.filter(F.col("value") > 0), stat_sort, stat_fields,
+        {kind: F.col("kind") == kind for kind in ("goals", "assists", "yellow")},
+    )
+    reds = _per_team(
+        red_cards(db).select("team_id", "player_id", F.col("player").alias("name"), "position",
+                             "jersey_no", F.col("total_red_cards").alias("value"), "details"),
+        stat_sort, [*stat_fields, "details"], {"red": F.lit(True)},
     )
-
-    def stat(df: DataFrame, value: str, name: str, extra: list[str] | None = None) -> DataFrame:
-        rows = df.filter(F.col(value) > 0).select(
-            "team_id", "player_id", F.col("player").alias("name"), "position", "jersey_no",
-            F.col(value).alias("value"), *(extra or []),
-        )
-        return _per_team(rows, [-F.col("value"), F.col("name").isNull(), F.col("name"), F.col("player_id")],
-                         ["player_id", "name", "position", "jersey_no", "value", *(extra or [])], name)
-
-    counts = _event_counts_by_player(db)
-    stats = [
-        stat(counts, "goals", "goals"),
-        stat(counts, "assists", "assists"),
-        stat(counts, "yellow", "yellow"),
-        stat(red_cards(db), "total_red_cards", "red", ["details"]),
-    ]
     out = team_staff(db).join(current_captain(db), "team_id", "left")
-    for part in [*squads, tours, *stats]:
+    for part in [squads, tours, counted, reds]:
         out = out.join(part, "team_id", "left")
     types = {f.name: f.dataType for f in out.schema.fields}
 
@@ -383,7 +394,7 @@ def team_reports(db: League) -> DataFrame:
         "manager",
         "coach",
         "captain",
-        F.struct(*[listed(n).alias(n) for n in positions.values()]).alias("players"),
+        F.struct(*[listed(n).alias(n) for n in positions]).alias("players"),
         listed("tournaments").alias("tournaments"),
         F.struct(*[listed(n).alias(n) for n in ["goals", "assists", "yellow", "red"]]).alias("stats"),
     )
