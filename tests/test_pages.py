@@ -166,3 +166,17 @@ def test_leaderboards_merge_same_named_team_mates(spark):
     )
     got = rows(tournaments.top_scorers(db, 3), "rank", "player", "team_id", "goals")
     assert got == [(1, "Lee", 2, 2), (2, "Sam", 1, 2), (3, None, 2, 1)]
+
+
+def test_all_days_outbox_filtered_to_a_day_is_that_days_outbox(spark, medium):
+    from pyspark.sql import functions as F
+
+    from matchday.sources.league import read_league
+
+    db = read_league(spark, medium)
+    day = D(2026, 9, 30)
+    daily = schedule.daily_reminder_outbox(db, day).drop("body")
+    every = schedule.reminder_outbox_all_days(db).filter(F.col("play_date") == day)
+    cols = ["match_no", "recipients", "subject", "n_recipients"]
+    assert rows(daily, *cols) == rows(every, *cols)
+    assert len(rows(daily, "match_no")) > 0

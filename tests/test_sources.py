@@ -143,3 +143,12 @@ def test_a_chain_compacts_into_one_snapshot(spark, small):
     assert Counter(spark_rows(read_table(spark, compact, "tournament"))) == Counter(
         spark_rows(open_league(spark, first).tournament)
     )
+
+
+def test_load_account_store_reads_back_the_posted_store(spark, small):
+    from matchday.sources.league import read_league
+
+    loaded = jobs.load_account_store(spark, small, scratch() + "/store")
+    expected = accounts.AccountStore(read_league(spark, small)).accounts
+    assert Counter(spark_rows(loaded)) == Counter(spark_rows(expected))
+    assert loaded.columns == ["username", "fullname", "email", "role"]
