@@ -32,43 +32,70 @@ def result_posts(db: League) -> DataFrame:
     return posts(db.form_post, "result", "result")
 
 
-def team_facts(db: League) -> DataFrame:
-    """One row per team: the set of its roster players (any tournament) and of its tournaments.
-
-    Both sets are aggregated per team before any post meets them, so a
-    validation needs one lookup per side instead of one join per rule.
-    """
-    roster = (
+def roster_pairs(db: League) -> DataFrame:
+    """Distinct ``team_id, player_id`` of rostered players (any tournament)."""
+    return (
         db.team_player.select("team_id", "player_id")
         .join(players(db.person).select(F.col("person_id").alias("player_id")), "player_id")
-        .groupBy("team_id")
-        .agg(F.collect_set("player_id").alias("roster"))
+        .distinct()
     )
-    entries = db.tournament_team.groupBy("team_id").agg(F.collect_set("tr_id").alias("entered"))
-    return roster.join(entries, "team_id", "full")
 
 
-def validate_results(db: League, results: DataFrame) -> DataFrame:
+def entry_pairs(db: League) -> DataFrame:
+    """Distinct ``team_id, tr_id`` of tournament entrants."""
+    return db.tournament_team.select("team_id", "tr_id").distinct()
+
+
+def referenced_pairs(results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The roster and entrant pairs a batch of result posts asks about."""
+    roster = results.select(F.inline(F.array(*[
+        F.struct(F.col(team).alias("team_id"), F.col(person).alias("player_id"))
+        for team, person in [("team1_id", "captain1_id"), ("team2_id", "captain2_id"),
+                             ("team1_id", "player_of_match"), ("team2_id", "player_of_match")]
+    ]))).distinct()
+    entries = results.select(F.inline(F.array(*[
+        F.struct(F.col(team).alias("team_id"), F.col("tr_id").alias("tr_id"))
+        for team in ["team1_id", "team2_id"]
+    ]))).distinct()
+    return roster, entries
+
+
+def validate_results(
+    db: League,
+    results: DataFrame,
+    roster: DataFrame | None = None,
+    entries: DataFrame | None = None,
+) -> DataFrame:
     """Add ``error``: the first rule a result post breaks, or null.
 
     Rules, in order: missing_field, bad_audience, bad_code, same_team,
-    not_entrant, bad_venue, bad_captain, bad_best_player, bad_score. The
-    lookups are left joins to per-team facts and to open venues, so this also
-    runs on a stream.
+    not_entrant, bad_venue, bad_captain, bad_best_player, bad_score. Each
+    lookup is a left join to a distinct pair table, never a collected set, so
+    a club with a huge roster is just many rows; this also runs on a stream.
+    ``roster`` and ``entries`` may be given already cut to the pairs the posts
+    ask about (see :func:`referenced_pairs`).
     """
-    facts = team_facts(db)
-    side1 = facts.select(F.col("team_id").alias("team1_id"), F.col("roster").alias("_roster1"),
-                         F.col("entered").alias("_entered1"))
-    side2 = facts.select(F.col("team_id").alias("team2_id"), F.col("roster").alias("_roster2"),
-                         F.col("entered").alias("_entered2"))
-    open_venues = (
-        db.venue.filter(F.col("venue_status") == "Y").select("venue_id").distinct()
-        .withColumn("_venue_ok", F.lit(True))
-    )
+    roster = roster_pairs(db) if roster is None else roster
+    entries = entry_pairs(db) if entries is None else entries
+    open_venues = db.venue.filter(F.col("venue_status") == "Y").select("venue_id").distinct()
+
+    def marked(df: DataFrame, names: dict[str, str], flag: str) -> DataFrame:
+        return df.select(*[F.col(a).alias(b) for a, b in names.items()], F.lit(True).alias(flag))
+
     checked = (
-        results.join(side1, "team1_id", "left")
-        .join(side2, "team2_id", "left")
-        .join(open_venues, "venue_id", "left")
+        results.join(marked(entries, {"team_id": "team1_id", "tr_id": "tr_id"}, "_in1"),
+                     ["team1_id", "tr_id"], "left")
+        .join(marked(entries, {"team_id": "team2_id", "tr_id": "tr_id"}, "_in2"),
+              ["team2_id", "tr_id"], "left")
+        .join(marked(open_venues, {"venue_id": "venue_id"}, "_venue_ok"), "venue_id", "left")
+        .join(marked(roster, {"team_id": "team1_id", "player_id": "captain1_id"}, "_cap1"),
+              ["team1_id", "captain1_id"], "left")
+        .join(marked(roster, {"team_id": "team2_id", "player_id": "captain2_id"}, "_cap2"),
+              ["team2_id", "captain2_id"], "left")
+        .join(marked(roster, {"team_id": "team1_id", "player_id": "player_of_match"}, "_best1"),
+              ["team1_id", "player_of_match"], "left")
+        .join(marked(roster, {"team_id": "team2_id", "player_id": "player_of_match"}, "_best2"),
+              ["team2_id", "player_of_match"], "left")
     )
     goals1, goals2 = score_parts(F.col("goal_score"))
     missing = F.lit(False)
@@ -77,8 +104,8 @@ def validate_results(db: League, results: DataFrame) -> DataFrame:
     for field in ["goal_score", "results", "decided_by"]:
         missing = missing | is_blank(field)
 
-    def holds(values: str, item: str) -> Column:
-        return F.coalesce(F.array_contains(F.col(values), F.col(item)), F.lit(False))
+    def flag(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(False))
 
     error = first_failure(
         [
@@ -86,16 +113,15 @@ def validate_results(db: League, results: DataFrame) -> DataFrame:
             ("bad_audience", F.col("audience") < 0),
             ("bad_code", ~F.col("results").isin(RESULT_CODES) | ~F.col("decided_by").isin(METHOD_CODES)),
             ("same_team", F.col("team1_id") == F.col("team2_id")),
-            ("not_entrant", ~holds("_entered1", "tr_id") | ~holds("_entered2", "tr_id")),
-            ("bad_venue", ~F.coalesce(F.col("_venue_ok"), F.lit(False))),
-            ("bad_captain", ~holds("_roster1", "captain1_id") | ~holds("_roster2", "captain2_id")),
-            ("bad_best_player",
-             ~holds("_roster1", "player_of_match") & ~holds("_roster2", "player_of_match")),
+            ("not_entrant", ~flag("_in1") | ~flag("_in2")),
+            ("bad_venue", ~flag("_venue_ok")),
+            ("bad_captain", ~flag("_cap1") | ~flag("_cap2")),
+            ("bad_best_player", ~flag("_best1") & ~flag("_best2")),
             ("bad_score", goals1.isNull() | goals2.isNull()),
         ]
     )
     return checked.withColumn("error", error).drop(
-        "_roster1", "_entered1", "_roster2", "_entered2", "_venue_ok"
+        "_in1", "_in2", "_venue_ok", "_cap1", "_cap2", "_best1", "_best2"
     )
 
 
@@ -205,8 +231,13 @@ class RecordedResults:
     """
 
     def __init__(self, db: League, results: DataFrame | None = None):
-        results = result_posts(db) if results is None else results
-        checked = materialize(validate_results(db, results))
+        results = materialize(result_posts(db) if results is None else results)
+        # One pass over the rosters and entrants keeps only the pairs these
+        # posts ask about; the rule joins then meet small stored tables.
+        asked_roster, asked_entries = referenced_pairs(results)
+        roster = materialize(roster_pairs(db).join(asked_roster, ["team_id", "player_id"], "left_semi"))
+        entries = materialize(entry_pairs(db).join(asked_entries, ["team_id", "tr_id"], "left_semi"))
+        checked = materialize(validate_results(db, results, roster, entries))
         accepted = materialize(
             next_ids(checked.filter(F.col("error").isNull()), "seq", db.match_played, "match_no")
         )
