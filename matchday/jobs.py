@@ -47,26 +47,32 @@ def _publish_one(spark: SparkSession, job: str, name: str, df: DataFrame, target
 
 
 def list_tournaments(spark: SparkSession, source: str, order_by: str | None = None) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.list_tournaments` on the league at ``source``."""
     return catalog.list_tournaments(open_league(spark, source), order_by)
 
 
 def tournament_info(spark: SparkSession, source: str, ids=None) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.tournament_info` on the league at ``source``."""
     return catalog.tournament_info(open_league(spark, source), ids)
 
 
 def tournament_teams(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.tournament_teams` on the league at ``source``."""
     return catalog.tournament_teams(open_league(spark, source))
 
 
 def available_venues(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.available_venues` on the league at ``source``."""
     return catalog.available_venues(open_league(spark, source))
 
 
 def team_players(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.team_players` on the league at ``source``."""
     return catalog.team_players(open_league(spark, source))
 
 
 def team_tournaments(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.catalog.team_tournaments` on the league at ``source``."""
     return catalog.team_tournaments(open_league(spark, source))
 
 
@@ -74,18 +80,22 @@ def team_tournaments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def standings(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.tournaments.standings` on the league at ``source``."""
     return tournaments.standings(open_league(spark, source))
 
 
 def fixtures(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run :func:`matchday.plans.tournaments.fixtures` on the league at ``source``."""
     return tournaments.fixtures(open_league(spark, source), as_of)
 
 
 def top_scorers(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """Run :func:`matchday.plans.tournaments.top_scorers` on the league at ``source``."""
     return tournaments.top_scorers(open_league(spark, source), k)
 
 
 def top_assists(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+    """Run :func:`matchday.plans.tournaments.top_assists` on the league at ``source``."""
     return tournaments.top_assists(open_league(spark, source), k)
 
 
@@ -93,26 +103,31 @@ def top_assists(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
 
 
 def match_schedule(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
+    """Run :func:`matchday.plans.schedule.match_schedule` on the league at ``source``."""
     return schedule.match_schedule(open_league(spark, source), on)
 
 
 def match_cards(spark: SparkSession, source: str, on: dt.date | None = None) -> DataFrame:
+    """Run :func:`matchday.plans.schedule.match_cards` on the league at ``source``."""
     return schedule.match_cards(open_league(spark, source), on)
 
 
 def match_calendar(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 20
 ) -> DataFrame:
+    """Run :func:`matchday.plans.schedule.match_calendar` on the league at ``source``."""
     return schedule.match_calendar(open_league(spark, source), as_of, days)
 
 
 def matches_due(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run :func:`matchday.plans.schedule.matches_due` on the league at ``source``."""
     return schedule.matches_due(open_league(spark, source), as_of)
 
 
 def reminder_recipients(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Run :func:`matchday.plans.schedule.reminder_recipients` on the league at ``source``."""
     return schedule.reminder_recipients(open_league(spark, source), as_of)
 
 
@@ -143,46 +158,57 @@ def reminder_outbox_all_days(
 
 
 def team_staff(spark: SparkSession, source: str, ids=None) -> DataFrame:
+    """Run :func:`matchday.plans.teams.team_staff` on the league at ``source``."""
     return teams.team_staff(open_league(spark, source), ids)
 
 
 def current_captain(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.current_captain` on the league at ``source``."""
     return teams.current_captain(open_league(spark, source))
 
 
 def squad(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.squad` on the league at ``source``."""
     return teams.squad(open_league(spark, source))
 
 
 def player_goals(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.player_goals` on the league at ``source``."""
     return teams.player_goals(open_league(spark, source))
 
 
 def player_assists(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.player_assists` on the league at ``source``."""
     return teams.player_assists(open_league(spark, source))
 
 
 def yellow_cards(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.yellow_cards` on the league at ``source``."""
     return teams.yellow_cards(open_league(spark, source))
 
 
 def red_cards(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.red_cards` on the league at ``source``."""
     return teams.red_cards(open_league(spark, source))
 
 
 def red_cards_once(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.red_cards_once` on the league at ``source``."""
     return teams.red_cards_once(open_league(spark, source))
 
 
 def player_stat_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.player_stat_lines` on the league at ``source``."""
     return teams.player_stat_lines(open_league(spark, source))
 
 
 def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run :func:`matchday.plans.teams.team_matches` on the league at ``source``."""
     return teams.team_matches(open_league(spark, source), as_of)
 
 
 def team_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.teams.team_reports` on the league at ``source``."""
     return teams.team_reports(open_league(spark, source))
 
 
@@ -190,30 +216,37 @@ def team_reports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run :func:`matchday.plans.matches.match_summary` on the league at ``source``."""
     return matches.match_summary(open_league(spark, source), as_of)
 
 
 def match_captains(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.matches.match_captains` on the league at ``source``."""
     return matches.match_captains(open_league(spark, source))
 
 
 def match_goalkeepers(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.matches.match_goalkeepers` on the league at ``source``."""
     return matches.match_goalkeepers(open_league(spark, source))
 
 
 def goal_timeline(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.matches.goal_timeline` on the league at ``source``."""
     return matches.goal_timeline(open_league(spark, source))
 
 
 def booking_timeline(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.matches.booking_timeline` on the league at ``source``."""
     return matches.booking_timeline(open_league(spark, source))
 
 
 def substitutions(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.matches.substitutions` on the league at ``source``."""
     return matches.substitutions(open_league(spark, source))
 
 
 def match_reports(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run :func:`matchday.plans.matches.match_reports` on the league at ``source``."""
     return matches.match_reports(open_league(spark, source), as_of)
 
 
@@ -221,6 +254,7 @@ def match_reports(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_
 
 
 def result_deltas(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.results.result_deltas` on the league at ``source``."""
     return results.result_deltas(open_league(spark, source))
 
 
@@ -246,14 +280,17 @@ def record_match_results(spark: SparkSession, source: str, target: str | None =
 
 
 def recorded_matches(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.results.recorded_matches` on the league at ``source``."""
     return results.recorded_matches(open_league(spark, source))
 
 
 def apply_results(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.results.apply_results` on the league at ``source``."""
     return results.apply_results(open_league(spark, source))
 
 
 def standings_after_results(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.results.standings_after_results` on the league at ``source``."""
     return results.standings_after_results(open_league(spark, source))
 
 
@@ -295,10 +332,12 @@ def decide_join_requests(spark: SparkSession, source: str, target: str | None =
 
 
 def player_request_history(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.requests.player_request_history` on the league at ``source``."""
     return requests.player_request_history(open_league(spark, source))
 
 
 def pending_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.requests.pending_requests` on the league at ``source``."""
     return requests.pending_requests(open_league(spark, source))
 
 
@@ -376,6 +415,7 @@ def promote_accounts(spark: SparkSession, source: str, target: str | None = None
 
 
 def account_directory(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.accounts.account_directory` on the league at ``source``."""
     return accounts.account_directory(open_league(spark, source))
 
 
