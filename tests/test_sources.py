@@ -152,3 +152,12 @@ def test_load_account_store_reads_back_the_posted_store(spark, small):
     expected = accounts.AccountStore(read_league(spark, small)).accounts
     assert Counter(spark_rows(loaded)) == Counter(spark_rows(expected))
     assert loaded.columns == ["username", "fullname", "email", "role"]
+
+
+def test_command_line_writes_a_job_result(spark, small):
+    from matchday.__main__ import job_names, main
+
+    assert "standings" in job_names() and "record_match_results" in job_names()
+    out = scratch() + "/cli"
+    main(["standings", small, "--out", out])
+    assert Counter(spark_rows(spark.read.parquet(out))) == Counter(spark_rows(jobs.standings(spark, small)))
