@@ -21,13 +21,15 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str, strict: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``strict`` the file's own schema is compared first, so a renamed
-    column or a changed type fails the read instead of turning into nulls.
+    With ``strict`` the stored schema is compared first, so a renamed column
+    or a changed type fails the read instead of turning into nulls. The
+    footers of all files of the table are merged for that check, not just
+    one file's.
     """
     path = table_path(source, name)
     declared = TABLES[name]
     if strict:
-        found = spark.read.parquet(path).schema
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
         if not same_shape(found, declared):
             raise SchemaMismatch(
                 f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"

@@ -161,3 +161,14 @@ def test_command_line_writes_a_job_result(spark, small):
     out = scratch() + "/cli"
     main(["standings", small, "--out", out])
     assert Counter(spark_rows(spark.read.parquet(out))) == Counter(spark_rows(jobs.standings(spark, small)))
+
+
+def test_strict_read_checks_every_file_of_a_table(spark):
+    folder = scratch()
+    path = table_path(folder, "team")
+    spark.createDataFrame([(1, "x")], "team_id bigint, team_name string").write.parquet(path)
+    spark.createDataFrame([(2, "y", 3)], "team_id bigint, team_name string, extra int").write.mode(
+        "append"
+    ).parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "team", strict=True)
