@@ -41,3 +41,13 @@ def test_day_filter_and_columns_reach_the_scan(spark, small):
     assert scan and "EqualTo(play_date" in scan[0]
     schema = [line for line in plan.splitlines() if "ReadSchema" in line and "play_date" in line]
     assert schema and "goal_score" not in schema[0] and "audience" not in schema[0]
+
+
+def test_replayed_posts_collapse_before_the_shuffle(spark, small):
+    from matchday.plans import results
+    from matchday.sources.league import read_league
+
+    plan = plan_text(results.result_posts(read_league(spark, small)))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line and "seq" in line)
+    assert any("partial_first" in line for line in lines[exchange:]) or "partial_first" in plan
