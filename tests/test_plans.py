@@ -47,7 +47,10 @@ def test_replayed_posts_collapse_before_the_shuffle(spark, small):
     from matchday.plans import results
     from matchday.sources.league import read_league
 
-    plan = plan_text(results.result_posts(read_league(spark, small)))
-    lines = plan.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line and "seq" in line)
-    assert any("partial_first" in line for line in lines[exchange:]) or "partial_first" in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        results.result_posts(read_league(spark, small)).explain()
+    lines = buf.getvalue().splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(seq" in line)
+    # The plan prints top-down: the partial aggregate below the exchange combines copies first.
+    assert any("partial_first" in line for line in lines[exchange + 1:])
