@@ -123,14 +123,19 @@ def publish(
     # small tables share the cluster instead of waiting for one another.
     outputs = dict(tables)
     outputs.update({f"{name}{ADDED}": df for name, df in (added or {}).items()})
-    with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 8))) as pool:
-        for done in [pool.submit(write, name, df) for name, df in outputs.items()]:
-            done.result()
-    if base is not None:
-        _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
-    for name, text in (markers or {}).items():
-        _write_text(spark, f"{staging}/{name}", text + "\n")
     fs, src = _fs(spark, staging)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(len(outputs), 8))) as pool:
+            for done in [pool.submit(write, name, df) for name, df in outputs.items()]:
+                done.result()
+        if base is not None:
+            _write_text(spark, f"{staging}/{BASE_FILE}", base.rstrip("/") + "\n")
+        for name, text in (markers or {}).items():
+            _write_text(spark, f"{staging}/{name}", text + "\n")
+    except Exception:
+        # The staging folder was made by this call alone; a failed run leaves nothing.
+        fs.delete(src, True)
+        raise
     _, dst = _fs(spark, target)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {target}")

@@ -172,3 +172,11 @@ def test_strict_read_checks_every_file_of_a_table(spark):
     ).parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "team", strict=True)
+
+
+def test_a_failed_publish_leaves_no_folder(spark):
+    parent = scratch()
+    bad = spark.range(3).selectExpr("raise_error('made-up failure for the test') AS x")
+    with pytest.raises(Exception):
+        publish(spark, {"team": spark.range(2), "broken": bad}, f"{parent}/snap")
+    assert os.listdir(parent) == []
