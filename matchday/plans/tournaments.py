@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.dates import DEFAULT_AS_OF, as_date
@@ -19,23 +19,43 @@ STANDINGS_COLUMNS = [
 ]
 
 
-def rank_table(tournament_team: DataFrame, team: DataFrame) -> DataFrame:
+def rank_table(tournament_team: DataFrame, team: DataFrame, split_ties: bool = False) -> DataFrame:
     """Rank stored counters within each tournament: points, then goal difference, then id.
 
-    Teams missing from ``team`` drop out; ``team_group`` is ignored.
+    Teams missing from ``team`` drop out; ``team_group`` is ignored. One
+    window per tournament sorts each table in one task. With ``split_ties``
+    a tournament is cut into its groups of equal points and goal difference:
+    each group is numbered by team id in its own task and offset by the
+    number of teams in better groups (an aggregate per group), so a
+    tournament with a very large field is spread over many tasks.
     """
     table = tournament_team.join(team.select("team_id", "team_name"), "team_id")
-    ranked = rank_within(
-        table,
-        ["tr_id"],
-        [F.col("points").desc(), F.col("goal_diff").desc(), F.col("team_id").asc()],
+    if not split_ties:
+        ranked = rank_within(
+            table,
+            ["tr_id"],
+            [F.col("points").desc(), F.col("goal_diff").desc(), F.col("team_id").asc()],
+        )
+        return ranked.select(*STANDINGS_COLUMNS)
+    tie = ["tr_id", "points", "goal_diff"]
+    groups = table.groupBy(*tie).agg(F.count(F.lit(1)).alias("_size"))
+    better = (
+        Window.partitionBy("tr_id")
+        .orderBy(F.col("points").desc(), F.col("goal_diff").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_size").over(better), F.lit(0)))
+    within = Window.partitionBy(*tie).orderBy("team_id")
+    return (
+        table.join(groups, tie)
+        .withColumn("rank", (F.col("_before") + F.row_number().over(within)).cast("bigint"))
+        .select(*STANDINGS_COLUMNS)
     )
-    return ranked.select(*STANDINGS_COLUMNS)
 
 
-def standings(db: League) -> DataFrame:
+def standings(db: League, split_ties: bool = False) -> DataFrame:
     """League table of every tournament from the stored counters, as they are."""
-    return rank_table(db.tournament_team, db.team)
+    return rank_table(db.tournament_team, db.team, split_ties)
 
 
 def fixtures(

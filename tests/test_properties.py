@@ -42,3 +42,11 @@ def test_same_rows_for_any_partitioning(leagues, name):
     plain, scattered = leagues
     plan = PLANS[name]
     assert Counter(spark_rows(plan(plain))) == Counter(spark_rows(plan(scattered)))
+
+
+def test_split_tie_ranking_equals_one_window(leagues):
+    plain, scattered = leagues
+    for db in (plain, scattered):
+        assert Counter(spark_rows(tournaments.standings(db, split_ties=True))) == Counter(
+            spark_rows(tournaments.standings(db))
+        )
