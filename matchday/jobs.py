@@ -79,9 +79,9 @@ def team_tournaments(spark: SparkSession, source: str) -> DataFrame:
 # Tournament pages
 
 
-def standings(spark: SparkSession, source: str) -> DataFrame:
+def standings(spark: SparkSession, source: str, split_ties: bool = False) -> DataFrame:
     """Run :func:`matchday.plans.tournaments.standings` on the league at ``source``."""
-    return tournaments.standings(open_league(spark, source))
+    return tournaments.standings(open_league(spark, source), split_ties)
 
 
 def fixtures(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
