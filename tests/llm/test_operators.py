@@ -326,7 +326,7 @@ def test_quality_counts_match_a_plain_version(spark, documents, none):
 
 def test_quality_follows_the_trusted_documents(spark):
     random_ = random.Random(6)
-    good, bad = ([f"{kind}{k}" for k in range(300)] for kind in ("word", "spam"))
+    good, bad = ([f"{kind}{k}" for k in range(20)] for kind in ("word", "spam"))
     rows = [(k, " ".join(random_.choices(bad if k % 5 == 0 else good, k=120))) for k in range(400)]
     trusted = spark.createDataFrame([(k,) for k in range(0, 200) if k % 5], "doc_id long")
     table = spark.createDataFrame(rows, "doc_id long, text string")
