@@ -21,8 +21,8 @@ from matchday.llm.tables import read
 # the next: spaces with the word after them, or spaces at the end.
 PRE_TOKEN = re.compile(r" *[^ ]+| +")
 SPACE = "▁"
-# Words looked up without a shuffle: the most frequent of a sample. Both
-# numbers bound the memory used and have no influence on the counts.
+# Words looked up without a shuffle: the most frequent of a sample of about so
+# many documents. Both numbers bound memory and have no influence on the counts.
 COMMON_WORDS, SAMPLED_DOCUMENTS = 200_000, 20_000
 DOCUMENTS_AT_ONCE = 512
 
@@ -91,7 +91,8 @@ def _common_words(documents: DataFrame, model: str) -> DataFrame:
                     [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["part", "n"]
                 )
 
-    sample = documents.select("text").limit(SAMPLED_DOCUMENTS)
+    # A share of each file, since a limit would first bring all texts into one task.
+    sample = documents.select("text").sample(min(1.0, SAMPLED_DOCUMENTS / max(1, documents.count())), seed=1)
     counted = sample.mapInArrow(words, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
     top = counted.where("n > 1").orderBy(F.desc("n"), "part").limit(COMMON_WORDS).select("part")
     return top.mapInArrow(lambda batches: _counted(batches, model), "part string, pieces long")
