@@ -34,7 +34,7 @@ def position_label_or_code(code: Column) -> Column:
 
 def digits_value(text: Column) -> Column:
     """BIGINT of a string made only of ASCII digits, else null (also when too large)."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def score_parts(score: Column) -> tuple[Column, Column]:

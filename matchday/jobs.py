@@ -84,9 +84,11 @@ def standings(spark: SparkSession, source: str, split_ties: bool = False) -> Dat
     return tournaments.standings(open_league(spark, source), split_ties)
 
 
-def fixtures(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def fixtures(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, descending: bool = False
+) -> DataFrame:
     """Run :func:`matchday.plans.tournaments.fixtures` on the league at ``source``."""
-    return tournaments.fixtures(open_league(spark, source), as_of)
+    return tournaments.fixtures(open_league(spark, source), as_of, descending=descending)
 
 
 def top_scorers(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
@@ -202,9 +204,14 @@ def player_stat_lines(spark: SparkSession, source: str) -> DataFrame:
     return teams.player_stat_lines(open_league(spark, source))
 
 
-def team_matches(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Run :func:`matchday.plans.teams.team_matches` on the league at ``source``."""
-    return teams.team_matches(open_league(spark, source), as_of)
+def team_matches(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, descending: bool = False
+) -> DataFrame:
+    """Run :func:`matchday.plans.teams.team_matches` on the league at ``source``.
+
+    Rows come in no set order unless ``descending`` asks for the newest first.
+    """
+    return teams.team_matches(open_league(spark, source), as_of, ordered=descending, descending=descending)
 
 
 def team_reports(spark: SparkSession, source: str) -> DataFrame:

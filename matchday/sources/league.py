@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +22,20 @@ def table_path(source: str, name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str, strict: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    With ``strict`` the stored schema is compared first, so a renamed column
-    or a changed type fails the read instead of turning into nulls. The
-    footers of all files of the table are merged for that check, not just
-    one file's.
+    With ``strict`` the schema of every file of the table is compared first,
+    so a column that is missing, renamed or of another type in one of them
+    fails the read instead of turning into nulls.
     """
     path = table_path(source, name)
     declared = TABLES[name]
     if strict:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-        if not same_shape(found, declared):
-            raise SchemaMismatch(
-                f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
-            )
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+        with ThreadPoolExecutor(16) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                if not same_shape(found, declared):
+                    raise SchemaMismatch(
+                        f"{file}: expected {declared.simpleString()}, found {found.simpleString()}"
+                    )
     return spark.read.schema(declared).parquet(path)
 
 

@@ -85,12 +85,15 @@ class RequestVersions:
 
 
 def _publish_version(
-    spark: SparkSession, folder: str, kind: str, max_seq: int | None, judged: SubmittedRequests
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    max_seq: int | None,
+    outcomes: DataFrame,
+    accepted: DataFrame,
 ) -> None:
     markers = {KIND_FILE: kind, MAX_SEQ_FILE: "" if max_seq is None else str(max_seq)}
-    publish(
-        spark, {OUTCOMES: judged.outcomes, ACCEPTED: judged.new_requests}, folder, markers=markers
-    )
+    publish(spark, {OUTCOMES: outcomes, ACCEPTED: accepted}, folder, markers=markers)
 
 
 def start_request_stream(
@@ -118,17 +121,24 @@ def start_request_stream(
         current = [v for v in versions.current() if v < batch_id]
         previous_max = versions.max_seq(current[-1]) if current else None
         in_order = current and (lo is None or previous_max is None or lo > previous_max)
-        if in_order and len(current) <= compact_every:
+        if in_order:
             accepted = versions.read(ACCEPTED, current)
             table = db.player_request.unionByName(accepted)
             judged = SubmittedRequests(db.replace(player_request=table), checked=logged)
             seen = [x for x in (previous_max, hi) if x is not None]
-            _publish_version(spark, folder, "delta", max(seen) if seen else None, judged)
+            top = max(seen) if seen else None
+            if len(current) <= compact_every:
+                _publish_version(spark, folder, "delta", top, judged.outcomes, judged.new_requests)
+                return
+            outcomes = versions.read(OUTCOMES, current).unionByName(judged.outcomes)
+            _publish_version(spark, folder, "full", top, outcomes, accepted.unionByName(judged.new_requests))
             return
-        everything = spark.read.parquet(f"{target}/log/*/{LOG}.parquet")
+        # Named one by one: a run that was killed may have left a half-written log beside them.
+        logs = [f"{target}/log/{number}/{LOG}.parquet" for number in range(batch_id + 1)]
+        everything = spark.read.parquet(*[path for path in logs if path_exists(spark, path)])
         judged = SubmittedRequests(db, checked=everything)
         top = everything.agg(F.max("seq")).first()[0]
-        _publish_version(spark, folder, "full", top, judged)
+        _publish_version(spark, folder, "full", top, judged.outcomes, judged.new_requests)
 
     writer = (
         checked_request_stream(db, stream)

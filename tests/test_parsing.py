@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchday.functions.codes import score_parts
 from matchday.plans.requests import jersey_number
 
-TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 -x.", max_size=12))
+TEXT = st.one_of(st.none(), st.text(alphabet="0123456789 -x.\n", max_size=12))
 
 
 def digits(part: str | None) -> int | None:

@@ -174,6 +174,15 @@ def test_strict_read_checks_every_file_of_a_table(spark):
         read_table(spark, folder, "team", strict=True)
 
 
+def test_strict_read_names_a_file_that_lacks_a_column(spark):
+    folder = scratch()
+    path = table_path(folder, "team")
+    spark.createDataFrame([(1, "x")], "team_id bigint, team_name string").write.parquet(path)
+    spark.createDataFrame([(2,)], "team_id bigint").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="part-.*parquet: expected"):
+        read_table(spark, folder, "team", strict=True)
+
+
 def test_a_failed_publish_leaves_no_folder(spark):
     parent = scratch()
     bad = spark.range(3).selectExpr("raise_error('made-up failure for the test') AS x")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 import tempfile
 
 import pytest
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from conftest import LEAGUE_TABLES
 from matchday import jobs
-from matchday.sources.league import read_table, table_path
+from matchday.sources.league import read_league, read_table, table_path
+from matchday.streaming.requests import RequestVersions, current_outcomes, start_request_stream
+from matchday.streaming.source import post_stream
 
 
 def _same(a, b):
@@ -99,7 +102,23 @@ def test_in_order_batches_publish_deltas_then_a_late_post_restates(spark, medium
     versions = request_stream.RequestVersions(spark, target)
     kinds = [versions.kind(v) for v in versions.ids()]
     assert kinds[0] == "full" and set(kinds[1:]) == {"delta"}
+    # What a driver that was killed while it wrote a log leaves behind.
+    shutil.copytree(f"{target}/log/0", f"{target}/log/.9.staging-killed")
     late.coalesce(1).write.mode("append").parquet(table_path(folder, "form_post"))
     got = request_stream.stream_join_requests(spark, folder, target, max_files_per_trigger=1)
     _same(got, jobs.submit_join_requests(spark, medium))
     assert versions.kind(versions.ids()[-1]) == "full"
+
+
+def test_many_deltas_are_combined_without_changing_outcomes(spark, medium):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    posts = read_table(spark, medium, "form_post")
+    for lo, hi in [(0, 100), (100, 200), (200, 300), (300, 10**9)]:
+        piece = posts.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
+        piece.coalesce(1).write.mode("append").parquet(table_path(folder, "form_post"))
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/requests"
+    stream = post_stream(spark, folder, max_files_per_trigger=1)
+    start_request_stream(read_league(spark, medium), stream, target, available_now=True, compact_every=1).awaitTermination()
+    _same(current_outcomes(spark, target), jobs.submit_join_requests(spark, medium))
+    versions = RequestVersions(spark, target)
+    assert [versions.kind(v) for v in versions.ids()] == ["full", "delta", "full", "delta"]
