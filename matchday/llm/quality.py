@@ -121,10 +121,16 @@ def judge_documents(
 
 
 def good_documents(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are kept, with all their columns as they were."""
+    """The rows of ``documents`` that are kept, with all their columns as they were.
+
+    Spark moves a filter below the columns it reads by writing their expressions
+    out again, here dozens of times. It doesn't move one past a row number, so the
+    filter asks for that as well.
+    """
     others = [name for name in documents.columns if name not in ("doc_id", "text")]
     packed = documents.select("doc_id", "text", *([F.struct(*others).alias("_others")] if others else []))
-    good = judge_documents(packed, trusted).where("kept")
+    numbered = judge_documents(packed, trusted).withColumn("_row", F.monotonically_increasing_id())
+    good = numbered.where("kept and _row >= 0")
     return good.select(*[name if name not in others else F.col("_others")[name].alias(name) for name in documents.columns])
 
 
