@@ -15,6 +15,9 @@ PRIOR = 10.0
 # A document of the corpus scores about 0; this far below, it reads unlike the trusted ones.
 LEAST_SCORE = -0.065
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
+# The trusted model learns from about this many documents at most. Their ids are
+# small enough to send to every executor, so that no text has to move to meet them.
+MOST_TRUSTED = 100_000
 
 
 def words_of(text: Column) -> Column:
@@ -57,15 +60,26 @@ def repeated_words(runs: str) -> Column:
     return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(F.size(F.array_distinct(covered)))
 
 
-def ngram_weights(documents: DataFrame, trusted: DataFrame, prior: float = PRIOR) -> list[float]:
+def trusted_sample(trusted: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
+    """Distinct ids of ``trusted``: all, or about ``most`` of them, chosen by hash if there are more."""
+    ids = stored(trusted.select("doc_id").where("doc_id is not null").distinct(), "trusted-ids")
+    share = min(1.0, most / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def ngram_weights(
+    documents: DataFrame, trusted: DataFrame, prior: float = PRIOR, most_trusted: int = MOST_TRUSTED
+) -> list[float]:
     """For each slot the log-ratio of its probability in trusted and in all documents.
 
-    ``trusted`` has the ``doc_id`` of the trusted documents. Both models count
-    every word and word pair. The trusted one gets ``prior`` more for each slot
+    ``trusted`` has the ``doc_id`` of the trusted documents, of which about
+    ``most_trusted`` are used; the corpus model covers all ``documents``. Both
+    count every word and word pair. The trusted one gets ``prior`` more for each slot
     on average, spread like the corpus, which keeps a small trusted set from
     condemning what it lacks by chance. Without trusted text all weights are 0.
     """
-    marked = documents.select("doc_id", "text").join(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct(), "doc_id", "left")
+    sample = trusted_sample(trusted, most_trusted).withColumn("trusted", F.lit(1))
+    marked = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
     counts = (
         with_hashes(marked)
         .select("trusted", F.explode(F.concat("_singles", "_pairs")).alias("hash"))

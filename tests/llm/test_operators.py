@@ -334,6 +334,16 @@ def test_quality_follows_the_trusted_documents(spark):
     assert all(row.kept == (key % 5 > 0) for key, row in found.items())
 
 
+def test_trusted_documents_are_sampled_only_beyond_the_bound(spark):
+    ids = spark.range(5000).withColumnRenamed("id", "doc_id")
+    repeated = ids.union(ids).union(spark.createDataFrame([(None,)], "doc_id long"))
+    assert quality.trusted_sample(repeated, 5000).count() == 5000
+    some = {row.doc_id for row in quality.trusted_sample(repeated, 1000).collect()}
+    assert 850 < len(some) < 1150
+    assert some == {row.doc_id for row in quality.trusted_sample(ids, 1000).collect()}
+    assert quality.trusted_sample(repeated.where("false")).count() == 0
+
+
 def test_language_model_counts_and_held_out_accuracy(spark, small):
     table = spark.read.parquet(f"{small}/documents.parquet")
     found = by_id(language_model.document_scores(spark, small))
