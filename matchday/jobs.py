@@ -214,9 +214,9 @@ def team_matches(
     return teams.team_matches(open_league(spark, source), as_of, ordered=descending, descending=descending)
 
 
-def team_reports(spark: SparkSession, source: str) -> DataFrame:
+def team_reports(spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run :func:`matchday.plans.teams.team_reports` on the league at ``source``."""
-    return teams.team_reports(open_league(spark, source))
+    return teams.team_reports(open_league(spark, source), as_of)
 
 
 # Match pages

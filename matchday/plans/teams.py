@@ -278,6 +278,24 @@ def player_stat_lines(db: League) -> DataFrame:
     return _with_player(totals, db).select(*STAT_COLUMNS, "goals", "assists", "yellow", "red")
 
 
+def _matches_by_side(db: League, as_of: dt.date) -> DataFrame:
+    """One row per match and side, with the match's labels, score and status on ``as_of``."""
+    played = F.col("play_date") < as_date(as_of)
+    matches = named_matches(db.match_played, db.team)
+    return match_sides(matches, "play_date", "team1", "team2", "play_stage", "goal_score").select(
+        "team_id",
+        "match_no",
+        "play_date",
+        padded_day_label(F.col("play_date")).alias("formatted_date"),
+        long_date(F.col("play_date")).alias("date_readable"),
+        "team1",
+        "team2",
+        "play_stage",
+        F.when(played, F.col("goal_score")).otherwise(F.lit(MIDNIGHT)).alias("score"),
+        F.when(played, F.lit("FT")).otherwise(F.lit("Upcoming")).alias("status"),
+    )
+
+
 def team_matches(
     db: League, as_of: dt.date = DEFAULT_AS_OF, ordered: bool = False, descending: bool = False
 ) -> DataFrame:
@@ -287,28 +305,12 @@ def team_matches(
     with the kick-off time shown as the score. With ``ordered`` a team's rows
     read by date (newest first with ``descending``).
     """
-    matches = named_matches(db.match_played, db.team)
     memberships = db.tournament_team.select("team_id", "tr_id").join(
         db.tournament.select("tr_id", F.col("tr_name").alias("tournament")), "tr_id"
     )
-    played = F.col("play_date") < as_date(as_of)
-    out = (
-        match_sides(matches, "play_date", "team1", "team2", "play_stage", "goal_score")
-        .join(memberships, "team_id")
-        .select(
-            "team_id",
-            "match_no",
-            "tr_id",
-            "play_date",
-            padded_day_label(F.col("play_date")).alias("formatted_date"),
-            long_date(F.col("play_date")).alias("date_readable"),
-            "tournament",
-            "team1",
-            "team2",
-            "play_stage",
-            F.when(played, F.col("goal_score")).otherwise(F.lit(MIDNIGHT)).alias("score"),
-            F.when(played, F.lit("FT")).otherwise(F.lit("Upcoming")).alias("status"),
-        )
+    out = _matches_by_side(db, as_of).join(memberships, "team_id").select(
+        "team_id", "match_no", "tr_id", "play_date", "formatted_date", "date_readable",
+        "tournament", "team1", "team2", "play_stage", "score", "status",
     )
     if not ordered:
         return out
@@ -335,16 +337,15 @@ def _per_team(df: DataFrame, sort: list[Column], fields: list[str], lists: dict[
     )
 
 
-def team_reports(db: League) -> DataFrame:
-    """One nested team page per team row: staff, captain, squad, tournaments and statistics.
+def team_reports(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One nested team page per team row: staff, captain, squad, tournaments, matches and statistics.
 
     Each part is reduced to one row per team before the parts are joined, so
     they cannot multiply one another; empty parts are ``[]``. The four
     position lists come from one aggregation of the squad, and the goal,
-    assist and yellow-card lists from one pass over the events. The match
-    list is left to :func:`team_matches`, whose one row per match and
-    tournament grows with every season a club plays and does not belong in
-    one row.
+    assist and yellow-card lists from one pass over the events. ``matches``
+    holds each match once, by date and as it stands on ``as_of``; with every
+    entry of ``tournaments`` it gives the rows of :func:`team_matches`.
     """
     positions = {"goalkeepers": "GK", "defenders": "DF", "midfielders": "MF", "forwards": "FD"}
     squads = _per_team(
@@ -362,6 +363,12 @@ def team_reports(db: League) -> DataFrame:
         ["tr_id", "tr_name"],
         {"tournaments": F.lit(True)},
     )
+    match_fields = [
+        "match_no", "play_date", "formatted_date", "date_readable", "team1", "team2", "play_stage", "score", "status",
+    ]
+    played = _per_team(
+        _matches_by_side(db, as_of), [F.col("play_date"), F.col("match_no")], match_fields, {"matches": F.lit(True)}
+    )
     stat_sort = [-F.col("value"), F.col("name").isNull(), F.col("name"), F.col("player_id")]
     stat_fields = ["player_id", "name", "position", "jersey_no", "value"]
     counts = _event_counts_by_player(db).select(
@@ -381,7 +388,7 @@ def team_reports(db: League) -> DataFrame:
         stat_sort, [*stat_fields, "details"], {"red": F.lit(True)},
     )
     out = team_staff(db).join(current_captain(db), "team_id", "left")
-    for part in [squads, tours, counted, reds]:
+    for part in [squads, tours, played, counted, reds]:
         out = out.join(part, "team_id", "left")
     types = {f.name: f.dataType for f in out.schema.fields}
 
@@ -396,5 +403,6 @@ def team_reports(db: League) -> DataFrame:
         "captain",
         F.struct(*[listed(n).alias(n) for n in positions]).alias("players"),
         listed("tournaments").alias("tournaments"),
+        listed("matches").alias("matches"),
         F.struct(*[listed(n).alias(n) for n in ["goals", "assists", "yellow", "red"]]).alias("stats"),
     )

@@ -45,6 +45,13 @@ def test_team_reports_equal_flat_parts(db):
     assert red == flat_red.select(F.sum("total_red_cards")).first()[0]
 
 
+def test_team_reports_hold_every_match(db):
+    pages = teams.team_reports(db).select("team_id", "matches", F.explode("tournaments").alias("t"))
+    rows = pages.select("team_id", F.col("t.tr_id"), F.col("t.tr_name").alias("tournament"), F.inline("matches"))
+    flat = teams.team_matches(db).join(db.team.select("team_id"), "team_id", "left_semi")
+    assert Counter(spark_rows(rows.select(*flat.columns))) == Counter(spark_rows(flat))
+
+
 def test_match_reports_split_timelines_by_side(db):
     reports = matches.match_reports(db)
     assert reports.count() == matches.match_summary(db).count()
