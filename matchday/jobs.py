@@ -29,9 +29,8 @@ from matchday.plans import (
 )
 from matchday.session import fresh_dir
 from matchday.sources.accounts import read_accounts, write_accounts
-from matchday.sources.league import read_table
 from matchday.sources.schemas import TABLES
-from matchday.sources.snapshot import export_json, open_league, publish, read_snapshot
+from matchday.sources.snapshot import APPLIED, applied_posts, export_json, open_league, publish, read_snapshot
 from matchday.streaming import requests as request_stream
 from matchday.streaming import standings as standings_stream
 
@@ -278,7 +277,11 @@ def record_match_results(spark: SparkSession, source: str, target: str | None =
     target = target or fresh_dir(spark, "record-match-results")
     publish(
         spark,
-        {"tournament_team": recorded.tournament_team, "result_outcomes": recorded.outcomes},
+        {
+            "tournament_team": recorded.tournament_team,
+            "result_outcomes": recorded.outcomes,
+            APPLIED: applied_posts(db, "result"),
+        },
         target,
         base=source,
         added={"match_played": recorded.new_matches, "match_side": recorded.new_sides},
@@ -315,7 +318,7 @@ def submit_join_requests(spark: SparkSession, source: str, target: str | None =
     target = target or fresh_dir(spark, "submit-join-requests")
     publish(
         spark,
-        {"request_outcomes": submitted.outcomes},
+        {"request_outcomes": submitted.outcomes, APPLIED: applied_posts(db, "request")},
         target,
         base=source,
         added={"player_request": submitted.new_requests},
@@ -330,7 +333,11 @@ def decide_join_requests(spark: SparkSession, source: str, target: str | None =
     target = target or fresh_dir(spark, "decide-join-requests")
     publish(
         spark,
-        {"player_request": decided.player_request, "approvals": decided.approvals},
+        {
+            "player_request": decided.player_request,
+            "approvals": decided.approvals,
+            APPLIED: applied_posts(db, "approve", "reject"),
+        },
         target,
         base=source,
         added={"person": decided.new_people, "team_player": decided.new_roster},
@@ -360,7 +367,10 @@ def register_teams(
     target = target or fresh_dir(spark, "register-teams")
     publish(
         spark,
-        {"registered_people": registered.people.select(*registration.PERSON_COLUMNS)},
+        {
+            "registered_people": registered.people.select(*registration.PERSON_COLUMNS),
+            APPLIED: applied_posts(db, "team"),
+        },
         target,
         base=source,
         added={
@@ -381,7 +391,7 @@ def add_tournaments(spark: SparkSession, source: str, target: str | None = None)
     target = target or fresh_dir(spark, "add-tournaments")
     publish(
         spark,
-        {"added_tournaments": added},
+        {"added_tournaments": added, APPLIED: applied_posts(db, "tournament")},
         target,
         base=source,
         added={"tournament": added.drop("seq")},
@@ -394,9 +404,8 @@ def delete_tournaments(spark: SparkSession, source: str, target: str | None = No
     db = open_league(spark, source)
     after = registration.delete_tournaments(db)
     target = target or fresh_dir(spark, "delete-tournaments")
-    publish(
-        spark, {name: after[name] for name in registration.DELETION_TABLES}, target, base=source
-    )
+    tables = {name: after[name] for name in registration.DELETION_TABLES}
+    publish(spark, tables | {APPLIED: applied_posts(db, "deletion")}, target, base=source)
     return registration.deletion_counts(db, read_snapshot(spark, target))
 
 
@@ -447,7 +456,8 @@ def load_league_snapshot(spark: SparkSession, source: str, target: str | None =
     A file whose columns or types differ from the declaration fails the job.
     Returns ``table, row_count`` counted from the published files.
     """
-    tables = {name: read_table(spark, source, name, strict=True) for name in TABLES}
+    db = read_snapshot(spark, source, strict=True)
+    tables = {name: db[name] for name in TABLES}
     target = target or fresh_dir(spark, "league-snapshot")
     publish(spark, tables, target)
     rows = None

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchday.sources.schemas import TABLES, same_shape
 
@@ -19,15 +20,13 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: str, name: str, strict: bool = False) -> DataFrame:
-    """Read one table with its declared schema.
+def read_parquet(spark: SparkSession, path: str, declared: StructType, strict: bool = False) -> DataFrame:
+    """Read the Parquet files at ``path`` with their declared schema.
 
-    With ``strict`` the schema of every file of the table is compared first,
-    so a column that is missing, renamed or of another type in one of them
-    fails the read instead of turning into nulls.
+    With ``strict`` the schema of every file is compared first, so a column
+    that is missing, renamed or of another type in one of them fails the read
+    instead of turning into nulls.
     """
-    path = table_path(source, name)
-    declared = TABLES[name]
     if strict:
         files = spark.read.schema(declared).parquet(path).inputFiles()
         with ThreadPoolExecutor(16) as pool:
@@ -39,6 +38,11 @@ def read_table(spark: SparkSession, source: str, name: str, strict: bool = False
     return spark.read.schema(declared).parquet(path)
 
 
+def read_table(spark: SparkSession, source: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one table of a league folder; see :func:`read_parquet`."""
+    return read_parquet(spark, table_path(source, name), TABLES[name], strict)
+
+
 class League:
     """Immutable bundle of league tables.
 

@@ -8,7 +8,9 @@ whole one. A snapshot may hold only the tables a job changed: its ``_base``
 file then names the snapshot the other tables are read from. A table that a
 job only appends to is stored as its new rows alone (``{name}.added.parquet``)
 and read as the base snapshot's rows plus these, so a batch of results does
-not copy every match ever played.
+not copy every match ever played. A job also stores which form posts it took
+in (``applied_posts``), and a snapshot's ``form_post`` leaves those out, so that
+a job run again on its own snapshot applies no post twice.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchday.sources.league import League, read_table, table_path
+from matchday.sources.league import League, read_parquet, read_table, table_path
 from matchday.sources.schemas import TABLES
 
 BASE_FILE = "_base"
 ADDED = ".added"
+APPLIED = "applied_posts"
 
 # Keys each table is sorted by within its files, so that Parquet row-group
 # statistics let date and match filters skip data (no shuffle is added).
@@ -148,30 +152,50 @@ def write_league(db: League, target: str, names: list[str] | None = None, base:
     return publish(db.spark, {name: db[name] for name in chosen}, target, base=base)
 
 
-def read_snapshot(spark: SparkSession, snapshot: str) -> League:
+def snapshot_chain(spark: SparkSession, source: str) -> list[str]:
+    """``source`` and the folders it builds on, newest first; a plain league folder is alone."""
+    chain = [source.rstrip("/")]
+    while path_exists(spark, f"{chain[-1]}/{BASE_FILE}"):
+        chain.append(_read_line(spark, f"{chain[-1]}/{BASE_FILE}"))
+    return chain
+
+
+def applied_posts(db: League, *forms: str) -> DataFrame:
+    """``form`` and ``seq`` of the posts that a job over ``forms`` takes in."""
+    return db.form_post.where(F.col("form").isin(*forms)).select("form", "seq").distinct()
+
+
+def open_posts(spark: SparkSession, chain: list[str], form_post: DataFrame) -> DataFrame:
+    """The rows of ``form_post``, a table or a stream, that no snapshot of ``chain`` has applied."""
+    applied = [path for folder in chain if path_exists(spark, path := table_path(folder, APPLIED))]
+    if not applied:
+        return form_post
+    return form_post.join(spark.read.parquet(*applied), ["form", "seq"], "left_anti").select(*form_post.columns)
+
+
+def read_snapshot(spark: SparkSession, snapshot: str, strict: bool = False) -> League:
     """Open a published snapshot, following ``_base`` for tables it does not hold whole.
 
     Appended rows found on the way are added to the table the chain ends in.
+    With ``strict`` every file must have the declared columns and types.
     """
-    snapshot = snapshot.rstrip("/")
     tables = {}
-    chain = [snapshot]
-    while path_exists(spark, f"{chain[-1]}/{BASE_FILE}"):
-        chain.append(_read_line(spark, f"{chain[-1]}/{BASE_FILE}"))
+    chain = snapshot_chain(spark, snapshot)
     for name in TABLES:
         parts = []
-        for folder in chain:
+        for at, folder in enumerate(chain):
             if path_exists(spark, table_path(folder, name)):
-                parts.append(read_table(spark, folder, name))
+                parts.append(read_table(spark, folder, name, strict))
                 break
             appended = table_path(folder, f"{name}{ADDED}")
             if path_exists(spark, appended):
-                parts.append(spark.read.schema(TABLES[name]).parquet(appended))
+                parts.append(read_parquet(spark, appended, TABLES[name], strict))
         if parts:
             whole = parts[-1]
             for part in reversed(parts[:-1]):
                 whole = whole.unionByName(part)
-            tables[name] = whole
+            # A folder that holds all posts itself was written without those applied before it.
+            tables[name] = open_posts(spark, chain[: at + 1], whole) if name == "form_post" else whole
     return League(spark, None, tables)
 
 

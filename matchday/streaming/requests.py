@@ -26,10 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from matchday.operators.posts import posts
 from matchday.plans.requests import SubmittedRequests, check_fields
 from matchday.session import fresh_dir
-from matchday.sources.league import League, read_league
+from matchday.sources.league import League
 from matchday.sources.snapshot import (
     marker_text,
     numbered_children,
+    open_league,
     path_exists,
     publish,
 )
@@ -173,7 +174,7 @@ def stream_join_requests(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the request stream over the posts available now and return every post's outcome."""
-    db = read_league(spark, source)
+    db = open_league(spark, source)
     target = target or fresh_dir(spark, "stream-join-requests")
     query = start_request_stream(
         db, post_stream(spark, source, max_files_per_trigger), target, available_now=True

@@ -18,8 +18,8 @@ from matchday.operators.posts import posts
 from matchday.plans.results import apply_sums, deltas_of, sum_deltas, validate_results
 from matchday.plans.tournaments import rank_table
 from matchday.session import fresh_dir
-from matchday.sources.league import League, read_league
-from matchday.sources.snapshot import numbered_children, path_exists, publish
+from matchday.sources.league import League
+from matchday.sources.snapshot import numbered_children, open_league, path_exists, publish
 from matchday.streaming.source import post_stream
 
 TABLE = "standings"
@@ -86,7 +86,7 @@ def stream_standings(
     Calling it again with the same ``target`` resumes from the checkpoint
     there and only takes in posts that arrived since.
     """
-    db = read_league(spark, source)
+    db = open_league(spark, source)
     target = target or fresh_dir(spark, "stream-standings")
     query = start_standings_stream(
         db, post_stream(spark, source, max_files_per_trigger), target, available_now=True

@@ -132,6 +132,46 @@ def test_snapshots_chain_added_rows_onto_their_base(spark, small):
     assert snap.team.count() == read_table(spark, small, "team").count() + registered_teams
 
 
+def test_a_job_run_again_on_its_own_snapshot_applies_no_post_twice(spark, small):
+    folder = scratch()
+    first, second = f"{folder}/first", f"{folder}/second"
+    for job in [jobs.record_match_results, jobs.decide_join_requests]:
+        assert job(spark, small, f"{first}-{job.__name__}").count() > 0
+        assert job(spark, f"{first}-{job.__name__}", f"{second}-{job.__name__}").count() == 0
+        once, twice = (read_snapshot(spark, f"{at}-{job.__name__}") for at in [first, second])
+        for name in ["tournament_team", "match_played", "person", "player_request"]:
+            assert Counter(spark_rows(twice[name])) == Counter(spark_rows(once[name]))
+
+
+def test_posts_that_arrive_after_a_snapshot_still_apply(spark, small):
+    folder = scratch()
+    everything = read_table(spark, small, "form_post")
+    half = everything.where("form = 'result'").selectExpr("percentile(seq, 0.5)").first()[0]
+    base = f"{folder}/base"
+    publish(spark, {"form_post": everything.where(F.col("seq") <= half)}, base, base=small)
+    early = jobs.record_match_results(spark, base, f"{folder}/early")
+    everything.where(F.col("seq") > half).write.mode("append").parquet(table_path(base, "form_post"))
+    late = jobs.record_match_results(spark, f"{folder}/early", f"{folder}/late")
+    assert early.count() and late.count()
+    assert Counter(spark_rows(early.union(late))) == Counter(spark_rows(jobs.record_match_results(spark, small)))
+    assert Counter(spark_rows(read_snapshot(spark, f"{folder}/late").tournament_team)) == Counter(
+        spark_rows(jobs.apply_results(spark, small))
+    )
+
+
+def test_streams_and_the_snapshot_loader_open_a_chained_snapshot(spark, small):
+    snapshot = scratch() + "/results"
+    jobs.record_match_results(spark, small, snapshot)
+    assert Counter(spark_rows(jobs.stream_standings(spark, snapshot))) == Counter(
+        spark_rows(jobs.standings(spark, snapshot))
+    )
+    assert Counter(spark_rows(jobs.stream_join_requests(spark, snapshot))) == Counter(
+        spark_rows(jobs.submit_join_requests(spark, small))
+    )
+    counts = {row["table"]: row["row_count"] for row in jobs.load_league_snapshot(spark, snapshot).collect()}
+    assert counts["match_played"] == read_snapshot(spark, snapshot).match_played.count()
+
+
 def test_a_chain_compacts_into_one_snapshot(spark, small):
     from matchday.sources.snapshot import open_league, write_league
 
