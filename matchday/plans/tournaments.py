@@ -111,14 +111,11 @@ def _event_counts(db: League, kind: str, out: str) -> DataFrame:
 
 
 def _leaderboard(db: League, kind: str, out: str, k: int) -> DataFrame:
-    counts = _event_counts(db, kind, out)
+    best_first = [F.col(out).desc(), F.col("player").asc_nulls_last(), F.col("team_id").asc()]
+    # No team places more than k players, so the others never meet the team's tournaments.
+    leaders = top_k(_event_counts(db, kind, out), ["team_id"], best_first, k).drop("rank")
     entrants = db.tournament_team.select("team_id", "tr_id")
-    board = top_k(
-        counts.join(entrants, "team_id"),
-        ["tr_id"],
-        [F.col(out).desc(), F.col("player").asc_nulls_last(), F.col("team_id").asc()],
-        k,
-    )
+    board = top_k(leaders.join(entrants, "team_id"), ["tr_id"], best_first, k)
     return board.select("tr_id", "rank", "player", "team_id", "team", out)
 
 
