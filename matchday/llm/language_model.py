@@ -1,27 +1,28 @@
-"""Scoring texts with a hierarchical Pitman-Yor model.
-
-Each language has a restaurant whose customers are its words. Whoever opens a
-table there becomes a customer of the restaurant that all languages share, and
-who opens a table in that one orders any word of the vocabulary, or an unknown
-one, with equal chances. A language thus predicts its frequent words from its
-own counts, and others from what the languages have in common.
-
-Seating is sampled by Gibbs: all customers of a word leave and are seated anew,
-given everybody else. Every sweep is a Spark job over the vocabulary that brings
-back the number of tables in each restaurant. A word's seating follows from its
-counts, these numbers and its own random numbers, so it is computed again where
-it is needed and a repeated task gives the same one.
+"""Scoring texts with a hierarchical Pitman-Yor model of words after words.
+
+Each word has a restaurant in each language, whose customers are the words that
+follow it there. Whoever opens a table in it becomes a customer of the
+language's restaurant, and who opens one there a customer of the restaurant
+that all languages share. Who opens a table in that one orders any word of the
+vocabulary, or an unknown one, with equal chances. A word is thus predicted from
+the word before it, then from its language, then from all languages.
+
+Seating is sampled by Gibbs: all customers leave and are seated anew, given the
+sizes of the restaurants and the chances of the dishes after the last sweep.
+These are kept by language and word and joined to the pairs of words. A pair's
+seating follows from them and its own random numbers, so it is computed again
+where it is needed and a repeated task gives the same one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.bpe import in_parts
@@ -29,8 +30,6 @@ from matchday.llm.tables import read, stored
 
 BURN_IN, SAMPLES = 2, 3
 CONCENTRATION = 1.0
-# Words whose chances are sent to every task; the others are joined.
-COMMON_WORDS, LONGEST_COMMON_WORD = 200_000, 32
 # Customers that are seated singly before they come in groups.
 ONE_BY_ONE = 64
 
@@ -66,72 +65,15 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     return result
 
 
-class Words(NamedTuple):
-    """Part of the vocabulary: words, and their counts in the languages that have them."""
-
-    seeds: np.ndarray
-    word: np.ndarray  # of each count, its word's place in ``seeds``
-    language: np.ndarray
-    count: np.ndarray
-
-    @staticmethod
-    def of(batch: pa.RecordBatch) -> Words:
-        """From the columns ``seed``, ``languages`` and ``counts``; a word that is new has none."""
-        seeds = pc.fill_null(batch.column("seed"), 0).to_numpy()
-        sizes = pc.fill_null(pc.list_value_length(batch.column("counts")), 0).to_numpy()
-        flat = [batch.column(name).flatten().to_numpy() for name in ("languages", "counts")]
-        return Words(seeds, np.repeat(np.arange(len(seeds)), sizes), *flat)
-
-
-class Tables(NamedTuple):
-    """Number of tables in each language's restaurant and in the shared one."""
-
-    languages: np.ndarray
-    shared: float
-
-
-class Model(NamedTuple):
-    """The restaurants' sizes: all that is needed to seat a word's customers or to predict it."""
-
-    languages: dict[str, int]
-    customers: np.ndarray  # by language
-    size: int  # of the vocabulary
-    discount: float
-    shared_discount: float
-    samples: list[Tables]
-
-    def seatings(self, words: Words) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each sweep: tables by word and language, their sum by word, and tables in the shared restaurant."""
-        tables, shared = np.ones(len(words.count)), np.ones(len(words.seeds))
-        found = [(tables, np.bincount(words.word, tables, len(shared)), shared)]
-        for sweep, given in enumerate(self.samples):
-            guests = found[-1][1]
-            pull = (CONCENTRATION + self.discount * given.languages)[words.language]
-            pull = pull * self.shared_chance(guests, shared, given)[words.word]
-            tables = seat(words.count, pull, self.discount, words.seeds[words.word] + words.language, sweep)
-            guests = np.bincount(words.word, tables, len(shared))
-            pull = np.full(len(shared), (CONCENTRATION + self.shared_discount * given.shared) / (self.size + 1))
-            shared = seat(guests, pull, self.shared_discount, words.seeds, sweep)
-            found.append((tables, guests, shared))
-        return found
-
-    def shared_chance(self, guests: np.ndarray, tables: np.ndarray, all_tables: Tables) -> np.ndarray:
-        """Each word's probability in the shared restaurant, given its customers and tables there."""
-        total = CONCENTRATION + all_tables.languages.sum()
-        new = (CONCENTRATION + self.shared_discount * all_tables.shared) / total / (self.size + 1)
-        return np.maximum(guests - self.shared_discount * tables, 0) / total + new
-
-    def chances(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Averages need both: by count, the part of its own restaurant; by word, the shared chance in each sample."""
-        kept = list(zip(self.seatings(words), self.samples))[-SAMPLES:]
-        own = sum(np.maximum(words.count - self.discount * tables, 0) for (tables, _, _), _ in kept)
-        shared = [self.shared_chance(guests, tables, totals) for (_, guests, tables), totals in kept]
-        return own / len(kept) / (CONCENTRATION + self.customers[words.language]), np.array(shared).T
-
-    def passed_on(self) -> np.ndarray:
-        """By language and sample, the share that the shared restaurant decides; the last row is for new languages."""
-        opened = CONCENTRATION + self.discount * np.array([sample.languages for sample in self.samples[-SAMPLES:]])
-        return np.vstack([(opened / (CONCENTRATION + self.customers)).T, np.ones(len(opened))])
+def seating(discount: float, sweep: int) -> Callable[..., Column]:
+    """``seat`` for columns: customers, pull and seed."""
+
+    @F.arrow_udf("double")
+    def tables(customers: pa.Array, pull: pa.Array, seeds: pa.Array) -> pa.Array:
+        counts = customers.to_numpy(zero_copy_only=False).astype(np.float64)
+        return pa.array(seat(counts, pull.to_numpy(zero_copy_only=False), discount, seeds.to_numpy(zero_copy_only=False), sweep))
+
+    return tables
 
 
 def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -145,56 +87,127 @@ def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([flat, pa.array([""], flat.type)]).take(pa.array(places)), sizes + full
 
 
-def vocabulary(documents: DataFrame) -> DataFrame:
-    """Every token of ``text`` with its number by ``language``: ``word``, ``language``, ``n``."""
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """Every token of ``text`` after the one before it: ``row``, ``language``, ``training``, ``before``, ``word``.
+
+    Words are 64-bit hashes. A text starts after an end.
+    """
+    end = np.uint64(xxhash.xxh64_intdigest(b""))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in in_parts(batch):
-                tokens, sizes = words_in(part.column(1))
-                languages = part.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-                counted = pa.table([languages, tokens], ["language", "word"]).group_by(["language", "word"]).aggregate([([], "count_all")])
-                yield from counted.select(["word", "language", "count_all"]).rename_columns(["word", "language", "n"]).to_batches()
-
-    counted = documents.select("language", "text").mapInArrow(of, "word string, language string, n long")
-    return counted.groupBy("word", "language").agg(F.sum("n").alias("n"))
-
-
-def fit(counts: DataFrame) -> tuple[DataFrame, Model]:
-    """Sample the seating of a ``vocabulary``; returns it with a row for each word, and the model."""
-    counts = stored(counts, "language-words")
-    by_language = counts.groupBy("language").agg(F.sum("n").alias("n")).orderBy("language").collect()
-    languages = {row.language: place for place, row in enumerate(by_language)}
-    place = F.element_at(F.create_map(*[F.lit(x) for pair in languages.items() for x in pair]), F.col("language")) if languages else F.lit(0)
-    words = stored(
-        counts.withColumn("place", place.cast("long"))
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("in"), F.sum("n").alias("count"))
-        .select("word", "count", F.xxhash64("word").alias("seed"), F.col("in.place").alias("languages"), F.col("in.n").alias("counts")),
-        "vocabulary",
-    )
+            for part in in_parts(batch, 3):
+                tokens, sizes = words_in(part.column(3))
+                coded = tokens.cast(pa.binary()).dictionary_encode()
+                codes = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()], dtype=np.uint64)
+                words = codes[coded.indices.to_numpy()]
+                before = np.r_[end, words][:-1]
+                place = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+                columns = [part.column(k).take(place) for k in range(3)]
+                columns += [pa.array(x.view(np.int64)) for x in (before, words)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "language", "training", "before", "word"])
 
-    def discount(column: str, table: DataFrame) -> float:
-        """The usual estimate from the numbers of counts of one and of two."""
-        once, twice = table.select(F.count_if(F.expr(f"{column} = 1")), F.count_if(F.expr(f"{column} = 2"))).first()
-        return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+    rows = texts.select("row", "language", "training", "text")
+    return rows.mapInArrow(of, "row long, language string, training boolean, before long, word long")
 
-    customers = np.array([row.n for row in by_language], dtype=np.float64)
-    model = Model(languages, customers, words.count(), discount("n", counts), discount("size(counts)", words), [])
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Words.of(batch)
-            tables, _, shared = model.seatings(found)[-1]
-            sums = np.bincount(found.language, tables, len(customers))
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[np.arange(len(sums)), -1]), pa.array(np.r_[sums, shared.sum()].astype(np.float64))], ["place", "n"])
+def by_word(pairs: DataFrame, follows: dict[str, Column], leads: dict[str, Column]) -> DataFrame:
+    """Sums by ``language`` and ``word``: of ``follows`` where it is a pair's second word, of ``leads`` where its first."""
+
+    def role(word: str, own: dict[str, Column]) -> Column:
+        sums = [own.get(name, F.lit(0)).cast("double").alias(name) for name in (*follows, *leads)]
+        return F.struct(F.col(word).alias("word"), *sums)
+
+    roles = pairs.select("language", F.explode(F.array(role("word", follows), role("before", leads))).alias("role"))
+    return roles.select("language", "role.*").groupBy("language", "word").agg(*[F.sum(x).alias(x) for x in (*follows, *leads)])
+
+
+def discount(table: DataFrame, column: str) -> float:
+    """The usual estimate from the numbers of counts of one and of two."""
+    once, twice = table.select(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+
 
-    for _ in range(BURN_IN + SAMPLES):
-        sums = words.mapInArrow(sweep, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).collect()
-        sums = {row.place: row.n for row in sums}
-        tables = np.array([sums.get(k, 0.0) for k in range(len(customers))])
-        model = model._replace(samples=[*model.samples, Tables(tables, sums.get(-1, 0.0))])
-    return words, model
+def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of the first word's restaurant and the chances of the second word in the language."""
+    leads = words.select("language", F.col("word").alias("before"), "customers", "opened")
+    follows = words.select("language", "word", "count", "chance")
+    return pairs.join(leads, ["language", "before"]).join(follows, ["language", "word"])
+
+
+def pair_chances(pairs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each pair's ``chance``, that ``word`` follows ``before``, and the second word's ``count`` in all languages.
+
+    ``pairs`` has ``language``, ``before``, ``word`` and ``n``, how often
+    training texts have the pair; it may be 0. Also returns the number of
+    tokens in training and that of different ones.
+    """
+    n, every_language = F.col("n"), Window.partitionBy("word")
+    held, lone = (n > 0).cast("int"), (n == 1).cast("int")
+    words = by_word(
+        pairs,
+        {"own_count": n, "guests": held, "lone_guests": lone},
+        {"customers": n, "tables_opened": held, "lone_opened": lone},
+    )
+    words = words.withColumn("count", F.sum("own_count").over(every_language)).withColumn("tables", F.least("guests", F.lit(1.0)))
+    words = words.withColumn("everyone", F.sum("tables").over(every_language)).withColumn("shared", F.least("everyone", F.lit(1.0)))
+    none = F.array().cast("array<double>")
+    first = F.col("language") == F.min("language").over(every_language)
+    words = stored(words.withColumn("first", first).withColumns({"opened": none, "chance": none}), "language-words")
+    total, size = words.agg(F.coalesce(F.sum("own_count"), F.lit(0.0)), F.count_if(F.expr("first and count > 0"))).first()
+    pair_discount, own_discount = discount(pairs, "n"), discount(words, "guests")
+    shared_discount = discount(words.where("first"), "everyone")
+
+    def left(customers: str, tables: str, less: float) -> Column:
+        return F.greatest(F.col(customers) - less * F.col(tables), F.lit(0.0))
+
+    def rated(words: DataFrame) -> tuple[DataFrame, float]:
+        """Add the sweep's restaurant sizes and chances; also returns the weight of a new table in the shared restaurant."""
+        sums = words.groupBy("language").agg(F.sum("guests").alias("all_guests"), F.sum("tables").alias("all_tables"))
+        sums = stored(sums, "language-sizes")
+        customers = sums.agg(F.sum("all_tables")).first()[0] or 0.0
+        tables = words.where("first").agg(F.sum("shared")).first()[0] or 0.0
+        new = (CONCENTRATION + shared_discount * tables) / (size + 1)
+        shared = (left("everyone", "shared", shared_discount) + new) / (CONCENTRATION + customers)
+        pull = (CONCENTRATION + own_discount * F.col("all_tables")) * F.col("shared_chance")
+        chance = (left("guests", "tables", own_discount) + F.col("pull")) / (CONCENTRATION + F.col("all_guests"))
+        words = words.join(F.broadcast(sums), "language").withColumn("shared_chance", shared).withColumn("pull", pull)
+        added = {"opened": F.concat("opened", F.array("tables_opened")), "chance": F.concat("chance", F.array(chance))}
+        return words.withColumns(added).drop("all_guests", "all_tables", "shared_chance"), new
+
+    def seated(met: DataFrame, sweep: int) -> Column:
+        """The tables of each pair after a sweep, given what the one before left."""
+        pull = (CONCENTRATION + pair_discount * F.col("opened")[sweep]) * F.col("chance")[sweep]
+        return seating(pair_discount, sweep)(n, pull, F.xxhash64("language", "before", "word"))
+
+    words, new = rated(words)
+    repeated = stored(pairs.where("n > 1"), "repeated-pairs")  # a single customer always has one table
+    for sweep in range(BURN_IN + SAMPLES):
+        met = with_words(repeated, words)
+        tables = met.select("language", "before", "word", seated(met, sweep).alias("tables"))
+        moved = by_word(tables, {"guests": F.col("tables")}, {"tables_opened": F.col("tables")})
+        words = words.drop("guests", "tables_opened", "tables", "everyone", "shared").join(moved, ["language", "word"], "left")
+        words = words.withColumns(
+            {
+                "guests": F.col("lone_guests") + F.coalesce("guests", F.lit(0.0)),
+                "tables_opened": F.col("lone_opened") + F.coalesce("tables_opened", F.lit(0.0)),
+            }
+        )
+        words = words.withColumn("tables", seating(own_discount, sweep)("guests", "pull", F.xxhash64("language", "word")))
+        words = words.withColumn("everyone", F.sum("tables").over(every_language))
+        words = words.withColumn("shared", seating(shared_discount, sweep)("everyone", F.lit(new), "word"))
+        words, new = rated(stored(words.drop("pull"), "language-words"))
+
+    met = with_words(pairs, stored(words.select("language", "word", "count", "customers", "opened", "chance"), "word-chances"))
+    last = range(BURN_IN, BURN_IN + SAMPLES)
+    met = met.withColumns({f"tables_{sweep}": seated(met, sweep) for sweep in last})
+    weights = [
+        left("n", f"tables_{sweep}", pair_discount)
+        + (CONCENTRATION + pair_discount * F.col("opened")[sweep + 1]) * F.col("chance")[sweep + 1]
+        for sweep in last
+    ]
+    chance = sum(weights[1:], weights[0]) / SAMPLES / (CONCENTRATION + F.col("customers"))
+    return met.select("language", "before", "word", "count", chance.alias("chance")), int(total), size
 
 
 def score_texts(
@@ -220,84 +233,20 @@ def score_texts(
         F.col(text_column).alias("text"),
         training.alias("training"),
     )
-    words, model = fit(vocabulary(texts.where("training")))
-    total = int(model.customers.sum())
-    passed_on, base_total = model.passed_on(), total + model.size + 1
-
-    short = words.where(F.octet_length("word") <= LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
-    common = common.to_batches()[0] if len(common) else pa.RecordBatch.from_pylist([], common.schema)
-    counted = Words.of(common)
-    own, shared = model.chances(counted)
-    table = documents.sparkSession.sparkContext.broadcast(
-        (
-            {word: place for place, word in enumerate(common.column("word").to_pylist())},
-            common.column("count").to_numpy(),
-            counted.word * len(passed_on) + counted.language,  # ascending, as both parts are
-            own,
-            shared,
-        )
+    tokens = word_pairs(texts)
+    pairs = stored(tokens.groupBy("language", "before", "word").agg(F.count_if("training").alias("n")), "word-pairs")
+    chances, total, size = pair_chances(pairs)
+    rated = chances.select(
+        "language",
+        "before",
+        "word",
+        (F.col("count") > 0).cast("long").alias("known"),
+        F.log10((F.col("count") + 1) / (total + size + 1)).alias("base"),
+        F.log10("chance").alias("score"),
     )
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over each text's common words (``token`` null), and a row for each other token."""
-        places, counts, keys, own, shared = table.value
-        for batch in batches:
-            for part in in_parts(batch, 2):
-                tokens, sizes = words_in(part.column(2))
-                coded = tokens.dictionary_encode()
-                found = np.array([places.get(word, -1) for word in coded.dictionary.to_pylist()], dtype=np.int64)
-                found = found[coded.indices.to_numpy()]
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                languages = np.array([model.languages.get(x, len(passed_on) - 1) for x in part.column(1).to_pylist()], dtype=np.int64)
-                rare = np.flatnonzero(found < 0)
-                here, found = row[found >= 0], found[found >= 0]
-                key = found * len(passed_on) + languages[here]
-                near = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                chance = (passed_on[languages[here]] * shared[found]).mean(axis=1) if len(found) else np.zeros(0)
-                chance = chance + np.where(keys[near] == key, own[near], 0.0) if len(found) else chance
-
-                def column(values: np.ndarray, others: float) -> np.ndarray:
-                    return np.r_[np.bincount(here, values, len(sizes)), np.full(len(rare), others)].astype(np.float64)
-
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.concat_arrays([part.column(0), part.column(0).take(pa.array(row[rare]))]),
-                        pa.concat_arrays([pa.nulls(len(sizes), pa.string()), tokens.take(pa.array(rare))]),
-                        pa.array(np.r_[languages, languages[row[rare]]]),
-                        pa.array(column(np.ones(len(found)), 1).astype(np.int64)),
-                        pa.array(column(np.log10((counts[found] + 1) / base_total), 0)),
-                        pa.array(column(np.log10(chance), 0)),
-                    ],
-                    ["row", "token", "language", "n", "base", "score"],
-                )
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the scores of the tokens that were looked up by a join, known or not."""
-        for batch in batches:
-            rare = batch.column("token").is_valid().to_numpy(zero_copy_only=False)
-            some = batch.filter(pa.array(rare))
-            counted, language = Words.of(some), some.column("language").to_numpy()
-            own, shared = model.chances(counted)
-            same = counted.language == language[counted.word]
-            chance = (passed_on[language] * shared).mean(axis=1) + np.bincount(counted.word[same], own[same], len(language))
-            count = pc.fill_null(some.column("count"), 0).to_numpy()
-            known, base, score = (batch.column(name).to_numpy().copy() for name in ("n", "base", "score"))
-            known[rare], base[rare], score[rare] = count > 0, np.log10((count + 1) / base_total), np.log10(chance)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("n"), pa.array(known), pa.array(base), pa.array(score)],
-                ["row", "n", "known", "base", "score"],
-            )
-
-    kinds = "row long, token string, language long, n long, base double, score double"
-    found = texts.select("row", "language", "text").mapInArrow(look_up, kinds)
-    # Sums of common words have nothing to join; a word of their own each spreads them out.
-    key = F.coalesce("token", F.concat(F.lit(" "), F.coalesce("row", F.lit(0)).cast("string")))
-    met = found.withColumn("key", key).join(words, F.col("key") == F.col("word"), "left")
-    met = met.select("row", "token", "language", "n", "base", "score", "count", "seed", "languages", "counts")
-    scored = met.mapInArrow(rate, "row long, n long, known long, base double, score double")
+    scored = tokens.select("row", "language", "before", "word").join(rated, ["language", "before", "word"])
     return scored.groupBy(F.col("row").alias(id_column)).agg(
-        F.sum("n").alias("n_tokens"),
+        F.count("*").alias("n_tokens"),
         F.sum("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"),

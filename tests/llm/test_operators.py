@@ -361,15 +361,25 @@ def test_language_model_counts_and_held_out_accuracy(spark, small):
     assert sum(found[key].score for key in held) > sum(found[key].base_score for key in held)
 
 
-def test_language_model_is_a_distribution(spark):
+def test_language_model_is_a_distribution_after_every_word(spark):
     random_ = random.Random(7)
-    rows = [(k, " ".join(random_.choices("abcdefghij", weights=range(10, 0, -1), k=40)), "xy"[k % 2]) for k in range(30)]
-    words = [*"abcdefghij", "new"]
-    asked = [(100 + k, word, "x") for k, word in enumerate([*words, ""])]
-    table = spark.createDataFrame(rows + asked, "doc_id long, text string, lang string")
+    words = [*range(10), 10]  # the last one is never seen in training
+    counts = Counter((language, *random_.choices(range(10), weights=range(10, 0, -1), k=2)) for language in "xy" * 300)
+    rows = [(language, one, other, counts[language, one, other]) for language in "xyz" for one in words for other in words]
+    chances, total, size = language_model.pair_chances(spark.createDataFrame(rows, "language string, before long, word long, n long"))
+    sums = defaultdict(float)
+    for row in chances.collect():
+        sums[row.language, row.before] += row.chance
+    assert (total, size, len(sums)) == (600, 10, 33)
+    assert all(found == pytest.approx(1) for found in sums.values())
+
+
+def test_language_model_heeds_the_order_of_words(spark):
+    rows = [(k, "one two three four", "x") for k in range(30)] + [(100, "one two three four", "x"), (101, "three one four two", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = by_id(language_model.score_texts(table, table.doc_id < 100))
-    end = found[100 + len(words)].score
-    assert sum(10 ** (found[100 + k].score - end) for k in range(len(words))) + 10**end == pytest.approx(1)
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].score > found[101].score + 1
 
 
 def test_language_model_of_odd_or_no_texts(documents, none):
