@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.tables import read, stored
+from matchday.llm.tables import read, stored, with_row_keys
 
 # The filter that tells the last step which texts to hash has this many slots,
 # whatever the number of texts: 64 flags in each of 4,096 long integers.
@@ -100,15 +100,15 @@ def duplicate_groups(
 
 
 def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``documents`` without the rows whose text a row with a larger id also holds.
+    """``documents`` with one row of each group of equal texts: that of the largest id.
 
-    Columns stay as they are. Rows with a null id stay unless a copy has an id.
+    Columns stay as they are. Ids may be null or repeated: a null id orders
+    before all others, and of rows with the same id and text one stays.
     """
-    groups = duplicate_groups(documents, id_column, text_column)
-    dropped = groups.where("not kept").select(F.col(id_column).alias("_dropped")).distinct()
-    return documents.join(
-        stored(dropped, "exact-copies"), F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti"
-    )
+    rows = with_row_keys(documents)
+    keyed = rows.select(F.struct(F.col(id_column).alias("id"), F.col("_row").alias("row")).alias("key"), text_column)
+    dropped = duplicate_groups(keyed, "key", text_column).where("not kept").select(F.col("key.row").alias("_row"))
+    return rows.join(stored(dropped, "exact-copies"), "_row", "left_anti").select(*documents.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
-from matchday.llm.tables import read, stored
+from matchday.llm.tables import read, stored, with_row_keys
 
 SEGMENTS, SEGMENT_BITS = 8, 8
 # Segments of the chain that keys are taken from; the others are only checked.
@@ -191,14 +191,18 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``documents`` with one row of each near-duplicate component: that of the smallest id.
 
-    Rows with a null id stay; rows that share the smallest id all stay.
+    Ids may be null or repeated: a row without an id stays only if no row of
+    its component has one, and of rows that share the smallest id one stays.
     """
-    found = near_duplicates(documents, id_column, **options)
-    dropped = found.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_dropped")).distinct()
-    return documents.join(stored(dropped, "near-copies"), F.col(id_column) == F.col("_dropped"), "left_anti")
+    rows = with_row_keys(documents)
+    without_id = F.when(F.col(id_column).isNull(), True)  # null, which orders first, for rows with an id
+    key = F.struct(without_id.alias("without_id"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.select(key.alias("key"), text_column), "key", text_column, **options)
+    dropped = found.where("key.row != component_id.row").select(F.col("key.row").alias("_row"))
+    return rows.join(stored(dropped, "near-copies"), "_row", "left_anti").select(*documents.columns)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchday.session import fresh_dir
 
@@ -25,3 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a whole number ``_row`` that no other row has, stored so that every later read finds the same one."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")

@@ -93,6 +93,17 @@ def test_equal_lengths_and_prefixes_are_not_copies(spark):
     assert sum(row.kept for row in found) == len(sizes)
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, simhash.drop_near_duplicates])
+def test_one_copy_stays_whatever_the_ids(spark, drop):
+    a, b, c, d, e = ("alpha beta gamma", "delta epsilon zeta", "eta theta iota", "kappa lambda mu", "nu xi omicron")
+    rows = [(None, a), (1, a), (None, b), (2, c), (2, d), (3, c), (1, d), (4, e), (4, e), (None, b)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    found = [tuple(row) for row in kept.collect()]
+    assert sorted(text for _, text in found) == sorted([a, b, c, d, e])
+    assert {(1, a), (None, b), (4, e)} <= set(found)
+
+
 def test_fill_to_weights_matches_turn_by_turn_clamping(spark):
     sizes = [10, 1000, 0, 30, 5000, 7, 100]
     weights = [5.0, 1.0, 2.0, 0.5, 1.0, 9.0, 3.0]
