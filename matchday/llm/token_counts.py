@@ -48,7 +48,10 @@ def count_pieces(model: str, parts: list[str]) -> list[int]:
 
 
 def _frequencies(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Per document the tokens of its common words (``part`` null), and each other word with its frequency."""
+    """Per row the tokens of its common words (``part`` null), and each other word with its frequency.
+
+    The first also has the row's ``id`` and ``n_bytes``.
+    """
     rows = known.collect()  # at most COMMON_WORDS
     common = documents.sparkSession.sparkContext.broadcast({row.part: row.pieces for row in rows})
 
@@ -57,25 +60,29 @@ def _frequencies(documents: DataFrame, known: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                 few = batch.slice(start, DOCUMENTS_AT_ONCE)
-                ids, parts, counts = [], [], []
-                for key, text in zip(few.column(0).to_pylist(), few.column(1)):
+                rows, parts, counts, ids, sizes = [], [], [], [], []
+                for key, doc_id, text in zip(few.column(0).to_pylist(), few.column(1).to_pylist(), few.column(2)):
                     total = 0
                     for part, n in Counter(pre_tokens(text.as_py())).items():
                         if part in pieces:
                             total += n * pieces[part]
                         else:
-                            ids.append(key)
+                            rows.append(key)
                             parts.append(part)
                             counts.append(n)
-                    ids.append(key)
+                            ids.append(None)
+                            sizes.append(None)
+                    rows.append(key)
                     parts.append(None)
                     counts.append(total)
+                    ids.append(doc_id)
+                    sizes.append(text.as_buffer().size if text.is_valid else 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(parts, pa.string()), pa.array(counts, pa.int64())],
-                    ["row", "part", "n"],
+                    [pa.array(x, pa.string() if x is parts else pa.int64()) for x in (rows, parts, counts, ids, sizes)],
+                    ["row", "part", "n", "id", "n_bytes"],
                 )
 
-    return documents.select("row", "text").mapInArrow(of, "row long, part string, n long")
+    return documents.select("row", "id", "text").mapInArrow(of, "row long, part string, n long, id long, n_bytes long")
 
 
 def _common_words(documents: DataFrame, model: str) -> DataFrame:
@@ -107,14 +114,17 @@ def _counted(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Recor
 def token_counts(documents: DataFrame, model: str, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Number of tokens of every text as SentencePiece gives them, without start or end.
 
-    Returns the id and ``n_tokens``. Each text is cut into pre-tokens, whose
-    frequencies in the text are joined to the pre-tokens' own token counts;
-    the ids of the tokens are never kept. ``model`` is a file that every
-    executor can open. A null or empty text has 0 tokens. Ids must be whole
-    numbers; the counts of rows that repeat an id are added up, and rows
-    without an id are counted together.
+    Returns for each row the id, ``n_bytes`` (the text's size in UTF-8) and
+    ``n_tokens``. Each text is cut into pre-tokens, whose frequencies in the
+    text are joined to the pre-tokens' own token counts; the ids of the tokens
+    are never kept. ``model`` is a file that every executor can open. A null or
+    empty text has 0 tokens. Ids must be whole numbers. They may be null or
+    repeated, as rows are told apart by a key of their own, given in the one
+    pass that counts their words.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("row"), F.col(text_column).alias("text"))
+    texts = documents.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+    )
     found = _frequencies(texts, _common_words(texts, model))
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,13 +135,15 @@ def token_counts(documents: DataFrame, model: str, text_column: str = "text", id
             new = [part for part in distinct if part not in last]
             pieces = last | dict(zip(new, count_pieces(model, new)))
             times = np.array([pieces[part] for part in distinct], dtype=np.int64)[parts.indices.to_numpy()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(times * batch.column(2).to_numpy())], ["row", "n"])
+            tokens = pa.array(times * batch.column(2).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), tokens, batch.column(3), batch.column(4)], ["row", "n", "id", "n_bytes"])
             last = {None: 1} | {part: pieces[part] for part in distinct[-1:]}
 
     # The rows of a pre-token meet in one sorted run, so that it is encoded once for all texts.
     met = found.repartition(F.coalesce("part", F.col("row").cast("string"))).sortWithinPartitions("part")
-    sums = met.mapInArrow(weighted, "row long, n long").groupBy("row").agg(F.sum("n").alias("n_tokens"))
-    return sums.withColumnRenamed("row", id_column)
+    sums = met.mapInArrow(weighted, "row long, n long, id long, n_bytes long").groupBy("row")
+    sums = sums.agg(F.max("id").alias(id_column), F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
+    return sums.drop("row")
 
 
 def document_token_counts(
@@ -139,7 +151,4 @@ def document_token_counts(
 ) -> DataFrame:
     """Size and token count of every document, and whether it exceeds ``limit`` tokens."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = read(spark, folder, "documents")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    counts = token_counts(documents, model)
-    return documents.select("doc_id", size).join(counts, "doc_id").withColumn("over_limit", F.col("n_tokens") > limit)
+    return token_counts(read(spark, folder, "documents"), model).withColumn("over_limit", F.col("n_tokens") > limit)

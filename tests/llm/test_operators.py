@@ -212,6 +212,15 @@ def test_token_counts_match_the_library(documents, none):
     assert token_counts.token_counts(none, model).count() == 0
 
 
+def test_token_counts_of_rows_without_or_with_repeated_ids(spark, tmp_path):
+    rows = [(None, "one two"), (None, "three"), (1, "four five six"), (1, "four five six"), (1, "é"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    sizes = [(key, len((text or "").encode()), len(library.encode(text or ""))) for key, text in rows]
+    found = token_counts.document_token_counts(spark, str(tmp_path), os.path.dirname(tokenizer("piece_bpe_32k.model")), limit=3)
+    assert Counter(map(tuple, found.collect())) == Counter((*row, row[2] > 3) for row in sizes)
+
+
 def test_encoding_and_decoding_match_the_library(documents, none):
     path = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
