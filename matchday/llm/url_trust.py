@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchday.llm.tables import read, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"""(?i)\shref\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+LINK = r"""(?i)\shref\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 class Rule(NamedTuple):
@@ -35,6 +35,11 @@ def url_host(url: Column) -> Column:
     return F.translate(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
 
 
+def link_host(link: Column) -> Column:
+    """Like ``url_host``, also of links that begin with ``//`` and take the scheme of their page."""
+    return F.translate(F.regexp_extract(link, r"^[^/]*//([^/?#]*)", 1), UPPER, LOWER)
+
+
 def url_path(url: Column) -> Column:
     """Path without query and fragment; empty like the host."""
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
@@ -103,7 +108,7 @@ def judge_pages(
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), 1))
     links = (
         pages.select(url_host(F.col("url")).alias("source"), F.explode(targets).alias("link"))
-        .select("source", url_host(F.col("link")).alias("target"))
+        .select("source", link_host(F.col("link")).alias("target"))
         .where("source <> '' and target <> '' and source <> target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("n"))

@@ -322,6 +322,12 @@ def test_rules_and_links_decide_about_urls(spark):
     assert (found[7].host, found[7].path, found[8].host, found[9].path) == ("unknown.net", "", "", "")
 
 
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    rows = [(1, "http://a.com/de/1", None), (2, "http://foe.net", '<a href="//A.com/x?u=http://b.org/">'), (3, "http://own.net", '<a href="/x//a.com">')]
+    found = by_id(url_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert [found[key].verdict for key in (1, 2, 3)] == ["block", "block", "allow"]
+
+
 def test_quality_counts_match_a_plain_version(spark, documents, none):
     # Made-up texts with repeated runs of words and repeated lines.
     more = ["a b c a b c", "a b c d", "x x x x", "l 1\nl 1\n \n \nl 2\nl 1", "# * $ a|b <c>", "a b a b a b c"]
