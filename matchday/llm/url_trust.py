@@ -54,13 +54,14 @@ def fitting_rule(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
     return found
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float, turns: int) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank of both kinds at once: ``host``, ``trust``, ``distrust``.
 
     ``links`` has ``source``, ``target`` and ``n``; ``seeds`` has ``host``,
     ``trust`` and ``distrust``. Trust follows links; distrust goes against
     them, from a bad host to those that link to it. What reaches a host without
-    further links is not passed on.
+    further links is not passed on. Turns are repeated until one reaches no new
+    host and changes all scores by ``tolerance`` times the smallest seed at most.
     """
 
     def arcs(kind: str, start: str, end: str) -> DataFrame:
@@ -74,11 +75,20 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float, turns: int) -> Da
 
     ways = stored(arcs("trust", "source", "target").union(arcs("distrust", "target", "source")), "host-arcs")
     start = stored(seeded("trust").union(seeded("distrust")).where("score > 0"), "host-seeds")
-    ranks = start
-    for _ in range(turns if ways.take(1) else 0):
-        moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        kept = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        ranks = stored(kept.union(moved).groupBy("kind", "host").agg(F.sum("score").alias("score")), "host-ranks")
+    ranks, least = start, start.agg(F.min("score")).first()[0]
+    moving = least is not None and bool(ways.take(1))
+    none = F.lit(None).cast("double").alias("before")
+    while moving:
+        moved = ranks.join(ways, ["kind", "host"]).select(
+            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"), none
+        )
+        kept = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"), none)
+        last = ranks.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        sums = kept.union(moved).union(last).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.max("before").alias("before"))
+        ranks = stored(sums, "host-ranks")
+        change = F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))
+        new, changed = ranks.agg(F.count_if(F.col("before").isNull()), change).first()
+        moving = new > 0 or changed > tolerance * least
     sums = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return ranks.groupBy("host").agg(*sums)
 
@@ -87,7 +97,7 @@ def judge_pages(
     pages: DataFrame,
     rules: tuple[Rule, ...] = RULES,
     damping: float = 0.85,
-    turns: int = 10,
+    tolerance: float = 0.001,
     block_ratio: float = 2.0,
 ) -> DataFrame:
     """A verdict for every row of ``pages`` (``page_id``, ``url``, ``html``).
@@ -118,7 +128,7 @@ def judge_pages(
         (F.count_if(F.col("verdict") == "allow") / total).alias("trust"),
         (F.count_if(F.col("verdict") == "block") / total).alias("distrust"),
     )
-    ranks = stored(spread(stored(links, "host-links"), stored(seeds, "rule-seeds"), damping, turns), "host-trust")
+    ranks = stored(spread(stored(links, "host-links"), stored(seeds, "rule-seeds"), damping, tolerance), "host-trust")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_host = F.when(distrust > block_ratio * trust, F.lit("block")).otherwise(F.lit("allow"))
     return judged.join(ranks, "host", "left").select(

@@ -328,6 +328,20 @@ def test_links_without_a_scheme_lead_to_other_hosts(spark):
     assert [found[key].verdict for key in (1, 2, 3)] == ["block", "block", "allow"]
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    rows = [(0, "http://a.com/de/1", None), (1, "http://h1.net", '<a href="http://a.com/">')]
+    rows += [(k, f"http://h{k}.net", f'<a href="http://h{k - 1}.net/">') for k in range(2, 14)]
+    found = url_trust.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 14 and all(row.verdict == "block" for row in found)
+
+
+def test_trust_settles_on_a_cycle(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("a", 1.0, 0.0)], "host string, trust double, distrust double")
+    found = by_id(url_trust.spread(links, seeds, 0.5, 0.001), "host")
+    assert (found["a"].trust, found["b"].trust) == (pytest.approx(2 / 3, abs=0.001), pytest.approx(1 / 3, abs=0.001))
+
+
 def test_quality_counts_match_a_plain_version(spark, documents, none):
     # Made-up texts with repeated runs of words and repeated lines.
     more = ["a b c a b c", "a b c d", "x x x x", "l 1\nl 1\n \n \nl 2\nl 1", "# * $ a|b <c>", "a b a b a b c"]
