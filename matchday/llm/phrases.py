@@ -41,22 +41,19 @@ def flagged(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of several texts in a row, each as a number, with what separates texts and pieces as -1."""
+    """The words of several texts of one language in a row, each as a number, with what separates texts and pieces as -1."""
 
-    def __init__(self, languages: pa.Array, texts: pa.Array):
+    def __init__(self, language: str, texts: pa.Array):
         # A full stop can't be in a word, so it may stand for all that ends a piece.
         lists = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), "[.,;:!?\n-\r]", " . "))
-        coded, languages = lists.flatten().dictionary_encode(), languages.dictionary_encode()
-        n = len(coded.dictionary)
-        language = np.repeat(languages.indices.to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
-        keys, places = np.unique(language * n + coded.indices.to_numpy(), return_inverse=True)
-        self.languages, self.texts = languages.dictionary.take(pa.array(keys // n)), coded.dictionary.take(pa.array(keys % n))
+        coded = lists.flatten().dictionary_encode()
+        self.language, self.texts = language, coded.dictionary
         breaks = pc.is_in(self.texts, pa.array(["", "."])).to_numpy(zero_copy_only=False)
-        self.places = np.where(breaks[places], -1, places)
+        numbers = np.where(breaks, -1, np.arange(len(breaks)))
         ends = np.cumsum(pc.list_value_length(lists).to_numpy())[:-1]
-        self.places = np.insert(self.places, ends, -1)
-        pairs = zip(self.languages.cast(pa.binary()).to_pylist(), self.texts.cast(pa.binary()).to_pylist())
-        self.hashes = np.array([xxhash.xxh64_intdigest(b" ".join(pair)) for pair in pairs], dtype=np.uint64)
+        self.places = np.insert(numbers[coded.indices.to_numpy()], ends, -1)
+        seed = xxhash.xxh64_intdigest(language)
+        self.hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in self.texts.cast(pa.binary()).to_numpy(zero_copy_only=False)], dtype=np.uint64)
 
     def counts(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
         """How often each phrase of ``length`` words occurs at ``starts``."""
@@ -76,7 +73,7 @@ class Words:
         if length > 1:
             phrases = pc.binary_join_element_wise(*[self.texts.take(pa.array(column)) for column in found], " ")
         at = slots(*[self.hashes[column] for column in found[:2]]) if length < 3 else np.zeros(len(keys))
-        columns = [self.languages.take(pa.array(found[0])), phrases, pa.array(at.astype(np.int32)), pa.array(counts.astype(np.int64))]
+        columns = [pa.repeat(self.language, len(keys)), phrases, pa.array(at.astype(np.int32)), pa.array(counts.astype(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "slot", "a"])
 
 
@@ -86,7 +83,8 @@ def counted(texts: DataFrame, find, least: int) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_parts(batch, 1):
-                yield from find(Words(part.column(0), part.column(1)))
+                for language in part.column(0).unique():
+                    yield from find(Words(language.as_py(), part.filter(pc.equal(part.column(0), language)).column(1)))
 
     found = texts.mapInArrow(of, COUNTS).groupBy("lang", "phrase", "slot").agg(F.sum("a").alias("a"))
     return stored(found.where(F.col("a") >= least), "phrase-counts")

@@ -22,7 +22,7 @@ PATTERNS = {
     "hex": r"[0-9a-f]{16,}",
     "identifier": r"((?i:user(?:name)?|login|client_?id|account))" + VALUE,
     "key": r"(?<![A-Za-z0-9+/=])(?=[0-9a-f]*[A-Zg-z+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
-    "endpoint": r"""[a-z][a-z0-9+.-]{1,15}://[^\x20\x09-\x0D"'<>]+|(?i:host|endpoint|server)""" + VALUE,
+    "endpoint": r"""(?<![a-z0-9+.-])[a-z][a-z0-9+.-]{1,15}+://[^\x20\x09-\x0D"'<>]+|(?i:host|endpoint|server)""" + VALUE,
 }
 KINDS = [*PATTERNS, "short"]
 ALONE = ("assign", "access", "hex")
