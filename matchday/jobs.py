@@ -19,19 +19,25 @@ from matchday.functions.dates import DEFAULT_AS_OF
 from matchday.plans import (
     accounts,
     catalog,
+    discipline,
+    forecasts,
     matches,
+    people,
     registration,
     requests,
     results,
     schedule,
     teams,
     tournaments,
+    upkeep,
 )
-from matchday.session import fresh_dir
+from matchday.session import fresh_dir, materialize
 from matchday.sources.accounts import read_accounts, write_accounts
+from matchday.sources.platform import ImportedTables
 from matchday.sources.schemas import TABLES
 from matchday.sources.snapshot import APPLIED, applied_posts, export_json, open_league, publish, read_snapshot
 from matchday.streaming import requests as request_stream
+from matchday.streaming import scoreboard as scoreboard_stream
 from matchday.streaming import standings as standings_stream
 
 
@@ -409,6 +415,59 @@ def delete_tournaments(spark: SparkSession, source: str, target: str | None = No
     return registration.deletion_counts(db, read_snapshot(spark, target))
 
 
+# Upkeep
+
+
+def dangling_references(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.upkeep.dangling_references` on the league at ``source``."""
+    return upkeep.dangling_references(open_league(spark, source))
+
+
+def rebuild_standings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild all standings counters from the matches; publish tournament_team and the report on what had drifted."""
+    db = open_league(spark, source)
+    rebuilt = materialize(upkeep.rebuilt_counters(db))
+    target = target or fresh_dir(spark, "rebuild-standings")
+    publish(
+        spark,
+        {"tournament_team": rebuilt.drop("stored"), "standings_drift": upkeep.drift(rebuilt)},
+        target,
+        base=source,
+    )
+    return spark.read.parquet(f"{target}/standings_drift.parquet")
+
+
+def duplicate_people(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.people.duplicate_people` on the league at ``source``."""
+    return people.duplicate_people(open_league(spark, source))
+
+
+def merge_people(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge people entered several times; publish all tables that name people, and who absorbed how many."""
+    merged = people.MergedPeople(open_league(spark, source))
+    target = target or fresh_dir(spark, "merge-people")
+    publish(spark, {**merged.tables, "merged_people": merged.people}, target, base=source)
+    return spark.read.parquet(f"{target}/merged_people.parquet")
+
+
+# Planning and discipline
+
+
+def suspensions(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.discipline.suspensions` on the league at ``source``."""
+    return discipline.suspensions(open_league(spark, source))
+
+
+def draw_fixtures(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.forecasts.draw_fixtures` on the league at ``source``."""
+    return forecasts.draw_fixtures(open_league(spark, source))
+
+
+def title_odds(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.forecasts.title_odds` on the league at ``source``."""
+    return forecasts.title_odds(open_league(spark, source))
+
+
 # Accounts
 
 
@@ -469,6 +528,19 @@ def load_league_snapshot(spark: SparkSession, source: str, target: str | None =
     return rows
 
 
+def import_platform_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str | None = None) -> DataFrame:
+    """Publish the league tables that the platform's own ``tables`` hold, and the assists whose goal is missing.
+
+    See :class:`matchday.sources.platform.ImportedTables`. Returns the
+    imported match events.
+    """
+    found = ImportedTables(tables)
+    target = target or fresh_dir(spark, "import-platform-tables")
+    names = ["match_event", "person", "match_side", "lost_assists"]
+    publish(spark, {name: getattr(found, name) for name in names}, target)
+    return spark.read.parquet(f"{target}/match_event.parquet")
+
+
 def publish_tournament_reports(
     spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
@@ -492,3 +564,8 @@ def stream_standings(spark: SparkSession, source: str, target: str | None = None
 def stream_join_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the join-request stream over the posts available now; rerun with ``target`` to resume."""
     return request_stream.stream_join_requests(spark, source, target)
+
+
+def stream_scoreboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run the scoreboard stream over the match events available now; rerun with ``target`` to resume."""
+    return scoreboard_stream.stream_scoreboard(spark, source, target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.tables import stored
+from matchday.session import stored
 
 
 def _smallest_neighbour(links: DataFrame) -> DataFrame:

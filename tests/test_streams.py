@@ -122,3 +122,16 @@ def test_many_deltas_are_combined_without_changing_outcomes(spark, medium):
     _same(current_outcomes(spark, target), jobs.submit_join_requests(spark, medium))
     versions = RequestVersions(spark, target)
     assert [versions.kind(v) for v in versions.ids()] == ["full", "delta", "full", "delta"]
+
+
+def test_scoreboard_ignores_order_repeats_and_restarts(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in LEAGUE_TABLES:
+        if name != "match_event":
+            read_table(spark, small, name).write.parquet(table_path(folder, name))
+    parts = read_table(spark, small, "match_event").randomSplit([1, 1, 1], seed=3)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/scores"
+    for part in [*parts, parts[0]]:
+        part.coalesce(1).write.mode("append").parquet(table_path(folder, "match_event"))
+        board = jobs.stream_scoreboard(spark, folder, target)
+    _same(board, jobs.stream_scoreboard(spark, small))
