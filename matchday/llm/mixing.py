@@ -51,34 +51,16 @@ def fill_to_weights(sources: DataFrame, max_epochs: int = 3) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.col("weight") * level))
 
 
-def mix_sources(
-    documents: DataFrame,
-    weigh=repeating_weights,
-    id_column: str = "doc_id",
-    max_epochs: int = 3,
-    seed: int = 17,
-) -> DataFrame:
-    """Decide how often each document enters the mix.
-
-    ``documents`` needs the id, ``source`` and ``text``; ``weigh`` adds a
-    ``weight`` to a table of one row per source. Returns per document the id,
-    ``size`` (words), ``source_size``, ``target`` (both of its source) and
-    ``times``. A source enters whole as often as it fits its target; the rest
-    is filled with documents in a seeded random order, so that the words taken
-    miss the target by at most half a document. The same input and seed give
-    the same mix. A null text has size 0, a null source is a source of its
-    own, and a table without any word takes every document once or not at all.
-    """
+def _place(id_column: str, seed: int) -> tuple[Column, Column]:
+    """Where a document stands in its source's seeded random order: a bin, and a number within it."""
     order = F.xxhash64(F.lit(seed), F.col(id_column))
+    return F.pmod(F.shiftrightunsigned(order, 20), F.lit(BINS)).alias("_bin"), order.alias("_order")
+
+
+def _planned(documents: DataFrame, weigh, id_column: str, max_epochs: int, seed: int) -> DataFrame:
+    """Each document's place and size, its source's target, and how often it is taken: ``_whole`` times, and once more if ``_more``."""
     sized = stored(
-        documents.select(
-            F.col(id_column).alias("_id"),
-            "source",
-            word_count(F.col("text")).alias("size"),
-            order.alias("_order"),
-            F.pmod(F.shiftrightunsigned(order, 20), F.lit(BINS)).alias("_bin"),
-        ),
-        "mix-sizes",
+        documents.select(F.col(id_column).alias("_id"), "source", word_count(F.col("text")).alias("size"), *_place(id_column, seed)), "mix-sizes"
     )
     bins = stored(sized.groupBy("source", "_bin").agg(F.sum("size").alias("_bin_size")), "mix-bins")
     sources = bins.groupBy("source").agg(F.sum("_bin_size").alias("size"))
@@ -99,23 +81,54 @@ def mix_sources(
         sized.withColumn("_before", before)
         .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bin") == F.col("_plan_bin")))
         .withColumn("_whole", whole)
-        .select(
-            F.col("_id").alias(id_column),
-            "size",
-            F.col("source_size").cast("long").alias("source_size"),
-            F.col("target").cast("double").alias("target"),
-            (F.col("_whole") + F.when((rest > 0) & (middle <= rest), 1).otherwise(0)).cast("int").alias("times"),
-        )
+        .withColumn("_more", (rest > 0) & (middle <= rest))
+    )
+
+
+def mix_sources(
+    documents: DataFrame,
+    weigh=repeating_weights,
+    id_column: str = "doc_id",
+    max_epochs: int = 3,
+    seed: int = 17,
+) -> DataFrame:
+    """Decide how often each document enters the mix.
+
+    ``documents`` needs the id, ``source`` and ``text``; ``weigh`` adds a
+    ``weight`` to a table of one row per source. Returns per document the id,
+    ``size`` (words), ``source_size``, ``target`` (both of its source) and
+    ``times``. A source enters whole as often as it fits its target; the rest
+    is filled with documents in a seeded random order, so that the words taken
+    miss the target by at most half a document. The same input and seed give
+    the same mix. A null text has size 0, a null source is a source of its
+    own, and a table without any word takes every document once or not at all.
+    """
+    return _planned(documents, weigh, id_column, max_epochs, seed).select(
+        F.col("_id").alias(id_column),
+        "size",
+        F.col("source_size").cast("long").alias("source_size"),
+        F.col("target").cast("double").alias("target"),
+        (F.col("_whole") + F.col("_more").cast("int")).cast("int").alias("times"),
     )
 
 
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``documents`` as the mix has them: a row for each time a document is taken."""
-    times = mix_sources(documents, id_column=id_column, **options)
-    times = times.groupBy(F.col(id_column).alias("_taken")).agg(F.max("times").alias("_times"))
-    chosen = stored(times.where("_times > 0"), "mix-choice")
-    repeated = documents.join(chosen, F.col(id_column).eqNullSafe(F.col("_taken")))
-    return repeated.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*documents.columns)
+def mixed_documents(
+    documents: DataFrame, weigh=repeating_weights, id_column: str = "doc_id", max_epochs: int = 3, seed: int = 17
+) -> DataFrame:
+    """``documents`` as the mix has them: a row for each time a document is taken.
+
+    Options are those of :func:`mix_sources`. What a source takes once more
+    is the beginning of its random order. Its last document there says it
+    all, so texts are read once and never moved; rows that repeat an id are
+    taken alike.
+    """
+    plan = _planned(documents, weigh, id_column, max_epochs, seed)
+    last = F.max(F.when(F.col("_more"), F.struct("_bin", "_order", "_id")))
+    ends = stored(plan.groupBy(F.col("source").alias("_source")).agg(F.max("_whole").alias("_whole"), last.alias("_last")), "mix-ends")
+    more = F.coalesce(F.struct(*_place(id_column, seed), F.col(id_column).alias("_id")) <= F.col("_last"), F.lit(False))
+    taken = documents.join(ends, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_times", F.col("_whole").cast("int") + more.cast("int"))
+    turns = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return taken.where("_times > 0").withColumn("_turn", turns).select(*documents.columns)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
