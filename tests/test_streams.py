@@ -129,7 +129,7 @@ def test_scoreboard_ignores_order_repeats_and_restarts(spark, small):
     for name in LEAGUE_TABLES:
         if name != "match_event":
             read_table(spark, small, name).write.parquet(table_path(folder, name))
-    parts = read_table(spark, small, "match_event").randomSplit([1, 1, 1], seed=3)
+    parts = read_table(spark, small, "match_event").randomSplit([1.0, 1.0, 1.0], seed=3)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/scores"
     for part in [*parts, parts[0]]:
         part.coalesce(1).write.mode("append").parquet(table_path(folder, "match_event"))
