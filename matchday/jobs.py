@@ -23,6 +23,7 @@ from matchday.plans import (
     forecasts,
     matches,
     people,
+    post_log,
     registration,
     requests,
     results,
@@ -35,7 +36,16 @@ from matchday.session import fresh_dir, materialize
 from matchday.sources.accounts import read_accounts, write_accounts
 from matchday.sources.platform import ImportedTables
 from matchday.sources.schemas import TABLES
-from matchday.sources.snapshot import APPLIED, applied_posts, export_json, open_league, publish, read_snapshot
+from matchday.sources.snapshot import (
+    APPLIED,
+    applied_posts,
+    export_json,
+    open_league,
+    path_exists,
+    publish,
+    read_snapshot,
+    snapshot_chain,
+)
 from matchday.streaming import requests as request_stream
 from matchday.streaming import scoreboard as scoreboard_stream
 from matchday.streaming import standings as standings_stream
@@ -415,6 +425,30 @@ def delete_tournaments(spark: SparkSession, source: str, target: str | None = No
     return registration.deletion_counts(db, read_snapshot(spark, target))
 
 
+# All forms together
+
+
+def apply_all_posts(
+    spark: SparkSession, source: str, as_of: dt.date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Apply every post of every form in order; publish all changed tables, the accounts and each post's outcome.
+
+    Accounts are those of the newest snapshot under ``source`` that has any.
+    """
+    db = open_league(spark, source)
+    stores = [path for folder in snapshot_chain(spark, source) if path_exists(spark, path := f"{folder}/accounts.parquet")]
+    log = post_log.PostLog(db, spark.read.parquet(stores[0]) if stores else None, as_of)
+    target = target or fresh_dir(spark, "apply-all-posts")
+    publish(
+        spark,
+        {**log.tables, "accounts": log.accounts, "post_outcomes": log.outcomes, APPLIED: applied_posts(db, *post_log.FORMS)},
+        target,
+        base=source,
+        added=log.added,
+    )
+    return spark.read.parquet(f"{target}/post_outcomes.parquet")
+
+
 # Upkeep
 
 

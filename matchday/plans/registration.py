@@ -43,16 +43,19 @@ class RegisteredTeams:
     Each post gets the next team id, a zeroed standings row, a coach (stored
     as support type CH), a captain person linked to nothing, and its squad by
     position. Person ids continue in seq order: coach, captain, then the squad
-    in the order goalkeepers, defenders, midfielders, forwards.
+    in the order goalkeepers, defenders, midfielders, forwards. ``shifts`` (seq,
+    shift) may say how many person ids others have taken before a post.
     """
 
-    def __init__(self, db: League, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(self, db: League, as_of: dt.date = DEFAULT_AS_OF, shifts: DataFrame | None = None):
         team_posts = posts(db.form_post, "team", "team")
         squad = F.concat(*[_squad(*lists) for lists in SQUAD_LISTS])
         numbered = next_ids(team_posts, "seq", db.team, "team_id").withColumn("squad", squad)
         first_person = F.coalesce(db.person.select(F.max("person_id")).scalar(), F.lit(0))
         sized = running_offset(numbered, "seq", F.size("squad") + F.lit(2), out="_before")
         sized = sized.withColumn("_base", first_person + F.col("_before"))
+        if shifts is not None:
+            sized = sized.join(shifts, "seq").withColumn("_base", F.col("_base") + F.col("shift"))
         base = F.col("_base")
         people = sized.select(
             "seq",

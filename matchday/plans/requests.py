@@ -41,21 +41,23 @@ def jersey_number(text: Column) -> Column:
     return digits_value(F.trim(text))
 
 
-def check_fields(db: League, requests: DataFrame) -> DataFrame:
+def check_fields(
+    db: League, requests: DataFrame, tours: DataFrame | None = None, entries: DataFrame | None = None
+) -> DataFrame:
     """Add ``error`` for the rules a request breaks on its own (all but the duplicate rule).
 
     Adds ``jersey`` (the parsed number) too. Only left joins to distinct key
-    sets are used, so this also runs on a stream.
+    sets are used, so this also runs on a stream. ``tours`` (tr_id) and
+    ``entries`` (team_id, tr_id) may be given with a ``seq``, if they hold for
+    that post alone.
     """
-    tours = db.tournament.select("tr_id").distinct().withColumn("_tour", F.lit(True))
-    entries = (
-        db.tournament_team.select("team_id", "tr_id").distinct().withColumn("_entry", F.lit(True))
-    )
+    tours = db.tournament.select("tr_id").distinct() if tours is None else tours
+    entries = db.tournament_team.select("team_id", "tr_id").distinct() if entries is None else entries
     jersey = jersey_number(F.col("jersey_no"))
     checked = (
         requests.withColumn("jersey", jersey)
-        .join(tours, "tr_id", "left")
-        .join(entries, ["team_id", "tr_id"], "left")
+        .join(tours.withColumn("_tour", F.lit(True)), tours.columns, "left")
+        .join(entries.withColumn("_entry", F.lit(True)), entries.columns, "left")
     )
     error = first_failure(
         [
@@ -133,22 +135,30 @@ def submit_join_requests(db: League) -> DataFrame:
     return SubmittedRequests(db).outcomes
 
 
+def found_decisions(db: League) -> DataFrame:
+    """Decision posts with the request that each one names; others drop out."""
+    return posts(db.form_post, ["approve", "reject"], "decision").join(
+        db.player_request.select(
+            "request_id", "player_name", "jersey_no", "position_to_play", "team_id", "tr_id"
+        ),
+        "request_id",
+    )
+
+
 class Decisions:
     """Approvals and rejections applied in seq order.
 
     Each approval that finds its request creates a new player (ids
     ``max + 2``, ``max + 4``, ... in seq order) on the requested roster; the
-    final status of a request is that of its last decision.
+    final status of a request is that of its last decision. ``found`` may hold
+    the decisions already joined with their requests, and in ``shift`` how many
+    ids others have taken in the meantime.
     """
 
-    def __init__(self, db: League, birth_date: dt.date = APPROVED_BIRTH_DATE):
-        decisions = posts(db.form_post, ["approve", "reject"], "decision")
-        found = decisions.join(
-            db.player_request.select(
-                "request_id", "player_name", "jersey_no", "position_to_play", "team_id", "tr_id"
-            ),
-            "request_id",
-        )
+    def __init__(
+        self, db: League, birth_date: dt.date = APPROVED_BIRTH_DATE, found: DataFrame | None = None
+    ):
+        found = found_decisions(db) if found is None else found
         approvals = materialize(
             next_ids(
                 found.filter(F.col("form") == "approve"),
@@ -159,6 +169,8 @@ class Decisions:
                 empty_base=1029,
             )
         )
+        if "shift" in found.columns:
+            approvals = approvals.withColumn("person_id", F.col("person_id") + F.col("shift"))
         self.approvals = approvals.select("seq", "request_id", "person_id", "team_id", "tr_id")
         last = found.groupBy("request_id").agg(F.max(F.struct("seq", "form"))["form"].alias("_last"))
         status = F.when(F.col("_last") == "approve", F.lit(APPROVED)).when(

@@ -46,14 +46,14 @@ def entry_pairs(db: League) -> DataFrame:
     return db.tournament_team.select("team_id", "tr_id").distinct()
 
 
-def referenced_pairs(results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The roster and entrant pairs a batch of result posts asks about."""
-    roster = results.select(F.inline(F.array(*[
+def referenced_pairs(results: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """The roster and entrant pairs a batch of result posts asks about, with the posts' columns ``keep``."""
+    roster = results.select(*keep, F.inline(F.array(*[
         F.struct(F.col(team).alias("team_id"), F.col(person).alias("player_id"))
         for team, person in [("team1_id", "captain1_id"), ("team2_id", "captain2_id"),
                              ("team1_id", "player_of_match"), ("team2_id", "player_of_match")]
     ]))).distinct()
-    entries = results.select(F.inline(F.array(*[
+    entries = results.select(*keep, F.inline(F.array(*[
         F.struct(F.col(team).alias("team_id"), F.col("tr_id").alias("tr_id"))
         for team in ["team1_id", "team2_id"]
     ]))).distinct()
@@ -73,30 +73,26 @@ def validate_results(
     lookup is a left join to a distinct pair table, never a collected set, so
     a club with a huge roster is just many rows; this also runs on a stream.
     ``roster`` and ``entries`` may be given already cut to the pairs the posts
-    ask about (see :func:`referenced_pairs`).
+    ask about (see :func:`referenced_pairs`). If they have a ``seq``, each pair
+    holds for that post alone.
     """
     roster = roster_pairs(db) if roster is None else roster
     entries = entry_pairs(db) if entries is None else entries
     open_venues = db.venue.filter(F.col("venue_status") == "Y").select("venue_id").distinct()
 
-    def marked(df: DataFrame, names: dict[str, str], flag: str) -> DataFrame:
-        return df.select(*[F.col(a).alias(b) for a, b in names.items()], F.lit(True).alias(flag))
-
-    checked = (
-        results.join(marked(entries, {"team_id": "team1_id", "tr_id": "tr_id"}, "_in1"),
-                     ["team1_id", "tr_id"], "left")
-        .join(marked(entries, {"team_id": "team2_id", "tr_id": "tr_id"}, "_in2"),
-              ["team2_id", "tr_id"], "left")
-        .join(marked(open_venues, {"venue_id": "venue_id"}, "_venue_ok"), "venue_id", "left")
-        .join(marked(roster, {"team_id": "team1_id", "player_id": "captain1_id"}, "_cap1"),
-              ["team1_id", "captain1_id"], "left")
-        .join(marked(roster, {"team_id": "team2_id", "player_id": "captain2_id"}, "_cap2"),
-              ["team2_id", "captain2_id"], "left")
-        .join(marked(roster, {"team_id": "team1_id", "player_id": "player_of_match"}, "_best1"),
-              ["team1_id", "player_of_match"], "left")
-        .join(marked(roster, {"team_id": "team2_id", "player_id": "player_of_match"}, "_best2"),
-              ["team2_id", "player_of_match"], "left")
-    )
+    checked = results
+    for lookup, names, flag in [
+        (entries, {"team_id": "team1_id", "tr_id": "tr_id"}, "_in1"),
+        (entries, {"team_id": "team2_id", "tr_id": "tr_id"}, "_in2"),
+        (open_venues, {"venue_id": "venue_id"}, "_venue_ok"),
+        (roster, {"team_id": "team1_id", "player_id": "captain1_id"}, "_cap1"),
+        (roster, {"team_id": "team2_id", "player_id": "captain2_id"}, "_cap2"),
+        (roster, {"team_id": "team1_id", "player_id": "player_of_match"}, "_best1"),
+        (roster, {"team_id": "team2_id", "player_id": "player_of_match"}, "_best2"),
+    ]:
+        names = names | {"seq": "seq"} if "seq" in lookup.columns else names
+        marked = lookup.select(*[F.col(a).alias(b) for a, b in names.items()], F.lit(True).alias(flag))
+        checked = checked.join(marked, list(names.values()), "left")
     goals1, goals2 = score_parts(F.col("goal_score"))
     missing = F.lit(False)
     for field in RESULT_FIELDS:
@@ -228,16 +224,19 @@ class RecordedResults:
     and ``new_sides`` are the rows appended to match_played and match_side;
     ``tournament_team`` is the updated standings table. The judged posts are
     computed once and stored, since every output is derived from them.
+    ``checked`` may hold posts already passed through :func:`validate_results`.
     """
 
-    def __init__(self, db: League, results: DataFrame | None = None):
-        results = materialize(result_posts(db) if results is None else results)
-        # One pass over the rosters and entrants keeps only the pairs these
-        # posts ask about; the rule joins then meet small stored tables.
-        asked_roster, asked_entries = referenced_pairs(results)
-        roster = materialize(roster_pairs(db).join(asked_roster, ["team_id", "player_id"], "left_semi"))
-        entries = materialize(entry_pairs(db).join(asked_entries, ["team_id", "tr_id"], "left_semi"))
-        checked = materialize(validate_results(db, results, roster, entries))
+    def __init__(self, db: League, results: DataFrame | None = None, checked: DataFrame | None = None):
+        if checked is None:
+            results = materialize(result_posts(db) if results is None else results)
+            # One pass over the rosters and entrants keeps only the pairs these
+            # posts ask about; the rule joins then meet small stored tables.
+            asked_roster, asked_entries = referenced_pairs(results)
+            roster = materialize(roster_pairs(db).join(asked_roster, ["team_id", "player_id"], "left_semi"))
+            entries = materialize(entry_pairs(db).join(asked_entries, ["team_id", "tr_id"], "left_semi"))
+            checked = validate_results(db, results, roster, entries)
+        checked = materialize(checked)
         accepted = materialize(
             next_ids(checked.filter(F.col("error").isNull()), "seq", db.match_played, "match_no")
         )
