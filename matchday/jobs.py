@@ -24,6 +24,7 @@ from matchday.plans import (
     matches,
     people,
     post_log,
+    ratings,
     registration,
     requests,
     results,
@@ -502,6 +503,11 @@ def title_odds(spark: SparkSession, source: str) -> DataFrame:
     return forecasts.title_odds(open_league(spark, source))
 
 
+def team_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Run :func:`matchday.plans.ratings.team_ratings` on the league at ``source``."""
+    return ratings.team_ratings(open_league(spark, source))
+
+
 # Accounts
 
 
