@@ -1,11 +1,12 @@
 """Numbering and running totals in a global order, without a one-task sort.
 
 A ``row_number()`` over an unpartitioned window moves every row into one task.
-Here the order column's range is cut into at most ``buckets`` equal-width
-buckets: each bucket is numbered by its own window, and a small table of
-bucket totals (at most ``buckets`` rows, so it is always safe to broadcast)
-gives each bucket its starting offset. The result is deterministic, so a
-recomputed task after a lost executor yields the same numbers.
+Here the rows are cut at quantiles of the order column into at most ``buckets``
+buckets of about equal size, however unevenly its values are spread: each
+bucket is numbered by its own window, and a small table of bucket totals (at
+most ``buckets`` rows, so it is always safe to broadcast) gives each bucket its
+starting offset. The numbers do not depend on where the cuts are, so a
+recomputed task after a lost executor yields the same ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 16384
+DEFAULT_BUCKETS = 256
+
+
+def quantile_bucket(df: DataFrame, order_col: str, buckets: int) -> Column:
+    """Which of at most ``buckets`` parts of ``df``, about equal in size, a row's ``order_col`` falls into."""
+    shares = [k / buckets for k in range(1, buckets)] or [1.0]
+    cuts = df.agg(F.percentile_approx(order_col, shares).alias("cuts")).scalar()
+    return F.array_position(F.sort_array(F.array_append(cuts, F.col(order_col))), F.col(order_col))
 
 
 def running_offset(
@@ -26,16 +34,10 @@ def running_offset(
     """Add ``out``: the total ``size`` of all rows earlier in ``order_col``.
 
     ``order_col`` must be unique and non-null. ``size`` defaults to 1, which
-    makes ``out`` the number of earlier rows. The bucket width comes from the
-    column's minimum and maximum, computed in one scalar subquery.
+    makes ``out`` the number of earlier rows.
     """
     size = F.lit(1).cast("bigint") if size is None else size.cast("bigint")
-    bounds = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / F.lit(buckets)))
-    keyed = df.withColumn("_size", size).withColumn(
-        "_bucket", F.floor((F.col(order_col) - lo) / width)
-    )
+    keyed = df.withColumn("_size", size).withColumn("_bucket", quantile_bucket(df, order_col, buckets))
     totals = keyed.groupBy("_bucket").agg(F.sum("_size").alias("_bucket_total"))
     starts = totals.select(
         "_bucket",

@@ -11,7 +11,7 @@ from matchday.functions.dates import DEFAULT_AS_OF, MIDNIGHT, as_date
 from matchday.functions.text import null_text, or_default
 from matchday.operators.people import players
 from matchday.operators.sides import named_matches
-from matchday.plans.teams import first_tournament
+from matchday.plans.teams import with_first_tournament
 from matchday.sources.league import League
 
 # Marks used in the timeline labels.
@@ -42,14 +42,13 @@ def match_summary(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
     venues = db.venue.select("venue_id", F.col("venue_name").alias("venue"))
     resolved = matches.join(venues, "venue_id").join(best, "player_of_match")
-    tours = first_tournament(db, resolved).select("match_no", F.col("tr_name").alias("tournament"))
-    return resolved.join(tours, "match_no").select(
+    return with_first_tournament(db, resolved).select(
         "match_no",
         "team_id1",
         "team1",
         "team_id2",
         "team2",
-        "tournament",
+        F.col("tr_name").alias("tournament"),
         "play_stage",
         "play_date",
         F.lit(MIDNIGHT).alias("kickoff"),

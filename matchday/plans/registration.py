@@ -48,7 +48,7 @@ class RegisteredTeams:
     """
 
     def __init__(self, db: League, as_of: dt.date = DEFAULT_AS_OF, shifts: DataFrame | None = None):
-        team_posts = posts(db.form_post, "team", "team")
+        team_posts = materialize(posts(db.form_post, "team", "team"))
         squad = F.concat(*[_squad(*lists) for lists in SQUAD_LISTS])
         numbered = next_ids(team_posts, "seq", db.team, "team_id").withColumn("squad", squad)
         first_person = F.coalesce(db.person.select(F.max("person_id")).scalar(), F.lit(0))
@@ -56,6 +56,7 @@ class RegisteredTeams:
         sized = sized.withColumn("_base", first_person + F.col("_before"))
         if shifts is not None:
             sized = sized.join(shifts, "seq").withColumn("_base", F.col("_base") + F.col("shift"))
+        sized = materialize(sized)
         base = F.col("_base")
         people = sized.select(
             "seq",
@@ -86,11 +87,9 @@ class RegisteredTeams:
                 )
             ),
         )
-        numbered = materialize(numbered)
-        people = materialize(people)
         self.people = people
-        self.new_team = numbered.select("team_id", "team_name")
-        self.new_entries = numbered.select(
+        self.new_team = sized.select("team_id", "team_name")
+        self.new_entries = sized.select(
             "team_id",
             "tr_id",
             "team_group",

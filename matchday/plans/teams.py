@@ -202,11 +202,12 @@ def red_cards(db: League, dedupe: bool = False) -> DataFrame:
     )
 
 
-def first_tournament(db: League, matches: DataFrame) -> DataFrame:
-    """``match_no, tr_id, tr_name`` of the lowest existing tournament either team entered.
+def with_first_tournament(db: League, matches: DataFrame) -> DataFrame:
+    """``matches`` with ``tr_id, tr_name`` of the lowest existing tournament either team entered.
 
-    Each team's lowest tournament is found once, so a match needs two lookups
-    instead of a join with every membership of both teams.
+    Rows need both team ids; those whose teams entered none drop out. Each
+    team's lowest tournament is found once, so a row needs two lookups instead
+    of a join with every membership of both teams.
     """
     lowest = (
         db.tournament_team.select("team_id", "tr_id")
@@ -217,21 +218,16 @@ def first_tournament(db: League, matches: DataFrame) -> DataFrame:
     l1 = lowest.select(F.col("team_id").alias("team_id1"), F.col("first_tr").alias("tr1"))
     l2 = lowest.select(F.col("team_id").alias("team_id2"), F.col("first_tr").alias("tr2"))
     return (
-        matches.select("match_no", "team_id1", "team_id2")
-        .join(l1, "team_id1", "left")
+        matches.join(l1, "team_id1", "left")
         .join(l2, "team_id2", "left")
-        .select("match_no", F.least("tr1", "tr2").alias("tr_id"))
+        .select(*matches.columns, F.least("tr1", "tr2").alias("tr_id"))
         .filter(F.col("tr_id").isNotNull())
         .join(db.tournament.select("tr_id", "tr_name"), "tr_id")
     )
 
 
 def _red_cards_once_lines(db: League) -> DataFrame:
-    # Each match's first tournament comes from the match table, so the large
-    # event table is read once.
-    firsts = first_tournament(db, db.match_played)
-    entries = _cards_in_matches(db).join(firsts.select("match_no", "tr_name"), "match_no")
-    return _card_lines(db, entries)
+    return _card_lines(db, with_first_tournament(db, _cards_in_matches(db)))
 
 
 def red_cards_once(db: League) -> DataFrame:

@@ -18,16 +18,20 @@ STANDINGS_COLUMNS = [
     "match_played", "won", "draw", "lost", "points", "goal_diff",
 ]
 
+# Teams of one tournament that are level and ranked in one task, at most.
+IDS_IN_BLOCK = 10_000
+
 
 def rank_table(tournament_team: DataFrame, team: DataFrame, split_ties: bool = False) -> DataFrame:
     """Rank stored counters within each tournament: points, then goal difference, then id.
 
     Teams missing from ``team`` drop out; ``team_group`` is ignored. One
     window per tournament sorts each table in one task. With ``split_ties``
-    a tournament is cut into its groups of equal points and goal difference:
-    each group is numbered by team id in its own task and offset by the
-    number of teams in better groups (an aggregate per group), so a
-    tournament with a very large field is spread over many tasks.
+    a tournament is cut into its groups of equal points and goal difference,
+    and these into blocks of ids: each block is numbered by team id in its own
+    task and offset by the number of teams in earlier blocks (an aggregate per
+    block), so a very large field is spread over many tasks even while all
+    teams are level.
     """
     table = tournament_team.join(team.select("team_id", "team_name"), "team_id")
     if not split_ties:
@@ -37,11 +41,12 @@ def rank_table(tournament_team: DataFrame, team: DataFrame, split_ties: bool = F
             [F.col("points").desc(), F.col("goal_diff").desc(), F.col("team_id").asc()],
         )
         return ranked.select(*STANDINGS_COLUMNS)
-    tie = ["tr_id", "points", "goal_diff"]
+    table = table.withColumn("_block", F.floor(F.col("team_id") / IDS_IN_BLOCK))
+    tie = ["tr_id", "points", "goal_diff", "_block"]
     groups = table.groupBy(*tie).agg(F.count(F.lit(1)).alias("_size"))
     better = (
         Window.partitionBy("tr_id")
-        .orderBy(F.col("points").desc(), F.col("goal_diff").desc())
+        .orderBy(F.col("points").desc(), F.col("goal_diff").desc(), "_block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     groups = groups.withColumn("_before", F.coalesce(F.sum("_size").over(better), F.lit(0)))

@@ -9,11 +9,11 @@ order. When a batch only holds posts later than everything judged so far,
 its posts are judged against the current request table (stored requests
 plus those accepted earlier), and the batch is published as a *delta*
 version: its own outcomes and accepted requests. A batch that holds a late
-post can change verdicts and ids of posts already judged, so then the whole
-log is judged again and published as a *full* version; the same happens
-every ``compact_every`` deltas, which also keeps the number of small files
-bounded. The current state is the latest full version plus the deltas after
-it. Published folders are never rewritten: a retried batch finds them in
+post can change verdicts and ids of later posts already judged, so then the log
+is judged again from that post on, and published with the earlier outcomes as a
+*full* version. Every ``compact_every`` deltas the outcomes so far are joined
+into a full version too, which keeps the number of small files bounded. The
+current state is the latest full version plus the deltas after it. Published folders are never rewritten: a retried batch finds them in
 place and does nothing.
 """
 
@@ -137,9 +137,19 @@ def start_request_stream(
         # Named one by one: a run that was killed may have left a half-written log beside them.
         logs = [f"{target}/log/{number}/{LOG}.parquet" for number in range(batch_id + 1)]
         everything = spark.read.parquet(*[path for path in logs if path_exists(spark, path)])
-        judged = SubmittedRequests(db, checked=everything)
         top = everything.agg(F.max("seq")).first()[0]
-        _publish_version(spark, folder, "full", top, judged.outcomes, judged.new_requests)
+        if not current:
+            judged = SubmittedRequests(db, checked=everything)
+            _publish_version(spark, folder, "full", top, judged.outcomes, judged.new_requests)
+            return
+        # Ids follow seq, so the requests accepted before the late post are those up to its last id.
+        settled = versions.read(OUTCOMES, current).where(F.col("seq") < lo)
+        last_id = settled.agg(F.max("request_id")).first()[0]
+        accepted = versions.read(ACCEPTED, current).where(F.col("request_id") <= F.lit(last_id).cast("bigint"))
+        table = db.player_request.unionByName(accepted)
+        judged = SubmittedRequests(db.replace(player_request=table), checked=everything.where(F.col("seq") >= lo))
+        outcomes = settled.unionByName(judged.outcomes)
+        _publish_version(spark, folder, "full", top, outcomes, accepted.unionByName(judged.new_requests))
 
     writer = (
         checked_request_stream(db, stream)

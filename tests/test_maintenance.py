@@ -10,7 +10,7 @@ import random
 from pyspark.sql import functions as F
 
 from leagues import D, entry, league, match, person, player, post, request_post, result_post
-from matchday.operators.ordering import next_ids, number_rows, running_offset
+from matchday.operators.ordering import next_ids, number_rows, quantile_bucket, running_offset
 from matchday.plans import accounts, registration, requests, results
 
 
@@ -245,7 +245,7 @@ def test_ordering_matches_a_plain_sort_for_any_bucket_count(spark):
     for s in sorted(seqs):
         running[s] = total
         total += sizes[s]
-    for buckets in (1, 3, 64, 100_000):
+    for buckets in (1, 3, 64, 1000):
         got_n = {r["seq"]: r["n"] for r in number_rows(df, "seq", buckets=buckets).collect()}
         assert got_n == expected_n
         got_off = {r["seq"]: r["offset"]
@@ -256,6 +256,14 @@ def test_ordering_matches_a_plain_sort_for_any_bucket_count(spark):
     assert sorted(r["id"] for r in ids.collect()) == list(range(1, 501))
 
 
+def test_far_outlying_values_do_not_fill_one_bucket(spark):
+    seqs = [-10**17, *range(1, 2001), *range(10**12, 10**12 + 2000), 10**18]
+    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint").repartition(5)
+    sizes = [r["count"] for r in df.groupBy(quantile_bucket(df, "seq", 16)).count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 2 * len(seqs) / 16
+    assert {r["seq"]: r["n"] for r in number_rows(df, "seq").collect()} == {s: i + 1 for i, s in enumerate(seqs)}
+
+
 def test_signups_against_an_existing_store(spark):
     db = league(spark, form_post=[post(1, "signup", signup=("old", "Again", None)),
                                   post(2, "signup", signup=("new", "New", None)),
