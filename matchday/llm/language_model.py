@@ -1,28 +1,35 @@
 """Scoring texts with a hierarchical Pitman-Yor model of words after words.
 
-Each word has a restaurant in each language, whose customers are the words that
-follow it there. Whoever opens a table in it becomes a customer of the
-language's restaurant, and who opens one there a customer of the restaurant
-that all languages share. Who opens a table in that one orders any word of the
-vocabulary, or an unknown one, with equal chances. A word is thus predicted from
-the word before it, then from its language, then from all languages.
-
-Seating is sampled by Gibbs: all customers leave and are seated anew, given the
-sizes of the restaurants and the chances of the dishes after the last sweep.
-These are kept by language and word and joined to the pairs of words. A pair's
-seating follows from them and its own random numbers, so it is computed again
-where it is needed and a repeated task gives the same one.
+A word is predicted in the restaurant of its context, which is the language and
+the word before it. Its customers are the words that follow there. Whoever opens
+a table in it becomes a customer of the language's restaurant, and who opens one
+there a customer of the restaurant that all languages share. Who opens a table
+in that one orders any word of the vocabulary, or an unknown one, with equal
+chances.
+
+Previous words are told apart by part of their hash: a language has ``SLOTS``
+contexts, each of them in practice one frequent word and a few rare ones. The
+sizes of all restaurants therefore fit into small arrays, while the counts of
+words after contexts grow with the corpus.
+
+Those counts are dealt into buckets by word, so that all tables with a word are
+in one bucket. Seating is sampled by Gibbs: all customers leave and are seated
+anew, given the sizes of the restaurants after the last sweep. A bucket's
+seating follows from those sizes and its own random numbers, so it is computed
+again where it is needed and a repeated task gives the same one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.bpe import in_parts
@@ -32,6 +39,14 @@ BURN_IN, SAMPLES = 2, 3
 CONCENTRATION = 1.0
 # Customers that are seated singly before they come in groups.
 ONE_BY_ONE = 64
+# Contexts of a language, and languages with restaurants of their own; rarer languages share one set.
+SLOTS, LANGUAGES = 1 << 14, 64
+# Bytes of text for each bucket of words.
+TEXT_IN_BUCKET = 48_000_000
+# A word after a context is common if it makes up this part of all tokens. There can't be more of them
+# than that, so their chances are sent to every task, and only other tokens move to their bucket.
+COMMON = 1 << 19
+NO_ID = -(1 << 63)
 
 
 def uniform(seeds: np.ndarray, step: int) -> np.ndarray:
@@ -51,29 +66,148 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     one at first; later ones come in groups that open the expected number of
     tables, rounded at random.
     """
-    order = np.argsort(-customers, kind="stable")
+    result = np.minimum(customers, 1).astype(np.float64)
+    many = np.flatnonzero(customers > 1)  # a single customer always has one table
+    order = many[np.argsort(-customers[many], kind="stable")]
     left, pull, seeds = customers[order], pull[order], seeds[order]
-    tables, seated, step = (left > 0).astype(np.float64), 1, sweep * 1000
+    tables, seated, step = np.ones(len(order)), 1, sweep * 1000
     while (some := int(np.searchsorted(-left, -seated))) > 0:
         group = np.minimum(left[:some], seated + max(1, seated // 4) if seated >= ONE_BY_ONE else seated + 1) - seated
         taken = np.maximum(seated + (group - 1) / 2 - discount * tables[:some], 1e-9)
         opened = group * pull[:some] / (pull[:some] + taken)
         tables[:some] += np.floor(opened + uniform(seeds[:some], step))
         seated, step = seated + int(group.max()), step + 1
-    result = np.empty_like(tables)
     result[order] = np.minimum(tables, left)
     return result
 
 
-def seating(discount: float, sweep: int) -> Callable[..., Column]:
-    """``seat`` for columns: customers, pull and seed."""
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any of the ``columns``."""
+    changes = [np.r_[np.ones(min(1, len(x)), dtype=bool), x[1:] != x[:-1]] for x in columns]
+    return reduce(np.logical_or, changes)
 
-    @F.arrow_udf("double")
-    def tables(customers: pa.Array, pull: pa.Array, seeds: pa.Array) -> pa.Array:
-        counts = customers.to_numpy(zero_copy_only=False).astype(np.float64)
-        return pa.array(seat(counts, pull.to_numpy(zero_copy_only=False), discount, seeds.to_numpy(zero_copy_only=False), sweep))
 
-    return tables
+class Counts(NamedTuple):
+    """How often words follow contexts, for some words; and which words the languages have."""
+
+    words: np.ndarray  # ascending hashes
+    word: np.ndarray  # by word and language: the word's place in ``words``
+    language: np.ndarray
+    own: np.ndarray  # by word and context: the place of its word and language
+    context: np.ndarray
+    n: np.ndarray
+
+    @staticmethod
+    def of(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> Counts:
+        """From distinct pairs in ascending order."""
+        language = context // SLOTS
+        new_word, new_own = _starts(word), _starts(word, language)
+        return Counts(word[new_word], (np.cumsum(new_word) - 1)[new_own], language[new_own], np.cumsum(new_own) - 1, context, n)
+
+    def by_own(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.own, values, len(self.word))
+
+    def by_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, values, len(self.words))
+
+
+class Seating(NamedTuple):
+    """Tables of each word in the restaurants of its contexts, of its languages, and in the shared one."""
+
+    contexts: np.ndarray
+    languages: np.ndarray
+    shared: np.ndarray
+
+
+class Sizes(NamedTuple):
+    """All tables of each context's and each language's restaurant, and of the shared one."""
+
+    contexts: np.ndarray
+    languages: np.ndarray
+    shared: float
+
+    @property
+    def guests(self) -> np.ndarray:
+        """Customers of each language's restaurant."""
+        return self.contexts.reshape(-1, SLOTS).sum(axis=1)
+
+
+class Model(NamedTuple):
+    """All that is needed to seat the customers of a bucket, or to predict its words."""
+
+    customers: np.ndarray  # of each context
+    size: int  # of the vocabulary
+    discounts: Seating
+    sizes: list[Sizes]  # at first, and after each sweep
+
+    @property
+    def total(self) -> int:
+        return int(self.customers.sum())
+
+    def seatings(self, counts: Counts) -> Iterator[Seating]:
+        """The first seating, with one table for each dish, and those after each sweep."""
+        seated = Seating(*(np.ones(len(x)) for x in (counts.n, counts.word, counts.words)))
+        seeds = counts.words[counts.word] + counts.language.astype(np.uint64)
+        pair_seeds = counts.words[counts.word[counts.own]] ^ (counts.context.astype(np.uint64) << np.uint64(40))
+        yield seated
+        for sweep, sizes in enumerate(self.sizes):
+            shared = self.shared_chance(counts.by_word(seated.languages), seated.shared, sizes)
+            own = self.own_chance(counts.by_own(seated.contexts), seated.languages, shared[counts.word], counts.language, sizes)
+            pull = (CONCENTRATION + self.discounts.contexts * sizes.contexts[counts.context]) * own[counts.own]
+            contexts = seat(counts.n, pull, self.discounts.contexts, pair_seeds, sweep)
+            pull = (CONCENTRATION + self.discounts.languages * sizes.languages[counts.language]) * shared[counts.word]
+            languages = seat(counts.by_own(contexts), pull, self.discounts.languages, seeds, sweep)
+            pull = np.full(len(shared), (CONCENTRATION + self.discounts.shared * sizes.shared) / (self.size + 1))
+            seated = Seating(contexts, languages, seat(counts.by_word(languages), pull, self.discounts.shared, counts.words, sweep))
+            yield seated
+
+    def shared_chance(self, guests: np.ndarray, tables: np.ndarray, sizes: Sizes) -> np.ndarray:
+        new = (CONCENTRATION + self.discounts.shared * sizes.shared) / (self.size + 1)
+        return (guests - self.discounts.shared * tables + new) / (CONCENTRATION + sizes.languages.sum())
+
+    def own_chance(
+        self, guests: np.ndarray, tables: np.ndarray, shared: np.ndarray, language: np.ndarray, sizes: Sizes
+    ) -> np.ndarray:
+        new = (CONCENTRATION + self.discounts.languages * sizes.languages[language]) * shared
+        return (guests - self.discounts.languages * tables + new) / (CONCENTRATION + sizes.guests[language])
+
+    def predictor(self, counts: Counts) -> Predictor:
+        kept = list(zip(self.sizes, self.seatings(counts)))[-SAMPLES:]
+        return Predictor(self, counts, kept, counts.by_own(counts.n))
+
+
+class Predictor(NamedTuple):
+    """The chances of a bucket's words, averaged over the samples."""
+
+    model: Model
+    counts: Counts
+    samples: list[tuple[Sizes, Seating]]
+    own_counts: np.ndarray
+
+    def rate(self, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often training has each ``word``, and its chance to follow ``context``."""
+        counts, language = self.counts, context // SLOTS
+
+        def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            """Places of ``wanted`` in ascending ``keys``, or the place after the last one."""
+            places = np.searchsorted(keys, wanted)
+            return np.where(np.r_[keys, keys[:1]][places] == wanted, places, len(keys)) if len(keys) else places
+
+        at = look_up(counts.words, word)
+        own = look_up(counts.word * LANGUAGES + counts.language, at * LANGUAGES + language)
+        contexts = LANGUAGES * SLOTS
+        pair = look_up(counts.word[counts.own] * contexts + counts.context, at * contexts + context)
+
+        def of(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+            return np.r_[values, 0.0][places]
+
+        chance, less = np.zeros(len(word)), self.model.discounts.contexts
+        for sizes, seated in self.samples:
+            shared = self.model.shared_chance(of(counts.by_word(seated.languages), at), of(seated.shared, at), sizes)
+            guests, tables = of(counts.by_own(seated.contexts), own), of(seated.languages, own)
+            new = (CONCENTRATION + less * sizes.contexts[context]) * self.model.own_chance(guests, tables, shared, language, sizes)
+            chance += of(counts.n - less * seated.contexts, pair) + new
+        return of(counts.by_word(self.own_counts), at), chance / len(self.samples) / (CONCENTRATION + self.model.customers[context])
 
 
 def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -87,127 +221,199 @@ def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([flat, pa.array([""], flat.type)]).take(pa.array(places)), sizes + full
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """Every token of ``text`` after the one before it: ``row``, ``language``, ``training``, ``before``, ``word``.
+def tokens_in(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the context and the text's place of every token. A text starts after an end."""
+    tokens, sizes = words_in(texts)
+    coded = tokens.cast(pa.binary()).dictionary_encode()
+    codes = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()], dtype=np.uint64)
+    words, place = codes[coded.indices.to_numpy()], np.repeat(np.arange(len(sizes)), sizes)
+    before = np.r_[np.uint64(xxhash.xxh64_intdigest(b"")), words][:-1]
+    return words, languages[place] * SLOTS + (before % np.uint64(SLOTS)).astype(np.int64), place
 
-    Words are 64-bit hashes. A text starts after an end.
-    """
-    end = np.uint64(xxhash.xxh64_intdigest(b""))
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_parts(batch, 3):
-                tokens, sizes = words_in(part.column(3))
-                coded = tokens.cast(pa.binary()).dictionary_encode()
-                codes = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()], dtype=np.uint64)
-                words = codes[coded.indices.to_numpy()]
-                before = np.r_[end, words][:-1]
-                place = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-                columns = [part.column(k).take(place) for k in range(3)]
-                columns += [pa.array(x.view(np.int64)) for x in (before, words)]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "language", "training", "before", "word"])
+def in_order(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in ascending order with the sums of ``n``."""
+    order = np.lexsort((context, word))
+    word, context = word[order], context[order]
+    first = np.flatnonzero(_starts(word, context))
+    return word[first], context[first], np.add.reduceat(n[order], first) if len(first) else n
+
 
-    rows = texts.select("row", "language", "training", "text")
-    return rows.mapInArrow(of, "row long, language string, training boolean, before long, word long")
+PACKED = "bucket int, size long, word binary, context binary, value binary"
+ARROW_PACKED = pa.schema([("bucket", pa.int32()), ("size", pa.int64()), *((x, pa.binary()) for x in ("word", "context", "value"))])
+SUMS = {"row": pa.int64(), "n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
 
 
-def by_word(pairs: DataFrame, follows: dict[str, Column], leads: dict[str, Column]) -> DataFrame:
-    """Sums by ``language`` and ``word``: of ``follows`` where it is a pair's second word, of ``leads`` where its first."""
+def pack(bucket: int, word: np.ndarray, context: np.ndarray, value: np.ndarray) -> dict:
+    """A row of ``PACKED``: three columns of numbers, compressed, as single rows would take several times the space."""
+    columns = {"word": word.astype("<u8"), "context": context.astype("<i4"), "value": value.astype("<i8")}
+    return {"bucket": bucket, "size": len(word)} | {
+        name: pa.compress(column.tobytes(), "zstd", asbytes=True) for name, column in columns.items()
+    }
 
-    def role(word: str, own: dict[str, Column]) -> Column:
-        sums = [own.get(name, F.lit(0)).cast("double").alias(name) for name in (*follows, *leads)]
-        return F.struct(F.col(word).alias("word"), *sums)
 
-    roles = pairs.select("language", F.explode(F.array(role("word", follows), role("before", leads))).alias("role"))
-    return roles.select("language", "role.*").groupBy("language", "word").agg(*[F.sum(x).alias(x) for x in (*follows, *leads)])
+def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def column(name: str, kind: str) -> np.ndarray:
+        size = row["size"] * np.dtype(kind).itemsize
+        return np.frombuffer(pa.decompress(row[name], size, "zstd", asbytes=True), kind)
 
+    return column("word", "<u8"), column("context", "<i4").astype(np.int64), column("value", "<i8")
 
-def discount(table: DataFrame, column: str) -> float:
-    """The usual estimate from the numbers of counts of one and of two."""
-    once, twice = table.select(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
-    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
 
+def dealt(buckets: int, word: np.ndarray, context: np.ndarray, value: np.ndarray) -> Iterator[dict]:
+    """Rows of ``PACKED``, one for each bucket that has any of the words, which are in ascending order."""
+    bucket = (word >> np.uint64(32)) % np.uint64(buckets)
+    for k in np.unique(bucket):
+        here = bucket == k
+        yield pack(int(k), word[here], context[here], value[here])
 
-def with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``pairs`` with the sizes of the first word's restaurant and the chances of the second word in the language."""
-    leads = words.select("language", F.col("word").alias("before"), "customers", "opened")
-    follows = words.select("language", "word", "count", "chance")
-    return pairs.join(leads, ["language", "before"]).join(follows, ["language", "word"])
+
+def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
+    """How often words follow contexts in all ``texts``: a row of ``PACKED`` for each bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_parts(batch):
+                word, context, _ = tokens_in(part.column(1), part.column(0).to_numpy())
+                counted = in_order(word, context, np.ones(len(word), dtype=np.int64))
+                yield pa.RecordBatch.from_pylist(list(dealt(buckets, *counted)), ARROW_PACKED)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [unpack(row) for batch in batches for row in batch.to_pylist()]
+        if found:
+            word, context, n = in_order(*(np.concatenate(column) for column in zip(*found)))
+            bucket = int(word[0] >> np.uint64(32)) % buckets
+            yield pa.RecordBatch.from_pylist([pack(bucket, word, context, n)], ARROW_PACKED)
+
+    counted = texts.select("language", "text").mapInArrow(count, PACKED)
+    return counted.repartitionById(buckets, F.col("bucket")).mapInArrow(add, PACKED)
+
+
+def fit(pairs: DataFrame, languages: int) -> Model:
+    """Sample the seating of all ``pairs``; only sums by restaurant come back from a sweep."""
+    contexts = languages * SLOTS
+
+    def told(model: Model) -> np.ndarray:
+        """Tables by context, by language and in the shared restaurant; at first also what the model starts from."""
+
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                counts = Counts.of(*unpack(row))
+                *_, last = model.seatings(counts)
+                found = [
+                    np.bincount(counts.context, last.contexts, contexts),
+                    np.bincount(counts.language, last.languages, languages),
+                    [last.shared.sum()],
+                ]
+                if not model.sizes:
+                    guests = counts.n, counts.by_own(last.contexts), counts.by_word(last.languages)
+                    found += [[(x == k).sum() for x in guests for k in (1, 2)], np.bincount(counts.context, counts.n, contexts)]
+                sums = np.concatenate(found).astype(np.float64)
+                some = np.flatnonzero(sums)
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["place", "n"])
+
+        summed = pairs.mapInArrow(of, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        result = np.zeros(2 * contexts + languages + 7)
+        result[summed["place"].to_numpy()] = summed["n"].to_numpy()
+        return result
+
+    def sizes(found: np.ndarray) -> Sizes:
+        return Sizes(found[:contexts], found[contexts : contexts + languages], found[contexts + languages])
+
+    first = told(Model(np.zeros(contexts), 0, Seating(0, 0, 0), []))
+    once_and_twice = first[contexts + languages + 1 :][:6].reshape(3, 2)
+    # The usual estimate from the numbers of counts of one and of two.
+    discounts = [min(0.95, max(0.1, once / max(1, once + 2 * twice))) for once, twice in once_and_twice]
+    model = Model(first[-contexts:], int(sizes(first).shared), Seating(*discounts), [sizes(first)])
+    for _ in range(BURN_IN + SAMPLES):
+        model = model._replace(sizes=[*model.sizes, sizes(told(model))])
+    return model
+
+
+def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each word and context."""
+    return word ^ (context.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def common_pairs(pairs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in ascending order, words' counts and chances of the pairs that make up a ``COMMON``-th of all tokens."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            word, context, n = unpack(row)
+            common = n * COMMON >= model.total
+            count, chance = model.predictor(Counts.of(word, context, n)).rate(word[common], context[common])
+            columns = [pair_keys(word[common], context[common]).view(np.int64), count, chance]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "count", "chance"])
+
+    found = pairs.mapInArrow(of, "key long, count double, chance double").toArrow()
+    key, count, chance = (found[name].to_numpy() for name in ("key", "count", "chance"))
+    order = np.argsort(key.view(np.uint64))
+    return key.view(np.uint64)[order], count[order], chance[order]
 
 
-def pair_chances(pairs: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each pair's ``chance``, that ``word`` follows ``before``, and the second word's ``count`` in all languages.
+def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int) -> DataFrame:
+    """Partial sums over the tokens of each ``row``: ``n``, ``known``, ``base``, ``score``.
 
-    ``pairs`` has ``language``, ``before``, ``word`` and ``n``, how often
-    training texts have the pair; it may be 0. Also returns the number of
-    tokens in training and that of different ones.
+    Common tokens are rated where the text is read. The others are dealt into
+    buckets, each of which first gets its counts and then tokens to rate.
     """
-    n, every_language = F.col("n"), Window.partitionBy("word")
-    held, lone = (n > 0).cast("int"), (n == 1).cast("int")
-    words = by_word(
-        pairs,
-        {"own_count": n, "guests": held, "lone_guests": lone},
-        {"customers": n, "tables_opened": held, "lone_opened": lone},
-    )
-    words = words.withColumn("count", F.sum("own_count").over(every_language)).withColumn("tables", F.least("guests", F.lit(1.0)))
-    words = words.withColumn("everyone", F.sum("tables").over(every_language)).withColumn("shared", F.least("everyone", F.lit(1.0)))
-    none = F.array().cast("array<double>")
-    first = F.col("language") == F.min("language").over(every_language)
-    words = stored(words.withColumn("first", first).withColumns({"opened": none, "chance": none}), "language-words")
-    total, size = words.agg(F.coalesce(F.sum("own_count"), F.lit(0.0)), F.count_if(F.expr("first and count > 0"))).first()
-    pair_discount, own_discount = discount(pairs, "n"), discount(words, "guests")
-    shared_discount = discount(words.where("first"), "everyone")
-
-    def left(customers: str, tables: str, less: float) -> Column:
-        return F.greatest(F.col(customers) - less * F.col(tables), F.lit(0.0))
-
-    def rated(words: DataFrame) -> tuple[DataFrame, float]:
-        """Add the sweep's restaurant sizes and chances; also returns the weight of a new table in the shared restaurant."""
-        sums = words.groupBy("language").agg(F.sum("guests").alias("all_guests"), F.sum("tables").alias("all_tables"))
-        sums = stored(sums, "language-sizes")
-        customers = sums.agg(F.sum("all_tables")).first()[0] or 0.0
-        tables = words.where("first").agg(F.sum("shared")).first()[0] or 0.0
-        new = (CONCENTRATION + shared_discount * tables) / (size + 1)
-        shared = (left("everyone", "shared", shared_discount) + new) / (CONCENTRATION + customers)
-        pull = (CONCENTRATION + own_discount * F.col("all_tables")) * F.col("shared_chance")
-        chance = (left("guests", "tables", own_discount) + F.col("pull")) / (CONCENTRATION + F.col("all_guests"))
-        words = words.join(F.broadcast(sums), "language").withColumn("shared_chance", shared).withColumn("pull", pull)
-        added = {"opened": F.concat("opened", F.array("tables_opened")), "chance": F.concat("chance", F.array(chance))}
-        return words.withColumns(added).drop("all_guests", "all_tables", "shared_chance"), new
-
-    def seated(met: DataFrame, sweep: int) -> Column:
-        """The tables of each pair after a sweep, given what the one before left."""
-        pull = (CONCENTRATION + pair_discount * F.col("opened")[sweep]) * F.col("chance")[sweep]
-        return seating(pair_discount, sweep)(n, pull, F.xxhash64("language", "before", "word"))
-
-    words, new = rated(words)
-    repeated = stored(pairs.where("n > 1"), "repeated-pairs")  # a single customer always has one table
-    for sweep in range(BURN_IN + SAMPLES):
-        met = with_words(repeated, words)
-        tables = met.select("language", "before", "word", seated(met, sweep).alias("tables"))
-        moved = by_word(tables, {"guests": F.col("tables")}, {"tables_opened": F.col("tables")})
-        words = words.drop("guests", "tables_opened", "tables", "everyone", "shared").join(moved, ["language", "word"], "left")
-        words = words.withColumns(
-            {
-                "guests": F.col("lone_guests") + F.coalesce("guests", F.lit(0.0)),
-                "tables_opened": F.col("lone_opened") + F.coalesce("tables_opened", F.lit(0.0)),
-            }
-        )
-        words = words.withColumn("tables", seating(own_discount, sweep)("guests", "pull", F.xxhash64("language", "word")))
-        words = words.withColumn("everyone", F.sum("tables").over(every_language))
-        words = words.withColumn("shared", seating(shared_discount, sweep)("everyone", F.lit(new), "word"))
-        words, new = rated(stored(words.drop("pull"), "language-words"))
-
-    met = with_words(pairs, stored(words.select("language", "word", "count", "customers", "opened", "chance"), "word-chances"))
-    last = range(BURN_IN, BURN_IN + SAMPLES)
-    met = met.withColumns({f"tables_{sweep}": seated(met, sweep) for sweep in last})
-    weights = [
-        left("n", f"tables_{sweep}", pair_discount)
-        + (CONCENTRATION + pair_discount * F.col("opened")[sweep + 1]) * F.col("chance")[sweep + 1]
-        for sweep in last
-    ]
-    chance = sum(weights[1:], weights[0]) / SAMPLES / (CONCENTRATION + F.col("customers"))
-    return met.select("language", "before", "word", "count", chance.alias("chance")), int(total), size
+    shared = texts.sparkSession.sparkContext.broadcast((model, common_pairs(pairs, model)))
+    base_total = model.total + model.size + 1
+    schema = pa.schema([("kind", pa.int32()), *ARROW_PACKED, *SUMS.items()])
+    sums_type = "row long, n long, known long, base double, score double"
+
+    def summed(rows: np.ndarray, n: np.ndarray, place: np.ndarray, count: np.ndarray, chance: np.ndarray) -> list[pa.Array]:
+        """The columns of ``SUMS`` for ``rows``, over tokens given with the ``place`` of their row."""
+        known = np.bincount(place, count > 0, len(rows)).astype(np.int64)
+        logs = [np.bincount(place, np.log10(x), len(rows)).astype(np.float64) for x in ((count + 1) / base_total, chance)]
+        return [pa.array(x) for x in (rows, n, known, *logs)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, chances = shared.value[1]
+        for batch in batches:
+            for part in in_parts(batch):
+                rows = part.column(2).to_numpy()
+                word, context, place = tokens_in(part.column(1), part.column(0).to_numpy())
+                wanted = pair_keys(word, context)
+                at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+                common = keys[at] == wanted if len(keys) else np.zeros(len(word), dtype=bool)
+                sums = summed(rows, np.bincount(place, minlength=len(rows)), place[common], counts[at[common]], chances[at[common]])
+                size = len(rows)
+                packed = [pa.array(np.arange(size, dtype=np.int32) % buckets), *(pa.nulls(size, x.type) for x in list(ARROW_PACKED)[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, 2, dtype=np.int32)), *packed, *sums], schema=schema)
+                rare = np.flatnonzero(~common)
+                rare = rare[np.argsort(word[rare], kind="stable")]
+                found = dealt(buckets, word[rare], context[rare], rows[place[rare]])
+                yield pa.RecordBatch.from_pylist([{"kind": 1} | row for row in found], schema)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, bucket = shared.value[0], None
+        for batch in batches:
+            done = pc.equal(batch.column("kind"), 2)
+            yield batch.filter(done).select(list(SUMS))
+            for row in batch.filter(pc.invert(done)).select(["kind", *ARROW_PACKED.names]).to_pylist():
+                word, context, value = unpack(row)
+                if row["kind"] == 0 or row["bucket"] != bucket:
+                    known = (word, context, value) if row["kind"] == 0 else (word[:0], context[:0], value[:0])
+                    predictor, bucket = model.predictor(Counts.of(*known)), row["bucket"]
+                if row["kind"] == 1:
+                    rows, place = np.unique(value, return_inverse=True)
+                    sums = summed(rows, np.zeros(len(rows), dtype=np.int64), place, *predictor.rate(word, context))
+                    yield pa.RecordBatch.from_arrays(sums, list(SUMS))
+
+    tokens = texts.select("language", "text", "row").mapInArrow(deal, f"kind int, {PACKED}, {sums_type}")
+    both = pairs.withColumn("kind", F.lit(0)).unionByName(tokens, allowMissingColumns=True).select(schema.names)
+    together = both.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind")
+    return together.mapInArrow(rate, sums_type)
+
+
+def numbered_languages(texts: DataFrame) -> tuple[Column, int]:
+    """A number for each ``language``, and how many there are: the most frequent have their own, all others the last."""
+    top = texts.groupBy("language").count().orderBy(F.desc("count"), "language").limit(LANGUAGES - 1).collect()
+    number = F.lit(len(top))
+    for place, row in enumerate(top):
+        number = F.when(F.col("language") == row.language, place).otherwise(number)
+    return number.cast("long"), len(top) + 1
 
 
 def score_texts(
@@ -228,30 +434,24 @@ def score_texts(
     training texts every token has probability one.
     """
     texts = documents.select(
-        F.col(id_column).cast("long").alias("row"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("row"),
         F.coalesce(F.col(language_column), F.lit("")).alias("language"),
         F.col(text_column).alias("text"),
         training.alias("training"),
     )
-    tokens = word_pairs(texts)
-    pairs = stored(tokens.groupBy("language", "before", "word").agg(F.count_if("training").alias("n")), "word-pairs")
-    chances, total, size = pair_chances(pairs)
-    rated = chances.select(
-        "language",
-        "before",
-        "word",
-        (F.col("count") > 0).cast("long").alias("known"),
-        F.log10((F.col("count") + 1) / (total + size + 1)).alias("base"),
-        F.log10("chance").alias("score"),
-    )
-    scored = tokens.select("row", "language", "before", "word").join(rated, ["language", "before", "word"])
-    return scored.groupBy(F.col("row").alias(id_column)).agg(
-        F.count("*").alias("n_tokens"),
+    number, languages = numbered_languages(texts)
+    texts = texts.withColumn("language", number)
+    buckets = 1 + (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_IN_BUCKET
+    pairs = stored(count_pairs(texts.where("training"), buckets), "words-after-contexts")
+    model = fit(pairs, languages)
+    scored = rated_tokens(texts, pairs, model, buckets).groupBy("row").agg(
+        F.sum("n").alias("n_tokens"),
         F.sum("known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
+        F.lit(model.total).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"),
         F.sum("score").alias("score"),
     )
+    return scored.withColumn("row", F.nullif("row", F.lit(NO_ID))).withColumnRenamed("row", id_column)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -403,15 +403,31 @@ def test_language_model_counts_and_held_out_accuracy(spark, small):
 
 def test_language_model_is_a_distribution_after_every_word(spark):
     random_ = random.Random(7)
-    words = [*range(10), 10]  # the last one is never seen in training
-    counts = Counter((language, *random_.choices(range(10), weights=range(10, 0, -1), k=2)) for language in "xy" * 300)
-    rows = [(language, one, other, counts[language, one, other]) for language in "xyz" for one in words for other in words]
-    chances, total, size = language_model.pair_chances(spark.createDataFrame(rows, "language string, before long, word long, n long"))
-    sums = defaultdict(float)
-    for row in chances.collect():
-        sums[row.language, row.before] += row.chance
-    assert (total, size, len(sums)) == (600, 10, 33)
-    assert all(found == pytest.approx(1) for found in sums.values())
+    counts = Counter(
+        (random_.choices(range(10), weights=range(10, 0, -1))[0], language * language_model.SLOTS + random_.randrange(10))
+        for language in (0, 1) * 300
+    )
+    # Words are dealt into two buckets, and neither has the last one.
+    buckets = [[np.array(x) for x in zip(*sorted((*pair, n) for pair, n in counts.items() if pair[0] % 2 == k))] for k in (0, 1)]
+    buckets = [(word.astype(np.uint64), context, n) for word, context, n in buckets]
+    rows = [language_model.pack(k, *bucket) for k, bucket in enumerate(buckets)]
+    model = language_model.fit(spark.createDataFrame(rows, language_model.PACKED), 3)
+    assert (model.total, model.size) == (600, 10)
+    predictors = [model.predictor(language_model.Counts.of(*bucket)) for bucket in buckets]
+    words = np.arange(11, dtype=np.uint64)
+    for context in [language * language_model.SLOTS + before for language in range(3) for before in range(11)]:
+        chances = [predictors[k].rate(words[k::2], np.full(len(words[k::2]), context))[1] for k in (0, 1)]
+        assert np.concatenate(chances).sum() == pytest.approx(1)
+
+
+def test_language_model_scores_alike_in_any_number_of_buckets(documents, monkeypatch):
+    whole = by_id(language_model.score_texts(documents, documents.doc_id > 3))
+    monkeypatch.setattr(language_model, "TEXT_IN_BUCKET", 1000)
+    monkeypatch.setattr(language_model, "COMMON", 20)  # most tokens move to their bucket
+    split = by_id(language_model.score_texts(documents, documents.doc_id > 3))
+    for key, row in whole.items():
+        assert split[key].n_known == row.n_known
+        assert (split[key].base_score, split[key].score) == pytest.approx((row.base_score, row.score))
 
 
 def test_language_model_heeds_the_order_of_words(spark):
