@@ -171,72 +171,87 @@ class Model(NamedTuple):
         new = (CONCENTRATION + self.discounts.languages * sizes.languages[language]) * shared
         return (guests - self.discounts.languages * tables + new) / (CONCENTRATION + sizes.guests[language])
 
-    def predictor(self, counts: Counts) -> Predictor:
-        kept = list(zip(self.sizes, self.seatings(counts)))[-SAMPLES:]
-        return Predictor(self, counts, kept, counts.by_own(counts.n))
+    def passed_on(self, shared: np.ndarray, language: np.ndarray, sizes: Sizes) -> np.ndarray:
+        """The chance in a language's restaurant of words that it lacks."""
+        return self.own_chance(0, 0, shared, language, sizes)
 
 
-class Predictor(NamedTuple):
+class Predictor:
     """The chances of a bucket's words, averaged over the samples."""
 
-    model: Model
-    counts: Counts
-    samples: list[tuple[Sizes, Seating]]
-    own_counts: np.ndarray
+    def __init__(self, model: Model, counts: Counts):
+        self.model, self.words = model, counts.words
+        self.own_keys = counts.word * LANGUAGES + counts.language
+        self.pair_keys = counts.word[counts.own] * (LANGUAGES * SLOTS) + counts.context
+        self.n = np.r_[counts.by_word(counts.by_own(counts.n)), 0]
+        self.samples, tables = [], np.zeros(len(counts.n))
+        for sizes, seated in list(zip(model.sizes, model.seatings(counts)))[-SAMPLES:]:
+            shared = model.shared_chance(np.r_[counts.by_word(seated.languages), 0], np.r_[seated.shared, 0], sizes)
+            guests = counts.by_own(seated.contexts)
+            own = model.own_chance(guests, seated.languages, shared[counts.word], counts.language, sizes)
+            self.samples.append((CONCENTRATION + model.discounts.contexts * sizes.contexts, np.r_[own, 0], shared, sizes))
+            tables += seated.contexts
+        self.held = np.r_[len(self.samples) * counts.n - model.discounts.contexts * tables, 0]
 
     def rate(self, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often training has each ``word``, and its chance to follow ``context``."""
-        counts, language = self.counts, context // SLOTS
-
-        def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            """Places of ``wanted`` in ascending ``keys``, or the place after the last one."""
-            places = np.searchsorted(keys, wanted)
-            return np.where(np.r_[keys, keys[:1]][places] == wanted, places, len(keys)) if len(keys) else places
-
-        at = look_up(counts.words, word)
-        own = look_up(counts.word * LANGUAGES + counts.language, at * LANGUAGES + language)
-        contexts = LANGUAGES * SLOTS
-        pair = look_up(counts.word[counts.own] * contexts + counts.context, at * contexts + context)
-
-        def of(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-            return np.r_[values, 0.0][places]
-
-        chance, less = np.zeros(len(word)), self.model.discounts.contexts
-        for sizes, seated in self.samples:
-            shared = self.model.shared_chance(of(counts.by_word(seated.languages), at), of(seated.shared, at), sizes)
-            guests, tables = of(counts.by_own(seated.contexts), own), of(seated.languages, own)
-            new = (CONCENTRATION + less * sizes.contexts[context]) * self.model.own_chance(guests, tables, shared, language, sizes)
-            chance += of(counts.n - less * seated.contexts, pair) + new
-        return of(counts.by_word(self.own_counts), at), chance / len(self.samples) / (CONCENTRATION + self.model.customers[context])
-
-
-def words_in(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all ``texts`` (words in lower case, then an empty one as the end), and their number in each."""
-    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(trimmed))
-    flat, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy()
-    # An empty text is split into one empty word already, which is its end.
-    full = pc.not_equal(trimmed, "").to_numpy(zero_copy_only=False)
-    places = np.insert(np.arange(len(flat)), np.cumsum(sizes)[full], len(flat))
-    return pa.concat_arrays([flat, pa.array([""], flat.type)]).take(pa.array(places)), sizes + full
-
-
-def tokens_in(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, the context and the text's place of every token. A text starts after an end."""
-    tokens, sizes = words_in(texts)
-    coded = tokens.cast(pa.binary()).dictionary_encode()
-    codes = np.array([xxhash.xxh64_intdigest(word) for word in coded.dictionary.to_pylist()], dtype=np.uint64)
-    words, place = codes[coded.indices.to_numpy()], np.repeat(np.arange(len(sizes)), sizes)
-    before = np.r_[np.uint64(xxhash.xxh64_intdigest(b"")), words][:-1]
-    return words, languages[place] * SLOTS + (before % np.uint64(SLOTS)).astype(np.int64), place
-
-
-def in_order(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often training has each ``word``, and its chance to follow ``context``; words are in ascending order."""
+        language, new = context // SLOTS, _starts(word)
+        at = _look_up(self.words, word[new])[np.cumsum(new) - 1]
+        own = _look_up(self.own_keys, at * LANGUAGES + language)
+        chance = self.held[_look_up(self.pair_keys, at * (LANGUAGES * SLOTS) + context)]
+        lacking = np.flatnonzero(own == len(self.own_keys))
+        for weights, chances, shared, sizes in self.samples:
+            expected = chances[own]
+            expected[lacking] = self.model.passed_on(shared[at[lacking]], language[lacking], sizes)
+            chance += weights[context] * expected
+        return self.n[at], chance / len(self.samples) / (CONCENTRATION + self.model.customers[context])
+
+
+def _look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of ``wanted`` in ascending ``keys``, or the place after the last one."""
+    places = np.searchsorted(keys, wanted)
+    if len(keys):
+        places[keys[np.minimum(places, len(keys) - 1)] != wanted] = len(keys)
+    return places
+
+
+class Tokens(NamedTuple):
+    """The tokens of some texts in order: words in lower case, and an end after each text."""
+
+    words: np.ndarray  # distinct hashes, ascending
+    word: np.ndarray  # each token's place in ``words``
+    context: np.ndarray
+    text: np.ndarray  # the place of its text
+
+    @staticmethod
+    def of(texts: pa.Array, languages: np.ndarray) -> Tokens:
+        """A text starts after an end."""
+        trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(trimmed))
+        coded, sizes = lists.flatten().dictionary_encode(), pc.list_value_length(lists).to_numpy()
+        hashes = [xxhash.xxh64_intdigest(word) for word in [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]]
+        words, places = np.unique(np.array(hashes, dtype=np.uint64), return_inverse=True)
+        # An empty text is split into one empty word already, which is its end.
+        full = pc.not_equal(trimmed, "").to_numpy(zero_copy_only=False)
+        word = np.insert(places[coded.indices.to_numpy()], np.cumsum(sizes)[full], places[-1])
+        text = np.repeat(np.arange(len(sizes)), sizes + full)
+        before = (words % np.uint64(SLOTS)).astype(np.int64)[np.r_[places[-1], word[:-1]][: len(word)]]
+        return Tokens(words, word, languages[text] * SLOTS + before, text)
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct words and contexts in ascending order, and how often they occur."""
+        pairs, n = np.unique(self.word * (LANGUAGES * SLOTS) + self.context, return_counts=True)
+        return self.words[pairs // (LANGUAGES * SLOTS)], pairs % (LANGUAGES * SLOTS), n
+
+
+def added(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs in ascending order with the sums of ``n``."""
-    order = np.lexsort((context, word))
-    word, context = word[order], context[order]
-    first = np.flatnonzero(_starts(word, context))
-    return word[first], context[first], np.add.reduceat(n[order], first) if len(first) else n
+    order = np.argsort(word)
+    word, context, n = word[order], context[order], n[order]
+    keys = (np.cumsum(_starts(word)) - 1) * (LANGUAGES * SLOTS) + context
+    order = np.argsort(keys)
+    first = np.flatnonzero(_starts(keys[order]))
+    return word[order][first], context[order][first], np.add.reduceat(n[order], first)
 
 
 PACKED = "bucket int, size long, word binary, context binary, value binary"
@@ -273,14 +288,13 @@ def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_parts(batch):
-                word, context, _ = tokens_in(part.column(1), part.column(0).to_numpy())
-                counted = in_order(word, context, np.ones(len(word), dtype=np.int64))
+                counted = Tokens.of(part.column(1), part.column(0).to_numpy()).counted()
                 yield pa.RecordBatch.from_pylist(list(dealt(buckets, *counted)), ARROW_PACKED)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [unpack(row) for batch in batches for row in batch.to_pylist()]
         if found:
-            word, context, n = in_order(*(np.concatenate(column) for column in zip(*found)))
+            word, context, n = added(*(np.concatenate(column) for column in zip(*found)))
             bucket = int(word[0] >> np.uint64(32)) % buckets
             yield pa.RecordBatch.from_pylist([pack(bucket, word, context, n)], ARROW_PACKED)
 
@@ -341,7 +355,7 @@ def common_pairs(pairs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray
         for row in (row for batch in batches for row in batch.to_pylist()):
             word, context, n = unpack(row)
             common = n * COMMON >= model.total
-            count, chance = model.predictor(Counts.of(word, context, n)).rate(word[common], context[common])
+            count, chance = Predictor(model, Counts.of(word, context, n)).rate(word[common], context[common])
             columns = [pair_keys(word[common], context[common]).view(np.int64), count, chance]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "count", "chance"])
 
@@ -373,8 +387,8 @@ def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int)
         for batch in batches:
             for part in in_parts(batch):
                 rows = part.column(2).to_numpy()
-                word, context, place = tokens_in(part.column(1), part.column(0).to_numpy())
-                wanted = pair_keys(word, context)
+                words, word, context, place = Tokens.of(part.column(1), part.column(0).to_numpy())
+                wanted = pair_keys(words[word], context)
                 at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
                 common = keys[at] == wanted if len(keys) else np.zeros(len(word), dtype=bool)
                 sums = summed(rows, np.bincount(place, minlength=len(rows)), place[common], counts[at[common]], chances[at[common]])
@@ -382,8 +396,8 @@ def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int)
                 packed = [pa.array(np.arange(size, dtype=np.int32) % buckets), *(pa.nulls(size, x.type) for x in list(ARROW_PACKED)[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(size, 2, dtype=np.int32)), *packed, *sums], schema=schema)
                 rare = np.flatnonzero(~common)
-                rare = rare[np.argsort(word[rare], kind="stable")]
-                found = dealt(buckets, word[rare], context[rare], rows[place[rare]])
+                rare = rare[np.argsort(word[rare] * size + place[rare])]
+                found = dealt(buckets, words[word[rare]], context[rare], rows[place[rare]])
                 yield pa.RecordBatch.from_pylist([{"kind": 1} | row for row in found], schema)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -395,7 +409,7 @@ def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int)
                 word, context, value = unpack(row)
                 if row["kind"] == 0 or row["bucket"] != bucket:
                     known = (word, context, value) if row["kind"] == 0 else (word[:0], context[:0], value[:0])
-                    predictor, bucket = model.predictor(Counts.of(*known)), row["bucket"]
+                    predictor, bucket = Predictor(model, Counts.of(*known)), row["bucket"]
                 if row["kind"] == 1:
                     rows, place = np.unique(value, return_inverse=True)
                     sums = summed(rows, np.zeros(len(rows), dtype=np.int64), place, *predictor.rate(word, context))

@@ -413,7 +413,7 @@ def test_language_model_is_a_distribution_after_every_word(spark):
     rows = [language_model.pack(k, *bucket) for k, bucket in enumerate(buckets)]
     model = language_model.fit(spark.createDataFrame(rows, language_model.PACKED), 3)
     assert (model.total, model.size) == (600, 10)
-    predictors = [model.predictor(language_model.Counts.of(*bucket)) for bucket in buckets]
+    predictors = [language_model.Predictor(model, language_model.Counts.of(*bucket)) for bucket in buckets]
     words = np.arange(11, dtype=np.uint64)
     for context in [language * language_model.SLOTS + before for language in range(3) for before in range(11)]:
         chances = [predictors[k].rate(words[k::2], np.full(len(words[k::2]), context))[1] for k in (0, 1)]
