@@ -68,7 +68,7 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.nda
     """
     result = np.minimum(customers, 1).astype(np.float64)
     many = np.flatnonzero(customers > 1)  # a single customer always has one table
-    order = many[np.argsort(-customers[many], kind="stable")]
+    order = many[np.argsort(-customers[many])]
     left, pull, seeds = customers[order], pull[order], seeds[order]
     tables, seated, step = np.ones(len(order)), 1, sweep * 1000
     while (some := int(np.searchsorted(-left, -seated))) > 0:
@@ -277,10 +277,13 @@ def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def dealt(buckets: int, word: np.ndarray, context: np.ndarray, value: np.ndarray) -> Iterator[dict]:
     """Rows of ``PACKED``, one for each bucket that has any of the words, which are in ascending order."""
-    bucket = (word >> np.uint64(32)) % np.uint64(buckets)
-    for k in np.unique(bucket):
-        here = bucket == k
-        yield pack(int(k), word[here], context[here], value[here])
+    # Small whole numbers are sorted in time that does not depend on how many buckets there are.
+    bucket = ((word >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(_starts(bucket[order]))
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        here = order[start:end]
+        yield pack(int(bucket[here[0]]), word[here], context[here], value[here])
 
 
 def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
