@@ -69,12 +69,17 @@ def match_summary(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def _together(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by match alone, so that what is made of them per side or match joins where it is."""
+    return rows.repartition("match_no")
+
+
 def _side_person(db: League, id_col: str, out: str) -> DataFrame:
     """Name of the lowest ``id_col`` player recorded per match side."""
     sides = db.match_side.filter(F.col(id_col).isNotNull()).join(
         players(db.person).select(F.col("person_id").alias(id_col), "name"), id_col
     )
-    return sides.groupBy("match_no", "team_id").agg(
+    return _together(sides).groupBy("match_no", "team_id").agg(
         F.min(F.struct(id_col, "name"))["name"].alias(out)
     )
 
@@ -91,7 +96,7 @@ def match_goalkeepers(db: League) -> DataFrame:
 
 def _side_events(db: League, kind: str) -> DataFrame:
     names = players(db.person).select(F.col("person_id").alias("player_id"), "name")
-    return db.match_event.filter(F.col("kind") == kind).join(names, "player_id")
+    return _together(db.match_event.filter(F.col("kind") == kind).join(names, "player_id"))
 
 
 def _by_side(*order: Column) -> Window:
@@ -165,60 +170,39 @@ def substitutions(db: League) -> DataFrame:
     )
 
 
-def _per_side(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """One row per match side: ``name`` holds the rows' ``fields`` in ``seq`` order."""
-    packed = F.struct(F.col("seq"), F.struct(*fields).alias("_row"))
-    return df.groupBy("match_no", "team_id").agg(
-        F.transform(F.array_sort(F.collect_list(packed)), lambda e: e["_row"]).alias(name)
-    )
+def _per_match(df: DataFrame, fields: list[str], name: str, order: str = "team_id") -> DataFrame:
+    """One row per match: ``name`` holds the ``fields`` of both sides' rows by ``order``, each with its team."""
+    packed = F.struct(order, F.col("team_id").alias("_team"), F.struct(*fields).alias("_row"))
+    return df.groupBy("match_no").agg(F.array_sort(F.collect_list(packed)).alias(name))
 
 
 def match_reports(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One nested match page per match of :func:`match_summary`.
 
     Captains, goalkeepers and the three timelines are reduced to one row per
-    match side, then attached to side 1 and side 2; events of a team that is
-    not a side of the match are dropped. Missing names are ``N/A``, missing
-    lists ``[]``.
+    match, joined to the match and only then split into its sides, so that no
+    finished list is moved or made twice; events of a team that is not a side
+    of the match are dropped. Missing names are ``N/A``, missing lists ``[]``.
     """
-    summary = match_summary(db, as_of)
-    sides = [
-        match_captains(db),
-        match_goalkeepers(db),
-        _per_side(goal_timeline(db), ["seq", "goal_time", "scorer", "label"], "goals"),
-        _per_side(booking_timeline(db), ["seq", "booking_time", "player", "sent_off", "label"], "bookings"),
-        _per_side(substitutions(db), ["seq", "minute", "player_in", "player_out"], "subs"),
-    ]
-    per_side = sides[0].join(sides[1], ["match_no", "team_id"], "full")
-    for part in sides[2:]:
-        per_side = per_side.join(part, ["match_no", "team_id"], "full")
-    types = {f.name: f.dataType for f in per_side.schema.fields}
-    lists = ["goals", "bookings", "subs"]
-
-    def side(n: int) -> DataFrame:
-        renamed = per_side.select(
-            "match_no",
-            F.col("team_id").alias(f"team_id{n}"),
-            *[F.col(c).alias(f"{c}{n}") for c in ["captain", "goalkeeper", *lists]],
-        )
-        return renamed
-
-    out = summary.join(side(1), ["match_no", "team_id1"], "left").join(
-        side(2), ["match_no", "team_id2"], "left"
-    )
+    out = _together(match_summary(db, as_of))
+    for part in [
+        _per_match(match_captains(db), ["captain"], "captain"),
+        _per_match(match_goalkeepers(db), ["goalkeeper"], "goalkeeper"),
+        _per_match(goal_timeline(db), ["seq", "goal_time", "scorer", "label"], "goals", "seq"),
+        _per_match(booking_timeline(db), ["seq", "booking_time", "player", "sent_off", "label"], "bookings", "seq"),
+        _per_match(substitutions(db), ["seq", "minute", "player_in", "player_out"], "subs", "seq"),
+    ]:
+        out = out.join(part, "match_no", "left")
+
+    def rows(name: str, n: int) -> Column:
+        own = F.filter(name, lambda e: e["_team"] == F.col(f"team_id{n}"))
+        found = F.transform(own, lambda e: e["_row"])
+        return F.coalesce(found, F.array())
 
     def team(n: int) -> Column:
         return F.struct(
             F.col(f"team{n}").alias("name"),
-            or_default(F.col(f"captain{n}"), "N/A").alias("captain"),
-            or_default(F.col(f"goalkeeper{n}"), "N/A").alias("goalkeeper"),
-        )
-
-    def split(name: str) -> Column:
-        empty = F.array().cast(types[name])
-        return F.struct(
-            F.coalesce(F.col(f"{name}1"), empty).alias("team1"),
-            F.coalesce(F.col(f"{name}2"), empty).alias("team2"),
+            *[or_default(F.get(rows(x, n), F.lit(0))[x], "N/A").alias(x) for x in ("captain", "goalkeeper")],
         )
 
     return out.select(
@@ -227,5 +211,5 @@ def match_reports(db: League, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         team(2).alias("team2"),
         "tournament", "play_stage", "play_date", "kickoff", "venue", "score", "status", "method",
         "motm", "audience", "stoppage",
-        *[split(n).alias(n) for n in lists],
+        *[F.struct(*[rows(x, n).alias(f"team{n}") for n in (1, 2)]).alias(x) for x in ("goals", "bookings", "subs")],
     )

@@ -54,3 +54,10 @@ def test_replayed_posts_collapse_before_the_shuffle(spark, small):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(seq" in line)
     # The plan prints top-down: the partial aggregate below the exchange combines copies first.
     assert any("partial_first" in line for line in lines[exchange + 1:])
+
+
+def test_match_reports_deal_out_each_part_by_match_once(spark, small):
+    plan = plan_text(jobs.match_reports(spark, small))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(match_no")]
+    # The headers, captains, goalkeepers, goals, bookings and substitutions.
+    assert len(dealt) == 6
