@@ -31,8 +31,10 @@ from matchday.llm.tables import read
 WINDOW = 4096
 # Words remembered in each of two generations by a worker process.
 REMEMBERED = 250_000
-# Characters of text, at least one document, that are worked on together.
-TEXT_AT_ONCE = 4_000_000
+# Words encoded together: the tokenizer's result for a word takes many times the space of its ids.
+WORDS_AT_ONCE = 2048
+# Bytes of text, at least one document, that are worked on together, and that are encoded together.
+TEXT_AT_ONCE, ENCODED_AT_ONCE = 4_000_000, 1_000_000
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]], word_end: str = "") -> int:
@@ -169,8 +171,10 @@ class WordEncoder:
         found = [self.recent.get(word) or self.older.get(word) for word in words]
         new = [k for k, ids in enumerate(found) if ids is None]
         short = [k for k in new if len(words[k]) <= WINDOW]
-        for k, encoded in zip(short, self.tokenizer.encode_batch_fast([words[k] for k in short], add_special_tokens=False)):
-            found[k] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            some = short[start : start + WORDS_AT_ONCE]
+            for k, encoded in zip(some, self.tokenizer.encode_batch_fast([words[k] for k in some], add_special_tokens=False)):
+                found[k] = np.array(encoded.ids, dtype="<u4").tobytes()
         self.recent.update((words[k], found[k]) for k in short)
         for k in new:
             if found[k] is None:
@@ -204,10 +208,10 @@ def gathered(encoder: WordEncoder, words: pa.Array, ends: np.ndarray) -> tuple[n
     return by_word.take(pa.array(places)).flatten().to_numpy(), ids_up_to[ends]
 
 
-def in_parts(batch: pa.RecordBatch, text_column: int = 1) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut so that a part has about TEXT_AT_ONCE bytes of text or a single row."""
+def in_parts(batch: pa.RecordBatch, text_column: int = 1, size: int = TEXT_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut so that a part has about ``size`` bytes of text or a single row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy()
-    part = np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE
+    part = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
     for start, end in zip(starts, [*starts[1:], len(part)]):
         yield batch.slice(start, end - start)
@@ -228,7 +232,7 @@ def encoded_and_decoded(
         encoder = word_encoder(tokenizer)
         decoder = StreamingDecoder(encoder.description)
         for batch in batches:
-            for part in in_parts(batch):
+            for part in in_parts(batch, size=ENCODED_AT_ONCE):
                 words = pc.ascii_split_whitespace(pc.fill_null(part.column(1), ""))
                 ids, ends = gathered(encoder, words.flatten(), np.cumsum(pc.list_value_length(words).to_numpy()))
                 each = [ids[start:end] for start, end in zip([0, *ends[:-1]], ends)]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.bpe import WordEncoder, gathered, in_parts, word_encoder
+from matchday.llm.bpe import ENCODED_AT_ONCE, WordEncoder, gathered, in_parts, word_encoder
 from matchday.llm.tables import read
 from matchday.session import fresh_dir
 
@@ -115,7 +115,7 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
 
         for batch in batches:
-            for part in in_parts(batch):
+            for part in in_parts(batch, size=ENCODED_AT_ONCE):
                 for key, ids in zip(part.column(0).to_pylist(), _ids(encoder, part.column(1))):
                     keys.append(key)
                     parts.append(np.append(ids, end_id).astype(width))

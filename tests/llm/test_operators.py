@@ -231,6 +231,22 @@ def test_encoding_and_decoding_match_the_library(documents, none):
     assert bpe.encoded_and_decoded(none, path).count() == 0
 
 
+def test_words_are_encoded_in_lots():
+    encoder, lots = bpe.WordEncoder(tokenizer("word_bpe_49k.json")), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            lots.append(len(words))
+            return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Watched()
+    words = [f"word{k}" for k in range(5000)]
+    ids, sizes = encoder.ids(words)
+    assert sum(lots) == 5000 and max(lots) <= 2048
+    assert ids.tolist() == library.encode(" ".join(words), add_special_tokens=False).ids and sizes.sum() == len(ids)
+
+
 def test_text_without_white_space_streams_in_bounded_memory():
     encoder = bpe.WordEncoder(tokenizer("word_bpe_49k.json"))
     stream = bpe.StreamingEncoder(encoder.tokenizer, encoder.lookahead, window=64)
