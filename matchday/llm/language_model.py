@@ -43,6 +43,8 @@ ONE_BY_ONE = 64
 SLOTS, LANGUAGES = 1 << 14, 64
 # Bytes of text for each bucket of words.
 TEXT_IN_BUCKET = 48_000_000
+# Counts of words after contexts that a task seats or adds up at once, unless a single word has more.
+PAIRS_AT_ONCE = 500_000
 # A word after a context is common if it makes up this part of all tokens. There can't be more of them
 # than that, so their chances are sent to every task, and only other tokens move to their bucket.
 COMMON = 1 << 19
@@ -189,7 +191,7 @@ class Predictor:
             shared = model.shared_chance(np.r_[counts.by_word(seated.languages), 0], np.r_[seated.shared, 0], sizes)
             guests = counts.by_own(seated.contexts)
             own = model.own_chance(guests, seated.languages, shared[counts.word], counts.language, sizes)
-            self.samples.append((CONCENTRATION + model.discounts.contexts * sizes.contexts, np.r_[own, 0], shared, sizes))
+            self.samples.append((np.r_[own, 0], shared, sizes))
             tables += seated.contexts
         self.held = np.r_[len(self.samples) * counts.n - model.discounts.contexts * tables, 0]
 
@@ -200,13 +202,20 @@ class Predictor:
         own = _look_up(self.own_keys, at * LANGUAGES + language)
         chance = self.held[_look_up(self.pair_keys, at * (LANGUAGES * SLOTS) + context)]
         lacking = np.flatnonzero(own == len(self.own_keys))
-        for weights, chances, shared, sizes in self.samples:
+        for chances, shared, sizes in self.samples:
             expected = chances[own]
             expected[lacking] = self.model.passed_on(shared[at[lacking]], language[lacking], sizes)
-            chance += weights[context] * expected
+            chance += (CONCENTRATION + self.model.discounts.contexts * sizes.contexts[context]) * expected
         return self.n[at], chance / len(self.samples) / (CONCENTRATION + self.model.customers[context])
 
 
+def rate_in_parts(predictors: list[Predictor], word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``Predictor.rate``, with one predictor for each range of words, in ascending order."""
+    cuts = np.searchsorted(word, np.array([p.words[0] for p in predictors[1:]], dtype=np.uint64))
+    found = [p.rate(word[a:b], context[a:b]) for p, a, b in zip(predictors, [0, *cuts], [*cuts, len(word)])]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Places of ``wanted`` in ascending ``keys``, or the place after the last one."""
     places = np.searchsorted(keys, wanted)
@@ -286,8 +295,21 @@ def dealt(buckets: int, word: np.ndarray, context: np.ndarray, value: np.ndarray
         yield pack(int(bucket[here[0]]), word[here], context[here], value[here])
 
 
+def added_in_parts(
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """As ``added``, range of words by range of words; in each of ``found`` the words are in ascending order."""
+    parts = 1 + sum(len(word) for word, _, _ in found) // PAIRS_AT_ONCE
+    limits = np.array([2**64 * k // parts for k in range(1, parts)], dtype=np.uint64)
+    cuts = [[0, *np.searchsorted(word, limits), len(word)] for word, _, _ in found]
+    for k in range(parts):
+        here = [[column[at[k] : at[k + 1]] for column in columns] for columns, at in zip(found, cuts)]
+        if any(len(word) for word, _, _ in here):
+            yield added(*(np.concatenate(column) for column in zip(*here)))
+
+
 def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
-    """How often words follow contexts in all ``texts``: a row of ``PACKED`` for each bucket."""
+    """How often words follow contexts in all ``texts``: rows of ``PACKED``, each with a range of a bucket's words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_parts(batch):
@@ -296,8 +318,7 @@ def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [unpack(row) for batch in batches for row in batch.to_pylist()]
-        if found:
-            word, context, n = added(*(np.concatenate(column) for column in zip(*found)))
+        for word, context, n in added_in_parts(found):
             bucket = int(word[0] >> np.uint64(32)) % buckets
             yield pa.RecordBatch.from_pylist([pack(bucket, word, context, n)], ARROW_PACKED)
 
@@ -410,12 +431,15 @@ def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int)
             yield batch.filter(done).select(list(SUMS))
             for row in batch.filter(pc.invert(done)).select(["kind", *ARROW_PACKED.names]).to_pylist():
                 word, context, value = unpack(row)
-                if row["kind"] == 0 or row["bucket"] != bucket:
-                    known = (word, context, value) if row["kind"] == 0 else (word[:0], context[:0], value[:0])
-                    predictor, bucket = Predictor(model, Counts.of(*known)), row["bucket"]
-                if row["kind"] == 1:
+                if row["bucket"] != bucket:
+                    predictors, bucket = [], row["bucket"]
+                if row["kind"] == 0:
+                    predictors.append(Predictor(model, Counts.of(word, context, value)))
+                    predictors.sort(key=lambda p: p.words[0])
+                else:
+                    predictors = predictors or [Predictor(model, Counts.of(word[:0], context[:0], value[:0]))]
                     rows, place = np.unique(value, return_inverse=True)
-                    sums = summed(rows, np.zeros(len(rows), dtype=np.int64), place, *predictor.rate(word, context))
+                    sums = summed(rows, np.zeros(len(rows), dtype=np.int64), place, *rate_in_parts(predictors, word, context))
                     yield pa.RecordBatch.from_arrays(sums, list(SUMS))
 
     tokens = texts.select("language", "text", "row").mapInArrow(deal, f"kind int, {PACKED}, {sums_type}")

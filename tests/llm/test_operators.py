@@ -446,6 +446,25 @@ def test_language_model_scores_alike_in_any_number_of_buckets(documents, monkeyp
         assert (split[key].base_score, split[key].score) == pytest.approx((row.base_score, row.score))
 
 
+def test_language_model_works_through_a_bucket_by_ranges_of_words(monkeypatch):
+    monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", 300)
+    random_ = np.random.default_rng(5)
+    words = random_.integers(0, 2**64, 200, dtype=np.uint64)
+    found = [(np.sort(random_.choice(words, 500)), random_.integers(0, 40, 500), random_.integers(1, 9, 500)) for _ in range(4)]
+    whole = language_model.added(*(np.concatenate(column) for column in zip(*found)))
+    parts = list(language_model.added_in_parts(found))
+    assert len(parts) > 4 and max(len(word) for word, _, _ in parts) < 600
+    assert all((np.concatenate(column) == expected).all() for column, expected in zip(zip(*parts), whole))
+
+    sizes = language_model.Sizes(np.full(language_model.SLOTS, 20.0), np.full(1, 800.0), 200.0)
+    model = language_model.Model(np.full(language_model.SLOTS, 250.0), 200, language_model.Seating(0.8, 0.7, 0.6), [sizes] * 4)
+    one, *several = [language_model.Predictor(model, language_model.Counts.of(*x)) for x in (whole, *parts)]
+    asked = np.sort(np.r_[words, random_.integers(0, 2**64, 50, dtype=np.uint64)])
+    context = random_.integers(0, 40, len(asked))
+    for expected, got in zip(one.rate(asked, context), language_model.rate_in_parts(several, asked, context)):
+        assert (expected == got).all()
+
+
 def test_language_model_heeds_the_order_of_words(spark):
     rows = [(k, "one two three four", "x") for k in range(30)] + [(100, "one two three four", "x"), (101, "three one four two", "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
