@@ -334,6 +334,7 @@ def fit(pairs: DataFrame, languages: int) -> Model:
         """Tables by context, by language and in the shared restaurant; at first also what the model starts from."""
 
         def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(2 * contexts + languages + 7)
             for row in (row for batch in batches for row in batch.to_pylist()):
                 counts = Counts.of(*unpack(row))
                 *_, last = model.seatings(counts)
@@ -345,9 +346,10 @@ def fit(pairs: DataFrame, languages: int) -> Model:
                 if not model.sizes:
                     guests = counts.n, counts.by_own(last.contexts), counts.by_word(last.languages)
                     found += [[(x == k).sum() for x in guests for k in (1, 2)], np.bincount(counts.context, counts.n, contexts)]
-                sums = np.concatenate(found).astype(np.float64)
-                some = np.flatnonzero(sums)
-                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["place", "n"])
+                found = np.concatenate(found)
+                sums[: len(found)] += found
+            some = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["place", "n"])
 
         summed = pairs.mapInArrow(of, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
         result = np.zeros(2 * contexts + languages + 7)
