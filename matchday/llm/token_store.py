@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.bpe import ENCODED_AT_ONCE, WordEncoder, gathered, in_parts, word_encoder
+from matchday.llm.bpe import WINDOW, in_parts, word_encoder
 from matchday.llm.tables import read
 from matchday.session import fresh_dir
 
 BLOCK_TOKENS = 1 << 20
+# Bytes of text, at least one document, that are encoded together, and words in one text for the tokenizer.
+TEXT_AT_ONCE, WORDS_AT_ONCE = 8_000_000, 1024
+# Bytes of words and ids that a worker process remembers, beside those of the texts at hand.
+REMEMBERED = 64_000_000
 
 
 class EliasFano:
@@ -71,27 +76,91 @@ class EliasFano:
         return ((places - np.arange(self.count)) << self.low_bits) | low
 
 
-def _ids(encoder: WordEncoder, texts: pa.Array) -> list[np.ndarray]:
-    """Ids of each text under a byte-level tokenizer, which puts a space before the word after it.
+class ByteEncoder:
+    """Encodes texts with a byte-level tokenizer, which puts a space before the word after it.
 
-    A text with white space at a space, where the tokenizer splits otherwise,
-    is encoded as one.
+    What starts at one space and ends before the next is encoded alone and
+    remembered. Words that are new are encoded together as one text, which
+    spares the tokenizer a result for each; since the tokens have as many bytes
+    as the text, their sizes tell where each word's ids end.
     """
-    texts = pc.fill_null(texts, "")
-    words = pc.split_pattern(texts, " ")
-    sizes = pc.list_value_length(words).to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    flat = words.flatten()
-    spaced = pc.binary_join_element_wise(pa.scalar(""), flat, " ")
-    first = np.zeros(len(flat), dtype=bool)
-    first[starts] = True
-    units = pc.if_else(pa.array(first), flat, spaced)
-    odd = pc.match_substring_regex(texts, r" [\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]| $").to_numpy(zero_copy_only=False)
-    ids, ends = gathered(encoder, units, np.cumsum(sizes))
-    each = [ids[start:end] for start, end in zip([0, *ends[:-1]], ends)]
-    for k in np.flatnonzero(odd):
-        each[k] = np.array(encoder.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, dtype="<u4")
-    return each
+
+    def __init__(self, path: str):
+        self.plain = word_encoder(path)
+        self.tokenizer = self.plain.tokenizer
+        sizes = {i: len(piece) for piece, i in self.plain.description["model"]["vocab"].items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in self.plain.description["added_tokens"]}
+        self.token_bytes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text. One with white space at a space, where the tokenizer splits otherwise, is encoded whole."""
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, r" [\s\p{Z}\x{0B}\x{1C}-\x{1F}\x{85}]| $")
+        split = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        starts, words = np.r_[0, ends[:-1]][: len(ends)], split.flatten()
+        first = np.zeros(len(words), dtype=bool)
+        first[starts] = True
+        after_space = pc.if_else(pa.array(first), pa.scalar(None, pa.string()), words).dictionary_encode()
+        at_start = words.take(pa.array(starts)).dictionary_encode()
+        place = pc.fill_null(after_space.indices, 0).to_numpy().copy()
+        place[starts] = at_start.indices.to_numpy() + len(after_space.dictionary)
+        spaced = pc.binary_join_element_wise("", after_space.dictionary, " ")
+        found = self.look_up(pa.concat_arrays([spaced, at_start.dictionary])).take(pa.array(place))
+        ids, bounds = found.flatten().to_numpy(), found.offsets.to_numpy()
+        each = [ids[start:end] for start, end in zip(bounds[starts], bounds[ends])]
+        for k in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+            each[k] = np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, dtype="<u4")
+        return each
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each of the distinct ``words``, which are encoded if they are not remembered."""
+        known = pc.index_in(words, value_set=self.words)
+        new = known.is_null().to_numpy(zero_copy_only=False)
+        place = pc.fill_null(known, 0).to_numpy().copy()
+        place[new] = len(self.words) + np.arange(new.sum())
+        missing = words.filter(pa.array(new))
+        self.words, self.ids = pa.concat_arrays([self.words, missing]), pa.concat_arrays([self.ids, self.encode(missing)])
+        found = self.ids.take(pa.array(place))
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED:
+            self.words, self.ids = words, found
+        return found
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each of ``words``. Only words after a space can be encoded with others."""
+        joined = pc.and_(pc.starts_with(words, " "), pc.less_equal(pc.binary_length(words), WINDOW))
+        joined = joined.to_numpy(zero_copy_only=False)
+        ids, sizes = [], []
+        runs = np.flatnonzero(np.r_[True, joined[1:] != joined[:-1]]) if len(joined) else []
+        for start, end in zip(runs, [*runs[1:], len(joined)]):
+            for at in range(start, end, WORDS_AT_ONCE):
+                some = words.slice(at, min(WORDS_AT_ONCE, end - at))
+                found = self.together(some) if joined[at] else None
+                for column, values in zip((ids, sizes), found or self.plain.ids(some.to_pylist())):
+                    column.append(values)
+        offsets = np.r_[0, np.cumsum(np.concatenate([*sizes, np.zeros(0, dtype=np.int64)]))]
+        return pa.LargeListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, dtype=np.uint32)]))
+
+    def together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray] | None:
+        """All ids of ``words`` and their number for each, or nothing if a token reaches from one into the next."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype=np.uint32)
+        token_ends, word_ends = np.cumsum(self.token_bytes[ids]), np.cumsum(pc.binary_length(words).to_numpy())
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] == len(ids) - 1 and (token_ends[last] == word_ends).all():
+            return ids, np.diff(last, prepend=-1)
+        return None
+
+
+@cache
+def byte_encoder(path: str) -> ByteEncoder:
+    """One encoder for each worker process and tokenizer file."""
+    return ByteEncoder(path)
 
 
 def write_tokens(
@@ -105,7 +174,7 @@ def write_tokens(
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = byte_encoder(tokenizer)
         width = "<u2" if max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else "<u4"
         shard, start, keys, parts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -115,8 +184,8 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
 
         for batch in batches:
-            for part in in_parts(batch, size=ENCODED_AT_ONCE):
-                for key, ids in zip(part.column(0).to_pylist(), _ids(encoder, part.column(1))):
+            for part in in_parts(batch, size=TEXT_AT_ONCE):
+                for key, ids in zip(part.column(0).to_pylist(), encoder.texts(part.column(1))):
                     keys.append(key)
                     parts.append(np.append(ids, end_id).astype(width))
                     size += len(ids) + 1

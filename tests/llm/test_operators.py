@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -299,6 +300,34 @@ def test_token_store_gives_back_all_ids_in_order(spark, documents, none, tmp_pat
     assert token_store.read_tokens(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_new_words_are_encoded_together_for_the_token_store(monkeypatch):
+    path = tokenizer("byte_bpe_50k.json")
+    encoder, library, encoded = token_store.ByteEncoder(path), Tokenizer.from_file(path), []
+
+    class Watched:
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = encoder.plain.tokenizer = Watched()
+    # Made-up texts that share words; some words end in other white space or hold a special token.
+    random_ = random.Random(3)
+    words = [f"{random_.choice('aéж日')}{k}{random_.choice(['', 's', '\n', '<|endoftext|>', '.\t'])}" for k in range(3000)]
+    texts = [*(" ".join(random_.choices(words, k=2000)) for _ in range(10)), *TEXTS]
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for remembered in (10**9, 10_000):
+        monkeypatch.setattr(token_store, "REMEMBERED", remembered)
+        for part in (texts[:5], texts[5:], texts[3:7]):
+            found = encoder.texts(pa.array(part, pa.string()))
+            assert [ids.tolist() for ids in found] == [expected[texts.index(text)] for text in part]
+        if remembered == 10**9:
+            assert len(encoded) < 100
+    assert encoder.words.nbytes < 100_000
+
+
 def test_archives_are_read_by_their_chain_of_records(spark, tmp_path):
     trap = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     bodies = [None, "", "é" * 80, trap * 3, "é" * 80, "short", "short", "x" * 99, "x" * 99, "y" * 100, "y" * 100, trap * 3, "\r\n\r\n" * 9]
