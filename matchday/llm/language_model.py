@@ -48,6 +48,9 @@ PAIRS_AT_ONCE = 500_000
 # A word after a context is common if it makes up this part of all tokens. There can't be more of them
 # than that, so their chances are sent to every task, and only other tokens move to their bucket.
 COMMON = 1 << 19
+# Texts are dealt into so many shares, and one more for each ``TEXTS_IN_SHARE``, to add up what the buckets
+# found for them. A bucket holds back sums until it has ``SUMS_AT_ONCE``.
+SHARES, TEXTS_IN_SHARE, SUMS_AT_ONCE = 32, 500_000, 1_000_000
 NO_ID = -(1 << 63)
 
 
@@ -265,7 +268,8 @@ def added(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> tuple[np.ndar
 
 PACKED = "bucket int, size long, word binary, context binary, value binary"
 ARROW_PACKED = pa.schema([("bucket", pa.int32()), ("size", pa.int64()), *((x, pa.binary()) for x in ("word", "context", "value"))])
-SUMS = {"row": pa.int64(), "n": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+PACKED_SUMS = "share int, size long, sums binary"
+ARROW_SUMS = pa.schema([("share", pa.int32()), ("size", pa.int64()), ("sums", pa.binary())])
 
 
 def pack(bucket: int, word: np.ndarray, context: np.ndarray, value: np.ndarray) -> dict:
@@ -308,6 +312,42 @@ def added_in_parts(
             yield added(*(np.concatenate(column) for column in zip(*here)))
 
 
+class Sums(NamedTuple):
+    """Sums over tokens of texts, for distinct texts in ascending order."""
+
+    row: np.ndarray
+    n: np.ndarray
+    known: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
+
+    @staticmethod
+    def total(found: list[Sums]) -> Sums:
+        row, *values = (np.concatenate(column) for column in zip(*found))
+        rows, place = np.unique(row, return_inverse=True)
+        return Sums(rows, *(np.bincount(place, x, len(rows)).astype(x.dtype) for x in values))
+
+    def pack(self) -> dict:
+        """All columns in one compressed value: first bytes, then second bytes and so on, as many of them are alike."""
+        columns = np.stack([np.diff(self.row, prepend=0), *(x.view(np.int64) for x in self[1:])])
+        planes = columns.astype("<i8").view(np.uint8).reshape(-1, 8).T
+        return {"size": len(self.row), "sums": pa.compress(planes.tobytes(), "zstd", asbytes=True)}
+
+    @staticmethod
+    def unpack(row: dict) -> Sums:
+        planes = np.frombuffer(pa.decompress(row["sums"], 40 * row["size"], "zstd", asbytes=True), np.uint8)
+        columns = np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").reshape(5, -1)
+        return Sums(np.cumsum(columns[0]), *columns[1:3], *columns[3:].view("<f8"))
+
+    def dealt(self, shares: int) -> Iterator[dict]:
+        """Rows of ``PACKED_SUMS``, one for each share that has any of the texts."""
+        share = ((self.row.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shares)
+        order = np.argsort(share, kind="stable")
+        starts = np.flatnonzero(_starts(share[order]))
+        for here in np.split(order, starts[1:]) if len(order) else []:
+            yield {"share": int(share[here[0]])} | Sums(*(column[here] for column in self)).pack()
+
+
 def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
     """How often words follow contexts in all ``texts``: rows of ``PACKED``, each with a range of a bucket's words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -391,22 +431,23 @@ def common_pairs(pairs: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray
     return key.view(np.uint64)[order], count[order], chance[order]
 
 
-def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int) -> DataFrame:
-    """Partial sums over the tokens of each ``row``: ``n``, ``known``, ``base``, ``score``.
+def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int, shares: int) -> DataFrame:
+    """Partial sums over the tokens of each text: rows of ``PACKED_SUMS``.
 
     Common tokens are rated where the text is read. The others are dealt into
-    buckets, each of which first gets its counts and then tokens to rate.
+    buckets, each of which first gets its counts and then tokens to rate. As
+    most texts have tokens in most buckets, a bucket gives out its sums for a
+    whole share of the texts at once.
     """
     shared = texts.sparkSession.sparkContext.broadcast((model, common_pairs(pairs, model)))
     base_total = model.total + model.size + 1
-    schema = pa.schema([("kind", pa.int32()), *ARROW_PACKED, *SUMS.items()])
-    sums_type = "row long, n long, known long, base double, score double"
+    schema = pa.schema([("kind", pa.int32()), *ARROW_PACKED, ("sums", pa.binary())])
 
-    def summed(rows: np.ndarray, n: np.ndarray, place: np.ndarray, count: np.ndarray, chance: np.ndarray) -> list[pa.Array]:
-        """The columns of ``SUMS`` for ``rows``, over tokens given with the ``place`` of their row."""
+    def summed(rows: np.ndarray, n: np.ndarray, place: np.ndarray, count: np.ndarray, chance: np.ndarray) -> Sums:
+        """Sums for ``rows``, over tokens given with the ``place`` of their row."""
         known = np.bincount(place, count > 0, len(rows)).astype(np.int64)
         logs = [np.bincount(place, np.log10(x), len(rows)).astype(np.float64) for x in ((count + 1) / base_total, chance)]
-        return [pa.array(x) for x in (rows, n, known, *logs)]
+        return Sums(rows, n, known, *logs)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, chances = shared.value[1]
@@ -417,37 +458,64 @@ def rated_tokens(texts: DataFrame, pairs: DataFrame, model: Model, buckets: int)
                 wanted = pair_keys(words[word], context)
                 at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
                 common = keys[at] == wanted if len(keys) else np.zeros(len(word), dtype=bool)
-                sums = summed(rows, np.bincount(place, minlength=len(rows)), place[common], counts[at[common]], chances[at[common]])
-                size = len(rows)
-                packed = [pa.array(np.arange(size, dtype=np.int32) % buckets), *(pa.nulls(size, x.type) for x in list(ARROW_PACKED)[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, 2, dtype=np.int32)), *packed, *sums], schema=schema)
+                n = np.bincount(place, minlength=len(rows))
+                sums = Sums.total([summed(rows, n, place[common], counts[at[common]], chances[at[common]])])
                 rare = np.flatnonzero(~common)
-                rare = rare[np.argsort(word[rare] * size + place[rare])]
+                rare = rare[np.argsort(word[rare] * len(rows) + place[rare])]
                 found = dealt(buckets, words[word[rare]], context[rare], rows[place[rare]])
-                yield pa.RecordBatch.from_pylist([{"kind": 1} | row for row in found], schema)
+                done = {"kind": 2, "bucket": int(rows[0] % buckets)} | sums.pack()
+                yield pa.RecordBatch.from_pylist([done, *({"kind": 1} | row for row in found)], schema)
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums_of(packed: Iterator[dict]) -> Iterator[Sums]:
         model, bucket = shared.value[0], None
-        for batch in batches:
-            done = pc.equal(batch.column("kind"), 2)
-            yield batch.filter(done).select(list(SUMS))
-            for row in batch.filter(pc.invert(done)).select(["kind", *ARROW_PACKED.names]).to_pylist():
-                word, context, value = unpack(row)
-                if row["bucket"] != bucket:
-                    predictors, bucket = [], row["bucket"]
-                if row["kind"] == 0:
-                    predictors.append(Predictor(model, Counts.of(word, context, value)))
-                    predictors.sort(key=lambda p: p.words[0])
-                else:
-                    predictors = predictors or [Predictor(model, Counts.of(word[:0], context[:0], value[:0]))]
-                    rows, place = np.unique(value, return_inverse=True)
-                    sums = summed(rows, np.zeros(len(rows), dtype=np.int64), place, *rate_in_parts(predictors, word, context))
-                    yield pa.RecordBatch.from_arrays(sums, list(SUMS))
-
-    tokens = texts.select("language", "text", "row").mapInArrow(deal, f"kind int, {PACKED}, {sums_type}")
+        for row in packed:
+            if row["bucket"] != bucket:
+                predictors, bucket = [], row["bucket"]
+            if row["kind"] == 2:
+                yield Sums.unpack(row)
+                continue
+            word, context, value = unpack(row)
+            if row["kind"] == 0:
+                predictors.append(Predictor(model, Counts.of(word, context, value)))
+                predictors.sort(key=lambda p: p.words[0])
+            else:
+                predictors = predictors or [Predictor(model, Counts.of(word[:0], context[:0], value[:0]))]
+                rows, place = np.unique(value, return_inverse=True)
+                yield summed(rows, np.zeros(len(rows), dtype=np.int64), place, *rate_in_parts(predictors, word, context))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for sums in sums_of(row for batch in batches for row in batch.to_pylist()):
+            held.append(sums)
+            size += len(sums.row)
+            if size >= SUMS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(list(Sums.total(held).dealt(shares)), ARROW_SUMS)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(list(Sums.total(held).dealt(shares)), ARROW_SUMS)
+
+    tokens = texts.select("language", "text", "row").mapInArrow(deal, f"kind int, {PACKED}, sums binary")
     both = pairs.withColumn("kind", F.lit(0)).unionByName(tokens, allowMissingColumns=True).select(schema.names)
     together = both.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind")
-    return together.mapInArrow(rate, sums_type)
+    return together.mapInArrow(rate, PACKED_SUMS)
+
+
+def added_up(partial: DataFrame, shares: int) -> DataFrame:
+    """One row for each text with its ``n``, ``known``, ``base`` and ``score`` over all buckets."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, most = [], 0, SUMS_AT_ONCE
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            held.append(Sums.unpack(row))
+            size += row["size"]
+            if size >= most:
+                held = [Sums.total(held)]
+                size = len(held[0].row)
+                most = 2 * size + SUMS_AT_ONCE
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in Sums.total(held)], list(Sums._fields))
+
+    return partial.repartitionById(shares, F.col("share")).mapInArrow(add, "row long, n long, known long, base double, score double")
 
 
 def numbered_languages(texts: DataFrame) -> tuple[Column, int]:
@@ -484,15 +552,17 @@ def score_texts(
     )
     number, languages = numbered_languages(texts)
     texts = texts.withColumn("language", number)
-    buckets = 1 + (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_IN_BUCKET
+    size, count = texts.select(F.sum(F.octet_length("text")), F.count("*")).first()
+    buckets, shares = 1 + (size or 0) // TEXT_IN_BUCKET, SHARES + count // TEXTS_IN_SHARE
     pairs = stored(count_pairs(texts.where("training"), buckets), "words-after-contexts")
     model = fit(pairs, languages)
-    scored = rated_tokens(texts, pairs, model, buckets).groupBy("row").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
+    scored = added_up(rated_tokens(texts, pairs, model, buckets, shares), shares).select(
+        "row",
+        F.col("n").alias("n_tokens"),
+        F.col("known").alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"),
+        F.col("base").alias("base_score"),
+        "score",
     )
     return scored.withColumn("row", F.nullif("row", F.lit(NO_ID))).withColumnRenamed("row", id_column)
 

@@ -475,6 +475,26 @@ def test_language_model_scores_alike_in_any_number_of_buckets(documents, monkeyp
         assert (split[key].base_score, split[key].score) == pytest.approx((row.base_score, row.score))
 
 
+def test_language_model_gives_out_sums_by_share_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 20)  # most tokens move to their bucket
+    texts = spark.range(600).selectExpr("id AS row", "0L AS language", "concat_ws(' ', sequence(id, id + 40)) AS text")
+    pairs = language_model.count_pairs(texts, 8).cache()
+    partial = language_model.rated_tokens(texts, pairs, language_model.fit(pairs, 1), 8, 5).cache()
+    assert partial.count() <= 8 * 5 and partial.agg({"size": "sum"}).first()[0] > 4 * 600
+    found = by_id(language_model.added_up(partial, 5), "row")
+    assert len(found) == 600 and all((row.n, row.known) == (42, 42) for row in found.values())
+
+
+def test_language_model_adds_up_sums_a_few_at_a_time(documents, monkeypatch):
+    whole = by_id(language_model.score_texts(documents, documents.doc_id > 3))
+    monkeypatch.setattr(language_model, "TEXT_IN_BUCKET", 1000)
+    monkeypatch.setattr(language_model, "SUMS_AT_ONCE", 3)
+    few = by_id(language_model.score_texts(documents, documents.doc_id > 3))
+    for key, row in whole.items():
+        assert few[key][1:4] == row[1:4]
+        assert few[key][4:] == pytest.approx(row[4:])
+
+
 def test_language_model_works_through_a_bucket_by_ranges_of_words(monkeypatch):
     monkeypatch.setattr(language_model, "PAIRS_AT_ONCE", 300)
     random_ = np.random.default_rng(5)
